@@ -62,8 +62,10 @@ def read_history(spark: SparkSession, path: str, fmt: str = "parquet",
     schema = schema or HISTORY_SCHEMA
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.options(**HISTORY_CSV_OPTIONS).csv(path)
-    return reader.parquet(path)
+        df = reader.options(**HISTORY_CSV_OPTIONS).csv(path)
+    else:
+        df = reader.parquet(path)
+    return df.select(*schema.fieldNames())
 
 
 def write_history_csv(df: DataFrame, path: str) -> None:
