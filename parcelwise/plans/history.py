@@ -259,3 +259,9 @@ HISTORY_CSV_ROUND_TRIP_SQL = """
 SELECT address, city, state, postal_code, CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
        tax_assessed_value, date FROM snapshots
 """
+
+
+def estimate_failed_assessments(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated assessments for history addresses whose lookups never succeeded."""
+    from parcelwise.operators.estimate import estimate_assessments
+    return estimate_assessments(_history(spark, root))

@@ -311,3 +311,34 @@ SELECT h.date, count(h.full_address) AS distinct_addresses,
 FROM h LEFT JOIN r ON h.full_address = r.full_address
 GROUP BY h.date
 """
+
+
+def address_variant_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Searched addresses grouped when their lookups lead to the same url or property.
+
+    Links join an address to the exact-match url of any successful search
+    response, and a url to the property id of any good property page.  The
+    group key is the smallest address of the connected group.
+    """
+    from parcelwise.operators.graph import propagate_min_labels
+
+    matches = L.parse_matches(_t(spark, root, "match_responses"))
+    props = L.parse_properties(_t(spark, root, "property_responses"))
+    to_url = (matches.where(F.col("match_url").isNotNull())
+              .select(F.concat(F.lit("a:"), "full_address").alias("src"),
+                      F.concat(F.lit("u:"), "match_url").alias("dst")))
+    to_property = (props.where(F.col("property_id").isNotNull())
+                   .select(F.concat(F.lit("u:"), "url").alias("src"),
+                           F.concat(F.lit("p:"), F.col("property_id").cast("string")).alias("dst")))
+    links = to_url.unionByName(to_property).distinct()
+    addresses = _t(spark, root, "match_responses").select("full_address").distinct()
+    nodes = (addresses.select(F.concat(F.lit("a:"), "full_address").alias("node"),
+                              F.col("full_address").alias("label"))
+             .unionByName(links.select(F.col("dst").alias("node"), F.lit(None).cast("string").alias("label")))
+             .groupBy("node").agg(F.min("label").alias("label")))
+    labels = propagate_min_labels(links, nodes)
+    groups = (labels.where(F.col("node").startswith("a:"))
+              .select(F.expr("substring(node, 3)").alias("full_address"),
+                      F.col("label").alias("group_key")))
+    sizes = groups.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_key").select("full_address", "group_key", "group_size")

@@ -96,3 +96,66 @@ def test_latest_fetch_wins_even_when_failed(spark):
     maps = df.select("fetch_seq", F.create_map("full_address", "v").alias("result"))
     got = {r[0]: r[1] for r in L.flatten_results(maps).collect()}
     assert got == {"a": None, "b": -1.0}
+
+
+def test_address_groups_match_union_find(spark, odd):
+    import json
+    import os
+
+    import pyarrow.parquet as pq
+
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def union(a, b):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+
+    addresses = set()
+    for r in pq.read_table(os.path.join(odd, "match_responses.parquet")).to_pylist():
+        addresses.add(r["full_address"])
+        find(("a", r["full_address"]))
+        try:
+            j = json.loads(r["body"][4:])
+        except ValueError:
+            continue
+        if r["status_code"] == 200 and isinstance(j, dict) and j.get("errorMessage") == "Success":
+            url = ((j.get("payload") or {}).get("exactMatch") or {}).get("url")
+            if url is not None:
+                union(("a", r["full_address"]), ("u", url))
+    for r in pq.read_table(os.path.join(odd, "property_responses.parquet")).to_pylist():
+        try:
+            j = json.loads(r["body"])
+        except ValueError:
+            continue
+        p = (j or {}).get("payload") or {}
+        if r["status_code"] == 200 and p.get("responseCode") == 200 and p.get("propertyId") is not None:
+            union(("u", r["url"]), ("p", p["propertyId"]))
+    members = {}
+    for a in addresses:
+        members.setdefault(find(("a", a)), []).append(a)
+    want = {a: (min(g), len(g)) for g in members.values() for a in g}
+    got = {r["full_address"]: (r["group_key"], r["group_size"])
+           for r in P.address_variant_groups(spark, odd).collect()}
+    assert got == want
+
+
+def test_min_label_propagation_follows_long_chains(spark):
+    from parcelwise.operators.graph import propagate_min_labels
+
+    chain = [(f"n{i:02d}", f"n{i + 1:02d}") for i in range(12)] + [("x1", "x2")]
+    links = spark.createDataFrame(chain, "src string, dst string")
+    nodes = sorted({n for edge in chain for n in edge})
+    labels = spark.createDataFrame(
+        [(n, n if n in ("n07", "x2") else None) for n in nodes] + [("solo", "solo")],
+        "node string, label string")
+    got = dict(propagate_min_labels(links, labels).collect())
+    assert all(got[f"n{i:02d}"] == "n07" for i in range(13))
+    assert got["x1"] == "x2" and got["x2"] == "x2" and got["solo"] == "solo"
