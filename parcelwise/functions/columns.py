@@ -44,3 +44,24 @@ def overpriced(price: str | Column = "price",
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def keep_rows(df, cond: Column):
+    """Rows where ``cond`` holds, without evaluating its inputs twice.
+
+    A plain ``where`` on a column derived from an expensive expression (a
+    JSON or CSV parse) is pushed below the projection that computes it, so
+    the parse runs once for the filter and once for the output.  A generator
+    is not pushed through, so the parse runs once per row.
+    """
+    keep = F.explode(F.array_compact(F.array(F.when(cond, F.lit(True))))).alias("_keep")
+    return df.select("*", keep).drop("_keep")
+
+
+def salted_key(key: str | Column, salt: str | Column) -> Column:
+    """``key`` as text, or a unique value that matches nothing when ``key`` is NULL.
+
+    Used as a left-join key so rows without a key spread across tasks by
+    ``salt`` instead of all hashing to the NULL key's task.
+    """
+    return F.coalesce(col(key).cast("string"), F.concat(F.lit("\u0000"), col(salt).cast("string")))

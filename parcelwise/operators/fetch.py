@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwise.functions.columns import keep_rows
 from parcelwise.operators import lookups as L
 from parcelwise.sources.tables import MATCH_RESPONSES, PROPERTY_RESPONSES, TAX_RESPONSES
 
@@ -81,12 +82,12 @@ def lookup_addresses(addresses: DataFrame, client_factory: Callable[[], object],
     got = fetch(keys, client_factory, "search", partitions)
     matches = _store(spark, got.select(F.col("key").alias("full_address"), seq.alias("fetch_seq"),
                                        "fetched_at", "status_code", "body"), paths["match_responses"], first_seq)
-    urls = (L.parse_matches(matches).where(F.col("match_url").isNotNull())
+    urls = (keep_rows(L.parse_matches(matches), F.col("match_url").isNotNull())
             .select(F.col("match_url").alias("key"), F.lit(attempt).alias("attempt")))
     got = fetch(urls, client_factory, "property_page", partitions)
     props = _store(spark, got.select(F.col("key").alias("url"), seq.alias("fetch_seq"),
                                      "fetched_at", "status_code", "body"), paths["property_responses"], first_seq)
-    pids = (L.parse_properties(props).where(F.col("property_id").isNotNull())
+    pids = (keep_rows(L.parse_properties(props), F.col("property_id").isNotNull())
             .select(F.col("property_id").cast("string").alias("key"), F.lit(attempt).alias("attempt")))
     got = fetch(pids, client_factory, "tax_record", partitions)
     _store(spark, got.select(F.col("key").cast("long").alias("property_id"), seq.alias("fetch_seq"),

@@ -7,9 +7,9 @@ fetches of one key are collapsed to the latest (highest ``fetch_seq``), even
 when that one failed.  The hops are then left joins on the url and on the
 property id.
 
-Rows that failed at an earlier hop have no key for the next one.  They are
-routed around that join instead of through it, because all of them would
-share the NULL key and land in one task.
+Rows that failed at an earlier hop have no key for the next one.  They join
+on a salted stand-in key that matches nothing, because all of them would
+otherwise share the NULL key and land in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions import responses as R
+from parcelwise.functions.columns import keep_rows, salted_key
 
 
 def latest_per_key(df: DataFrame, key: str, order_by: str = "fetch_seq") -> DataFrame:
@@ -34,11 +35,16 @@ def latest_per_key(df: DataFrame, key: str, order_by: str = "fetch_seq") -> Data
     )
 
 
-def left_join_present(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left join on ``key`` that routes NULL-key rows around the shuffle."""
-    missing = left.where(F.col(key).isNull())
-    joined = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    return joined.unionByName(missing, allowMissingColumns=True)
+def left_join_present(left: DataFrame, right: DataFrame, key: str, salt: str) -> DataFrame:
+    """Left join on ``key`` in which NULL keys match nothing and spread by ``salt``.
+
+    Rows that failed an earlier hop carry a NULL key; salting keeps them
+    from all hashing to one task, and no filter splits the input (a filter
+    on a parsed key would re-run the parse).
+    """
+    right_keyed = right.withColumn("_jk", F.col(key).cast("string")).drop(key)
+    left_keyed = left.withColumn("_jk", salted_key(key, salt))
+    return left_keyed.join(right_keyed, "_jk", "left").drop("_jk")
 
 
 def parse_matches(matches: DataFrame) -> DataFrame:
@@ -71,10 +77,9 @@ def parse_properties(properties: DataFrame) -> DataFrame:
 def tax_record_rows(taxes: DataFrame) -> DataFrame:
     """One row per yearly record of every readable public-record response."""
     parsed = taxes.withColumn("_v", R.parse_body("body"))
+    records = F.when(R.readable("status_code", "_v"), R.tax_records("_v"))
     return (
-        parsed.where(R.readable("status_code", "_v"))
-        .select("fetch_seq", "property_id",
-                F.posexplode(R.tax_records("_v")).alias("position", "r"))
+        parsed.select("fetch_seq", "property_id", F.posexplode(records).alias("position", "r"))
         .select("fetch_seq", F.col("position").cast("int").alias("position"), "property_id",
                 F.col("r.rollYear").alias("roll_year"),
                 F.col("r.taxableLandValue").alias("land_value"),
@@ -157,8 +162,8 @@ def lookup_trace(matches: DataFrame, properties: DataFrame, taxes: DataFrame) ->
     ``reason`` is one of :data:`REASONS`; ``tax_assessed_value`` is the value
     for ``ok``, NULL for ``value_missing`` and -1 for every other reason.
     """
-    hops = left_join_present(_match_hop(matches), _property_hop(properties), "url")
-    hops = left_join_present(hops, _tax_hop(taxes), "property_id")
+    hops = left_join_present(_match_hop(matches), _property_hop(properties), "url", "full_address")
+    hops = left_join_present(hops, _tax_hop(taxes), "property_id", "full_address")
     c = F.col
     reason = (
         F.when(c("m_status") != 200, "match_status")

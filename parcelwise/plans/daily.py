@@ -206,7 +206,7 @@ def summarize_day(history: DataFrame, out: str, as_of) -> None:
 
     A rerun appends the day again, as the daily job always has.
     """
-    summary_store.append_summary(S.daily_summary(S.on_date(history, as_of)), out)
+    summary_store.append_summary(S.single_day_summary(history, as_of), out)
 
 
 def stage_history(spark: SparkSession, history: DataFrame, name: str) -> tuple[DataFrame, str]:
@@ -260,9 +260,8 @@ def overwrite_summary(spark: SparkSession, root: str) -> DataFrame:
     return summary_store.read_summary(spark, out)
 
 
-def summary_consistency_check(spark: SparkSession, root: str, rel_tol: float = 1e-9) -> DataFrame:
-    """Per day, whether the one-day appends agree with the full rebuild."""
-    history = snapshots(spark, root)
+def consistency_check(spark: SparkSession, history: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    """Per day, whether the one-day appends agree with the full rebuild of ``history``."""
     appended_at = work_dir(spark, "summary")
     append_each_day(spark, history, appended_at)
     rebuilt_at = work_dir(spark, "summary")
@@ -277,3 +276,8 @@ def summary_consistency_check(spark: SparkSession, root: str, rel_tol: float = 1
         same = same & (x.eqNullSafe(y) | F.coalesce(close, F.lit(False)))
     return joined.select(F.coalesce(F.col("a.date"), F.col("b.date")).alias("date"),
                          same.alias("equal"))
+
+
+def summary_consistency_check(spark: SparkSession, root: str, rel_tol: float = 1e-9) -> DataFrame:
+    """Per day, whether summarizing each day on its own matches the full rebuild."""
+    return consistency_check(spark, snapshots(spark, root), rel_tol)

@@ -62,11 +62,9 @@ def _latest_taxes(spark: SparkSession, root: str) -> DataFrame:
 def latest_tax_record(spark: SparkSession, root: str) -> DataFrame:
     """Per property, the latest-year record of its latest response."""
     latest = _latest_taxes(spark, root)
-    rec = R.latest_record(R.tax_records("_v"))
+    rec = F.when(R.readable("status_code", "_v"), R.latest_record(R.tax_records("_v")))
     return (
-        latest.where(R.readable("status_code", "_v"))
-        .select("property_id", rec.alias("r"))
-        .where(F.col("r").isNotNull())
+        latest.select("property_id", F.explode(F.array_compact(F.array(rec))).alias("r"))
         .select("property_id", F.col("r.rollYear").alias("roll_year"),
                 F.col("r.taxableLandValue").alias("land_value"),
                 F.col("r.taxableImprovementValue").alias("improvement_value"))
@@ -113,9 +111,10 @@ def assessment_changes_between_fetches(spark: SparkSession, root: str) -> DataFr
 
 def assessment_growth(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year change of each property's assessed total (latest response)."""
-    latest = _latest_taxes(spark, root).where(R.readable("status_code", "_v"))
+    latest = _latest_taxes(spark, root)
+    readable_records = F.when(R.readable("status_code", "_v"), R.tax_records("_v"))
     recs = (
-        latest.select("property_id", F.posexplode(R.tax_records("_v")).alias("pos", "r"))
+        latest.select("property_id", F.posexplode(readable_records).alias("pos", "r"))
         .where(F.col("r.rollYear").isNotNull())
         .select("property_id", F.col("r.rollYear").alias("roll_year"), "pos",
                 (F.coalesce(F.col("r.taxableLandValue"), F.lit(0.0))
@@ -134,10 +133,16 @@ def assessment_growth(spark: SparkSession, root: str) -> DataFrame:
 def stale_assessments(spark: SparkSession, root: str, min_year: int = 2024) -> DataFrame:
     """Properties whose latest readable public record is older than ``min_year``."""
     parsed = _t(spark, root, "tax_responses").withColumn("_v", R.parse_body("body"))
-    readable = parsed.where(R.readable("status_code", "_v")).select("property_id", "fetch_seq", "body")
-    latest = L.latest_per_key(readable, "property_id").withColumn("_v", R.parse_body("body"))
-    years = F.transform(R.tax_records("_v"), lambda r: r["rollYear"])
-    return (latest.select("property_id", F.array_max(years).alias("latest_roll_year"))
+    # Parse every response once: keep its readability and its list of years,
+    # then pick the latest readable response per property.
+    per_fetch = parsed.select(
+        "property_id", "fetch_seq",
+        F.coalesce(R.readable("status_code", "_v"), F.lit(False)).alias("ok"),
+        F.transform(R.tax_records("_v"), lambda r: r["rollYear"]).alias("years"))
+    latest = per_fetch.groupBy("property_id").agg(
+        F.max_by(F.struct("ok", "years"), F.struct("ok", "fetch_seq")).alias("l"))
+    return (latest.where(F.col("l.ok"))
+            .select("property_id", F.array_max("l.years").alias("latest_roll_year"))
             .where(F.col("latest_roll_year") < F.lit(min_year)))
 
 
@@ -146,7 +151,7 @@ def lookup_coverage(spark: SparkSession, root: str) -> DataFrame:
     history = _t(spark, root, "snapshots").where(F.col("date").isNotNull())
     pairs = history.select("date", full_address().alias("full_address")).distinct()
     resolved = L.resolve_assessments(*_responses(spark, root)).withColumn("_known", F.lit(True))
-    joined = L.left_join_present(pairs, resolved, "full_address")
+    joined = L.left_join_present(pairs, resolved, "full_address", "date")
     v = F.col("tax_assessed_value")
     known = F.col("_known").isNotNull() & F.col("full_address").isNotNull()
     return joined.groupBy("date").agg(
@@ -324,12 +329,13 @@ def address_variant_groups(spark: SparkSession, root: str) -> DataFrame:
 
     matches = L.parse_matches(_t(spark, root, "match_responses"))
     props = L.parse_properties(_t(spark, root, "property_responses"))
-    to_url = (matches.where(F.col("match_url").isNotNull())
-              .select(F.concat(F.lit("a:"), "full_address").alias("src"),
-                      F.concat(F.lit("u:"), "match_url").alias("dst")))
-    to_property = (props.where(F.col("property_id").isNotNull())
-                   .select(F.concat(F.lit("u:"), "url").alias("src"),
-                           F.concat(F.lit("p:"), F.col("property_id").cast("string")).alias("dst")))
+    to_url = matches.select(F.concat(F.lit("a:"), "full_address").alias("src"),
+                            F.explode(F.array_compact(F.array(F.concat(F.lit("u:"), "match_url"))))
+                            .alias("dst"))
+    to_property = props.select(
+        F.concat(F.lit("u:"), "url").alias("src"),
+        F.explode(F.array_compact(F.array(F.concat(F.lit("p:"), F.col("property_id").cast("string")))))
+        .alias("dst"))
     links = to_url.unionByName(to_property).distinct()
     addresses = _t(spark, root, "match_responses").select("full_address").distinct()
     nodes = (addresses.select(F.concat(F.lit("a:"), "full_address").alias("node"),

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.functions.columns import full_address, nan_to_null, utc_date
+from parcelwise.functions.columns import full_address, keep_rows, nan_to_null, utc_date
 
 # Columns every export must carry, and the names they take in listing rows.
 REQUIRED_COLUMNS = ["ADDRESS", "CITY", "STATE OR PROVINCE", "ZIP OR POSTAL CODE", "PRICE"]
@@ -96,9 +96,10 @@ def record_rows(pages: DataFrame) -> DataFrame:
     Adds ``record_number`` (1-based, after the header), ``n_fields``,
     ``header_width`` and the five listing columns, padded and null-mapped.
     """
+    # A generator, not a filter, drops unreadable pages: a filter on
+    # ``readable`` would be pushed below the record split and split twice.
     rows = (
-        pages.where(F.col("readable"))
-        .select("*", F.posexplode("_recs").alias("_pos", "_record"))
+        pages.select("*", F.posexplode(F.when(F.col("readable"), F.col("_recs"))).alias("_pos", "_record"))
         .where(F.col("_pos") > 0)
         .withColumn("_fields", split_fields(F.col("_record")))
     )
@@ -119,7 +120,7 @@ def record_rows(pages: DataFrame) -> DataFrame:
 def listing_rows(records: DataFrame) -> DataFrame:
     """Records kept as listings (not too wide) with their lookup key."""
     return (
-        records.where(F.col("n_fields") <= F.col("header_width"))
+        keep_rows(records, F.col("n_fields") <= F.col("header_width"))
         .select("export_id", "record_number", utc_date("fetched_at").alias("fetched_date"),
                 *LISTING_NAMES, full_address().alias("full_address"))
     )
@@ -135,7 +136,7 @@ def ingest(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (F.when(F.col("status_code") != 200, F.format_string("status %d", F.col("status_code")))
               .otherwise(F.concat(F.lit("missing columns: "),
                                   F.array_join("missing_columns", ", "))))
-    quarantine = pages.where(~F.col("readable")).select(
+    quarantine = keep_rows(pages, ~F.col("readable")).select(
         "export_id", "search_id", "fetched_at", "status_code", reason.alias("reason"))
     return rows, quarantine
 

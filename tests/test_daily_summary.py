@@ -97,8 +97,28 @@ def test_summary_jobs_write_and_read_back(spark, sf001):
     assert compare_with_sql(one, daily.SUMMARIZE_ONE_DAY_SQL, sf001) == 1
 
 
-def test_daily_appends_match_rebuild(spark, sf001):
-    appended = daily.append_summary(spark, sf001)
-    compare_with_sql(appended, daily.DAILY_SUMMARY_SQL, sf001)
-    check = daily.summary_consistency_check(spark, sf001).collect()
-    assert check and all(r["equal"] for r in check)
+def test_daily_appends_match_rebuild(spark):
+    from parcelwise.session import work_dir
+    from parcelwise.sources import summary_store
+
+    history = tiny_history(spark)
+    out = work_dir(spark, "summary")
+    daily.append_each_day(spark, history, out)
+    appended = sorted(tuple(r) for r in summary_store.read_summary(spark, out).collect())
+    assert appended == sorted(tuple(r) for r in S.daily_summary(history).collect())
+    check = daily.consistency_check(spark, history).collect()
+    assert len(check) == 3 and all(r["equal"] for r in check)
+
+
+def test_one_day_rerun_appends_again(spark, sf001):
+    from parcelwise.session import work_dir
+    from parcelwise.sources import summary_store
+
+    history = daily.snapshots(spark, sf001)
+    day = daily.latest_day(history)
+    out = work_dir(spark, "summary")
+    daily.summarize_day(history, out, day)
+    daily.summarize_day(history, out, day)
+    rows = summary_store.read_summary(spark, out).collect()
+    assert len(rows) == 2 and rows[0] == rows[1]
+    assert len(daily.summarize_one_day(spark, sf001).collect()) == 1
