@@ -1,14 +1,21 @@
 """Exact medians that stay bounded when one group is huge.
 
 Spark's ``median`` keeps every distinct value of a group in one in-memory
-buffer.  Here the values are first counted per ``(group, value)``, which
-combines map-side before the shuffle, so a day with a third of all rows
-ships only its distinct values.  A running sum of the counts in value order
-then locates the middle rank; that window sorts and spills like any other.
-
-The input of :func:`medians_from_counts` is a "long" table with one row per
-``(keys..., measure, value)`` and its multiplicity ``n``.  Several measures
-share one shuffle this way.
+buffer, and a window ordered within the group sorts all of them in one task.
+Here neither happens:
+
+1. values are counted per ``(group, value)``, which combines map-side, so a
+   group ships only its distinct values, spread over tasks by value;
+2. an approximate-quantile sketch per group (a partial aggregate) splits the
+   group's values into ``BUCKETS`` ranges of about equal size;
+3. per-range counts, a few rows per group, give every range the exact number
+   of values below it, which tells which range holds each middle rank;
+4. only those ranges are ranked, each in its own window partition.
+
+The sketch only decides how evenly the ranges split; the median is exact
+whatever it returns.  The input of :func:`medians_from_counts` is a "long"
+table with one row per ``(keys..., measure, value)`` and its multiplicity
+``n``, so several measures share each shuffle.
 """
 
 from __future__ import annotations
@@ -18,6 +25,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Value ranges per group, and the sketch accuracy that places their bounds.
+BUCKETS = 64
+BOUNDS_ACCURACY = 1000
+
 
 def long_values(df: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
     """Stack ``measures`` into rows ``(keys..., measure, value)``, dropping NULLs."""
@@ -35,6 +46,31 @@ def count_values(long_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return long_df.groupBy(*keys, "measure", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join on ``on`` where NULL keys match each other, as grouping treats them."""
+    renamed = right.select(*[F.col(c).alias(f"_right_{c}") for c in on],
+                           *[c for c in right.columns if c not in on])
+    cond = [F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in on]
+    return left.join(renamed, cond).drop(*[f"_right_{c}" for c in on])
+
+
+def value_buckets(counts: DataFrame, group: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
+    """Adds ``_bucket``: the index of the group's value range holding ``value``.
+
+    Range bounds are approximate quantiles of the group's distinct values;
+    the index is the number of bounds below the value, so it never decreases
+    as the value grows.  The bounds table has one small row per group, which
+    adaptive execution broadcasts when it is small and joins by shuffle, with
+    skewed partitions split, when it is not.
+    """
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*group).agg(
+        F.percentile_approx("value", fractions, BOUNDS_ACCURACY).alias("_bounds"))
+    return join_on_keys(counts, bounds, group).select(
+        *group, "value", "n",
+        F.size(F.filter("_bounds", lambda b: b < F.col("value"))).alias("_bucket"))
+
+
 def medians_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per ``(keys..., measure)``: ``rows``, ``total`` and the exact ``median``.
 
@@ -42,25 +78,38 @@ def medians_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     middle value, or the mean of the two middle values for an even count.
     """
     group = [*keys, "measure"]
-    if keys:
-        # One partitioning by the group keys serves the window, the per-measure
-        # aggregate and the final pivot, so only this exchange follows the count.
-        counts = counts.repartition(*keys)
+    bucketed = value_buckets(counts, group)
+    per_bucket = bucketed.groupBy(*group, "_bucket").agg(
+        F.sum("n").alias("_bn"), F.sum(F.col("value") * F.col("n")).alias("_bt"))
     whole = Window.partitionBy(*group)
-    running = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(
-        *group, "value", "n",
-        F.sum("n").over(running).alias("_upto"),
-        F.sum("n").over(whole).alias("_rows"),
+    upto_bucket = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = per_bucket.select(
+        *group, "_bucket", "_bn",
+        (F.sum("_bn").over(upto_bucket) - F.col("_bn")).alias("_before"),
+        F.sum("_bn").over(whole).alias("_rows"),
+        F.sum("_bt").over(whole).alias("_total"),
     )
     lower = F.floor((F.col("_rows") + 1) / 2)
     upper = F.floor(F.col("_rows") / 2) + 1
+
+    def range_holds(rank: Column) -> Column:
+        return (F.col("_before") < rank) & (F.col("_before") + F.col("_bn") >= rank)
+
+    # At most two ranges per group hold a middle rank; only their values are ranked.
+    targets = ranges.where(range_holds(lower) | range_holds(upper)).select(
+        *group, "_bucket", "_before", "_rows", "_total")
+    within = Window.partitionBy(*group, "_bucket").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = join_on_keys(bucketed, targets, [*group, "_bucket"]).select(
+        *group, "value", "n", "_rows", "_total",
+        (F.col("_before") + F.sum("n").over(within)).alias("_upto"),
+    )
     first_rank = F.col("_upto") - F.col("n") + 1
     holds_lower = (first_rank <= lower) & (F.col("_upto") >= lower)
     holds_upper = (first_rank <= upper) & (F.col("_upto") >= upper)
     return ranked.groupBy(*group).agg(
         F.max("_rows").alias("rows"),
-        F.sum(F.col("value") * F.col("n")).alias("total"),
+        F.max("_total").alias("total"),
         ((F.max(F.when(holds_lower, F.col("value")))
           + F.max(F.when(holds_upper, F.col("value")))) / 2).alias("median"),
     )

@@ -123,21 +123,8 @@ def rolling_summary(history: DataFrame, days: int = 7,
 def single_day_summary(history: DataFrame, as_of, threshold: float = NEW_BUILD_THRESHOLD) -> DataFrame:
     """The summary row of one day (none when the day has no assessed rows).
 
-    With one group there is nothing to co-partition, so this is a single
-    partial-then-final aggregate: the built-in exact ``median`` combines value
-    counts per task, and the final step holds that day's distinct values.
-    Partition pruning on ``date`` limits the scan to that day.
+    Partition pruning on ``date`` limits the scan to that day.  The day is a
+    single group, so its medians go through the value-range selection of
+    :mod:`parcelwise.operators.medians`, which splits that group over tasks.
     """
-    rows = assessed_rows(on_date(history, as_of))
-    inputs = summary_inputs(rows, threshold)
-    price, value, adjusted = inputs["price"], inputs["tax_assessed_value"], inputs["overpriced_adjusted"]
-    out = rows.agg(
-        F.count("address").alias("address_count"),
-        F.avg(price).alias("price_mean"), F.median(price).alias("price_median"),
-        F.avg(value).alias("tax_assessed_value_mean"), F.median(value).alias("tax_assessed_value_median"),
-        F.avg(adjusted).alias("overpriced_adjusted_mean"),
-        F.median(adjusted).alias("overpriced_adjusted_median"),
-        F.count(F.lit(1)).alias("_rows"),
-    )
-    return (out.where(F.col("_rows") > 0)
-            .select(F.lit(as_of).cast("date").alias("date"), *SUMMARY_MEASURES))
+    return summarize(on_date(history, as_of), ["date"], threshold)
