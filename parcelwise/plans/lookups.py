@@ -6,12 +6,13 @@ constants state the same results over the tables in plain SQL (DuckDB).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.functions import responses as R
 from parcelwise.functions.columns import full_address
 from parcelwise.operators import lookups as L
+from parcelwise.operators.previous import with_previous
 from parcelwise.sources.tables import read_table
 
 
@@ -96,16 +97,14 @@ def lookup_failure_reasons(spark: SparkSession, root: str) -> DataFrame:
 def assessment_changes_between_fetches(spark: SparkSession, root: str) -> DataFrame:
     """Fetches whose assessed value differs from the property's previous fetch.
 
-    The window runs per property over its fetches, a short history per key.
+    Copies of a fetch are collapsed first (map-side, so a fetch stored many
+    times ships once per task).  The previous fetch then comes from
+    :func:`parcelwise.operators.previous.with_previous`, which splits a
+    property with a very long fetch history over many tasks.
     """
     values = L.tax_values(_t(spark, root, "tax_responses")).dropDuplicates(["fetch_seq"])
-    w = Window.partitionBy("property_id").orderBy("fetch_seq")
-    prev = values.select(
-        "property_id", "fetch_seq", "value",
-        F.lag("value").over(w).alias("previous_value"),
-        F.row_number().over(w).alias("_n"),
-    )
-    return (prev.where((F.col("_n") > 1) & ~F.col("value").eqNullSafe(F.col("previous_value")))
+    prev = with_previous(values, ["property_id"], "fetch_seq", ["value"])
+    return (prev.where(F.col("has_previous") & ~F.col("value").eqNullSafe(F.col("previous_value")))
             .select("property_id", "fetch_seq", "previous_value", "value"))
 
 
