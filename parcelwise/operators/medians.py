@@ -6,8 +6,8 @@ Here neither happens:
 
 1. values are counted per ``(group, value)``, which combines map-side, so a
    group ships only its distinct values, spread over tasks by value;
-2. an approximate-quantile sketch per group (a partial aggregate) splits the
-   group's values into ``BUCKETS`` ranges of about equal size;
+2. the values are cut into ``BUCKETS`` ranges at approximate quantiles of all
+   values (one small sketch), so no group's share of a range is large;
 3. per-range counts, a few rows per group, give every range the exact number
    of values below it, which tells which range holds each middle rank;
 4. only those ranges are ranked, each in its own window partition.
@@ -25,9 +25,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Value ranges per group, and the sketch accuracy that places their bounds.
-BUCKETS = 64
-BOUNDS_ACCURACY = 1000
+from parcelwise.operators.ranges import join_on_keys, with_ranges
+
+# Value ranges the counts are split into.
+BUCKETS = 256
 
 
 def long_values(df: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
@@ -46,39 +47,30 @@ def count_values(long_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return long_df.groupBy(*keys, "measure", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join on ``on`` where NULL keys match each other, as grouping treats them."""
-    renamed = right.select(*[F.col(c).alias(f"_right_{c}") for c in on],
-                           *[c for c in right.columns if c not in on])
-    cond = [F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in on]
-    return left.join(renamed, cond).drop(*[f"_right_{c}" for c in on])
-
-
-def value_buckets(counts: DataFrame, group: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
-    """Adds ``_bucket``: the index of the group's value range holding ``value``.
+def value_buckets(counts: DataFrame, buckets: int = BUCKETS,
+                  values: DataFrame | None = None) -> DataFrame:
+    """Adds ``_bucket``: the index of the value range holding ``value``.
 
-    Range bounds are approximate quantiles of the group's distinct values;
-    the index is the number of bounds below the value, so it never decreases
-    as the value grows.  The bounds table has one small row per group, which
-    adaptive execution broadcasts when it is small and joins by shuffle, with
-    skewed partitions split, when it is not.
+    The ranges are cut at approximate quantiles of all values, so no
+    ``(group, bucket)`` holds more than about ``1 / buckets`` of all value
+    counts, however large its group.  The cuts are placed on ``values`` (the
+    long table the counts came from) when given, which saves recomputing the
+    counts for them.
     """
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*group).agg(
-        F.percentile_approx("value", fractions, BOUNDS_ACCURACY).alias("_bounds"))
-    return join_on_keys(counts, bounds, group).select(
-        *group, "value", "n",
-        F.size(F.filter("_bounds", lambda b: b < F.col("value"))).alias("_bucket"))
+    return with_ranges(counts, "value", buckets, out="_bucket", cuts_from=values)
 
 
-def medians_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def medians_from_counts(counts: DataFrame, keys: Sequence[str],
+                        values: DataFrame | None = None) -> DataFrame:
     """Per ``(keys..., measure)``: ``rows``, ``total`` and the exact ``median``.
 
     ``rows`` is the number of values, ``total`` their sum, and ``median`` the
     middle value, or the mean of the two middle values for an even count.
+    ``values``, the long table behind ``counts``, is used to place the range
+    cuts when given.
     """
     group = [*keys, "measure"]
-    bucketed = value_buckets(counts, group)
+    bucketed = value_buckets(counts, values=values)
     per_bucket = bucketed.groupBy(*group, "_bucket").agg(
         F.sum("n").alias("_bn"), F.sum(F.col("value") * F.col("n")).alias("_bt"))
     whole = Window.partitionBy(*group)
@@ -121,7 +113,8 @@ def exact_medians(df: DataFrame, keys: Sequence[str], measures: dict[str, Column
     Groups whose measure has no non-NULL value get NULL mean and median and 0
     rows; groups absent from ``df`` are absent from the result.
     """
-    stats = medians_from_counts(count_values(long_values(df, keys, measures), keys), keys)
+    values = long_values(df, keys, measures)
+    stats = medians_from_counts(count_values(values, keys), keys, values)
     return pivot_measures(stats, keys, list(measures))
 
 

@@ -17,33 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelwise.operators.medians import join_on_keys
+from parcelwise.operators.ranges import join_on_keys, with_ranges
 
-# Ranges the order column is cut into, and the sketch accuracy placing the cuts.
+# Ranges the order column is cut into.
 RANGES = 512
-CUT_ACCURACY = 10_000
-
-
-def order_ranges(df: DataFrame, order: str, ranges: int = RANGES,
-                 accuracy: int = CUT_ACCURACY) -> DataFrame:
-    """Adds ``_range``: the index of the order range holding each row.
-
-    The cuts are one small aggregate (a partial sketch per task, at most
-    ``ranges - 1`` numbers at the driver); the index is a binary search on
-    the executors and never decreases as the order value grows.
-    """
-    fractions = [i / ranges for i in range(1, ranges)]
-    cuts = df.agg(F.percentile_approx(F.col(order), fractions, accuracy)).first()[0] or []
-    if not cuts:
-        return df.withColumn("_range", F.lit(0))
-    splits = [float("-inf"), *sorted({float(c) for c in cuts}), float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=order, outputCol="_range",
-                          handleInvalid="keep").transform(df)
-    return bucketed.withColumn("_range", F.col("_range").cast("int"))
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str],
@@ -56,7 +36,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, columns: Seque
     only for a key's first row; the previous values themselves may be NULL.
     """
     keys = list(keys)
-    ranged = order_ranges(df, order, ranges)
+    ranged = with_ranges(df, order, ranges)
     row = F.struct(*[F.col(c) for c in columns])
     within = Window.partitionBy(*keys, "_range").orderBy(order)
     stepped = ranged.withColumn("_prev", F.lag(row).over(within))

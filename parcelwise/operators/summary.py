@@ -67,16 +67,26 @@ def assessed_rows(history: DataFrame) -> DataFrame:
     return keep_assessed(history.where(F.col("date").isNotNull()))
 
 
+def summary_values(history: DataFrame, keys: Sequence[str],
+                   threshold: float = NEW_BUILD_THRESHOLD) -> DataFrame:
+    """Long table ``(keys..., measure, value)`` of the assessed rows' measures."""
+    rows = assessed_rows(history)
+    return long_values(rows, keys, summary_inputs(rows, threshold))
+
+
 def summary_counts(history: DataFrame, keys: Sequence[str],
                    threshold: float = NEW_BUILD_THRESHOLD) -> DataFrame:
     """Pre-aggregated value counts ``(keys..., measure, value, n)`` of assessed rows."""
-    rows = assessed_rows(history)
-    return count_values(long_values(rows, keys, summary_inputs(rows, threshold)), keys)
+    return count_values(summary_values(history, keys, threshold), keys)
+
 
+def summary_from_counts(counts: DataFrame, keys: Sequence[str],
+                        values: DataFrame | None = None) -> DataFrame:
+    """The seven summary measures from value counts, one row per key.
 
-def summary_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The seven summary measures from value counts, one row per key."""
-    stats = medians_from_counts(counts, keys)
+    ``values``, the long table behind the counts, places the median ranges.
+    """
+    stats = medians_from_counts(counts, keys, values)
     wide = pivot_measures(stats, keys, ["address", "price", "tax_assessed_value",
                                         "overpriced_adjusted"])
     return wide.select(
@@ -92,7 +102,8 @@ def summarize(history: DataFrame, keys: Sequence[str] = ("date",),
               threshold: float = NEW_BUILD_THRESHOLD) -> DataFrame:
     """Summary per group of ``keys`` over the assessed rows of ``history``."""
     keys = list(keys)
-    return summary_from_counts(summary_counts(history, keys, threshold), keys)
+    values = summary_values(history, keys, threshold)
+    return summary_from_counts(count_values(values, keys), keys, values)
 
 
 def daily_summary(history: DataFrame, threshold: float = NEW_BUILD_THRESHOLD) -> DataFrame:
@@ -108,7 +119,8 @@ def rolling_summary(history: DataFrame, days: int = 7,
     ``days`` windows they belong to, so the copy is of distinct values, not of
     raw rows.
     """
-    daily = summary_counts(history, ["date"], threshold)
+    values = summary_values(history, ["date"], threshold)
+    daily = count_values(values, ["date"])
     spread = (
         daily.select(
             F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), days - 1))).alias("window_end"),
@@ -117,7 +129,7 @@ def rolling_summary(history: DataFrame, days: int = 7,
         .withColumnRenamed("window_end", "date")
     )
     present = daily.select("date").distinct()
-    return summary_from_counts(spread, ["date"]).join(present, "date", "left_semi")
+    return summary_from_counts(spread, ["date"], values).join(present, "date", "left_semi")
 
 
 def single_day_summary(history: DataFrame, as_of, threshold: float = NEW_BUILD_THRESHOLD) -> DataFrame:
