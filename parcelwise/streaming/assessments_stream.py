@@ -8,6 +8,11 @@ is partitioned by bucket and only the rebuilt buckets are overwritten, which
 makes each batch an upsert by ``full_address``.  Rebuilding reads the stored
 responses, so a later response replaces an earlier one even when it failed,
 and a replayed batch rebuilds the same buckets to the same values.
+
+Stored responses are partitioned by a hash bucket of their own key (address,
+url or property id).  A rebuild reads the touched address buckets, then only
+the url and property-id buckets those addresses link to, and keeps only the
+linked keys before parsing, so a small batch does not parse the whole store.
 """
 
 from __future__ import annotations
@@ -47,8 +52,15 @@ OUTPUT = T.StructType([
 ])
 
 
-def bucket_of(address: Column, buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(address), F.lit(buckets)).cast("int")
+def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
+    """Hash bucket of a response key, stored as a partition column."""
+    return F.pmod(F.xxhash64(key.cast("string")), F.lit(buckets)).cast("int")
+
+
+def _buckets(keys: DataFrame, column: str, buckets: int) -> list[int]:
+    """The distinct buckets of ``column`` in ``keys``: at most ``buckets`` numbers."""
+    return [r[0] for r in keys.select(bucket_of(F.col(column), buckets).alias("b"))
+            .distinct().collect()]
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
@@ -70,10 +82,10 @@ def latest_assessments_stream(spark: SparkSession, matches: str, properties: str
                 bucket_of(F.col("full_address"), buckets).alias("bucket"))
         .unionByName(_read(spark, properties, PROPERTY_RESPONSES, max_files_per_trigger)
                      .select(F.col("url").alias("key"), *common, F.lit("property").alias("kind"),
-                             F.lit(None).cast("int").alias("bucket")))
+                             bucket_of(F.col("url"), buckets).alias("bucket")))
         .unionByName(_read(spark, taxes, TAX_RESPONSES, max_files_per_trigger)
                      .select(F.col("property_id").cast("string").alias("key"), *common,
-                             F.lit("tax").alias("kind"), F.lit(None).cast("int").alias("bucket")))
+                             F.lit("tax").alias("kind"), bucket_of(F.col("property_id"), buckets).alias("bucket")))
     )
     responses_at, links_at = f"{store}/responses", f"{store}/links"
 
@@ -99,17 +111,25 @@ def latest_assessments_stream(spark: SparkSession, matches: str, properties: str
         urls = new_urls.unionByName(url_pid.join(new_pids, "property_id", "left_semi").select("url"))
         affected = (batch.where(F.col("kind") == "match").select(F.col("key").alias("full_address"))
                     .unionByName(addr_url.join(urls, "url", "left_semi").select("full_address")))
-        touched = [r[0] for r in affected.select(bucket_of(F.col("full_address"), buckets).alias("b"))
-                   .distinct().collect()]
+        touched = _buckets(affected, "full_address", buckets)
         batch.unpersist()
         if not touched:
             return
         stored = read_store(spark, responses_at, RESPONSES)
         matches_now = (stored.where((F.col("kind") == "match") & F.col("bucket").isin(touched))
                        .select(F.col("key").alias("full_address"), *common))
-        props_now = stored.where(F.col("kind") == "property").select(F.col("key").alias("url"), *common)
-        taxes_now = stored.where(F.col("kind") == "tax").select(
-            F.col("key").cast("long").alias("property_id"), *common)
+        # Urls and property ids the touched addresses can reach through any stored link.
+        in_touched = addr_url.where(bucket_of(F.col("full_address"), buckets).isin(touched))
+        needed_urls = in_touched.select("url").distinct()
+        needed_pids = url_pid.join(needed_urls, "url", "left_semi").select("property_id").distinct()
+        url_buckets = _buckets(needed_urls, "url", buckets)
+        pid_buckets = _buckets(needed_pids, "property_id", buckets)
+        props_now = (stored.where((F.col("kind") == "property") & F.col("bucket").isin(url_buckets))
+                     .select(F.col("key").alias("url"), *common)
+                     .join(needed_urls, "url", "left_semi"))
+        taxes_now = (stored.where((F.col("kind") == "tax") & F.col("bucket").isin(pid_buckets))
+                     .select(F.col("key").cast("long").alias("property_id"), *common)
+                     .join(needed_pids, "property_id", "left_semi"))
         resolved = L.resolve_assessments(matches_now, props_now, taxes_now)
         (resolved.withColumn("bucket", bucket_of(F.col("full_address"), buckets))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
