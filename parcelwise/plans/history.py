@@ -180,6 +180,49 @@ def normalized_address_variants(spark: SparkSession, root: str) -> DataFrame:
         "full_address", "normalized_address", "variant_count", "row_count")
 
 
+# Snapshot days a home must be absent before its return counts as a relisting.
+RELIST_MIN_DAYS_AWAY = 7
+
+
+def relists_from(seen: DataFrame, days: DataFrame, min_days_away: int = RELIST_MIN_DAYS_AWAY) -> DataFrame:
+    """Returns of homes after ``min_days_away`` or more snapshot days without them.
+
+    ``seen`` has one row per ``(full_address, date)`` with that day's
+    ``price``; ``days`` lists the distinct snapshot days.  The day list is
+    one row per calendar day at most, so numbering it in one window is cheap;
+    the per-home window then holds one row per day the home was seen.
+    """
+    numbered = days.select("date", F.row_number().over(Window.orderBy("date")).alias("day_index"))
+    w = Window.partitionBy("full_address").orderBy("date")
+    steps = seen.join(numbered, "date").select(
+        "full_address", "date", "price", "day_index",
+        F.lag("date").over(w).alias("last_seen"),
+        F.lag("day_index").over(w).alias("_last_index"),
+        F.lag("price").over(w).alias("price_before"))
+    away = F.col("day_index") - F.col("_last_index") - 1
+    return (steps.where(F.col("last_seen").isNotNull() & (away >= F.lit(min_days_away)))
+            .select("full_address", "last_seen", F.col("date").alias("returned"),
+                    away.cast("int").alias("snapshot_days_away"),
+                    (F.datediff("date", "last_seen") - 1).alias("calendar_days_away"),
+                    "price_before", F.col("price").alias("price_after")))
+
+
+def listing_relists(spark: SparkSession, root: str,
+                    min_days_away: int = RELIST_MIN_DAYS_AWAY) -> DataFrame:
+    """Homes that leave the history for ``min_days_away`` snapshot days or more and come back.
+
+    Days away count the days that have snapshot rows but not this home, so a
+    day no run wrote does not make a home look delisted.  Prices are the
+    lowest usable price of the last day before and the day of the return
+    (NULL when that day has none).
+    """
+    history = _history(spark, root)
+    seen = home_rows(history).groupBy("full_address", "date").agg(
+        F.min(nan_to_null("price")).alias("price"))
+    days = history.where(F.col("date").isNotNull()).select("date").distinct()
+    return relists_from(seen, days, min_days_away)
+
+
 def history_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write the history as gzip CSV with headers and read it back with a fixed schema."""
     out = work_dir(spark, "history-csv")
@@ -255,6 +298,21 @@ SELECT address, city, state, postal_code, price, tax_assessed_value, date, min(l
 FROM snapshots GROUP BY address, city, state, postal_code, price, tax_assessed_value, date
 """
 
+LISTING_RELISTS_SQL = f"""
+WITH s AS (SELECT full_address, date, min(CASE WHEN isnan(price) THEN NULL ELSE price END) AS price
+           FROM ({_HOMES_SQL}) h GROUP BY full_address, date),
+d AS (SELECT date, row_number() OVER (ORDER BY date) AS day_index
+      FROM (SELECT DISTINCT date FROM snapshots WHERE date IS NOT NULL) x),
+l AS (SELECT s.full_address, s.date, s.price, d.day_index,
+             lag(s.date) OVER w AS last_seen, lag(d.day_index) OVER w AS last_index,
+             lag(s.price) OVER w AS price_before
+      FROM s JOIN d ON s.date = d.date WINDOW w AS (PARTITION BY s.full_address ORDER BY s.date))
+SELECT full_address, last_seen, date AS returned, CAST(day_index - last_index - 1 AS INTEGER) AS snapshot_days_away,
+       CAST(date_diff('day', last_seen, date) - 1 AS INTEGER) AS calendar_days_away,
+       price_before, price AS price_after
+FROM l WHERE last_seen IS NOT NULL AND day_index - last_index - 1 >= {RELIST_MIN_DAYS_AWAY}
+"""
+
 HISTORY_CSV_ROUND_TRIP_SQL = """
 SELECT address, city, state, postal_code, CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
        tax_assessed_value, date FROM snapshots

@@ -22,6 +22,7 @@ CASES = [
     (H.history_quality_report, H.HISTORY_QUALITY_REPORT_SQL),
     (H.dedupe_history, H.DEDUPE_HISTORY_SQL),
     (H.history_csv_round_trip, H.HISTORY_CSV_ROUND_TRIP_SQL),
+    (H.listing_relists, H.LISTING_RELISTS_SQL),
 ]
 
 
@@ -166,3 +167,22 @@ def test_distinct_estimate_and_heavy(spark, odd):
     for a, r in heavy.items():
         assert counts[a] >= 0.005 * n
         assert abs(r["est_rows"] - counts[a]) <= 0.001 * n
+
+
+def test_relists_count_snapshot_days_not_calendar_days(spark):
+    import datetime as dt
+    d = [dt.date(2025, 1, day) for day in range(1, 21)]
+    # Day 6 has no snapshot at all, so it never counts as a day away.
+    days = spark.createDataFrame([(x,) for x in d if x.day != 6], "date DATE")
+    seen = spark.createDataFrame([
+        ("a", d[0], 100.0), ("a", d[8], 90.0),      # away days 2-8 without 6: six days
+        ("b", d[0], 100.0), ("b", d[9], None),      # seven days away, no price on return
+        ("c", d[1], 5.0), ("c", d[2], 5.0), ("c", d[19], 7.0),
+        ("single", d[4], 1.0),
+    ], "full_address STRING, date DATE, price DOUBLE")
+    got = {(r.full_address, r.returned): r for r in H.relists_from(seen, days, 7).collect()}
+    assert set(got) == {("b", d[9]), ("c", d[19])}
+    b = got[("b", d[9])]
+    assert (b.snapshot_days_away, b.calendar_days_away, b.price_before, b.price_after) == (7, 8, 100.0, None)
+    c = got[("c", d[19])]
+    assert (c.last_seen, c.snapshot_days_away, c.calendar_days_away) == (d[2], 15, 16)
