@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelwise.functions.columns import nan_to_null
+from parcelwise.functions.columns import NEW_BUILD_THRESHOLD, nan_to_null
 from parcelwise.operators import summary as S
+from parcelwise.operators.medians import exact_medians
 from parcelwise.session import work_dir
 from parcelwise.sources import summary_store
 from parcelwise.sources.history import read_history, write_history
@@ -51,6 +52,16 @@ STATE_DAILY_SUMMARY_SQL = (f"SELECT state, date, {_MEASURES_SQL} FROM ({_ASSESSE
 CITY_DAILY_SUMMARY_SQL = (f"SELECT state, city, date, {_MEASURES_SQL} FROM ({_ASSESSED_SQL}) a "
                           "GROUP BY state, city, date")
 
+ASSESSMENT_GAP_BY_CITY_TREND_SQL = f"""
+WITH g AS (SELECT state, city, CAST(date_trunc('week', date) AS DATE) AS week, price - tav AS gap
+           FROM ({_ASSESSED_SQL}) a WHERE price - tav < 200000),
+s AS (SELECT state, city, week, count(*) AS listings, median(gap) AS gap_median
+      FROM g GROUP BY state, city, week)
+SELECT state, city, week, listings, gap_median, lag(week) OVER w AS previous_week,
+       lag(gap_median) OVER w AS previous_gap_median, gap_median - lag(gap_median) OVER w AS change
+FROM s WINDOW w AS (PARTITION BY state, city ORDER BY week)
+"""
+
 ROLLING_WEEK_SUMMARY_SQL = f"""
 SELECT d.date, {_MEASURES_SQL}
 FROM (SELECT DISTINCT date FROM ({_ASSESSED_SQL}) x) d
@@ -175,6 +186,28 @@ def city_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return S.summarize(snapshots(spark, root), ["state", "city", "date"])
 
 
+def assessment_gap_by_city_trend(spark: SparkSession, root: str,
+                                 threshold: float = NEW_BUILD_THRESHOLD) -> DataFrame:
+    """Per city and week, the exact median gap of price over assessment and its change.
+
+    Weeks start on Monday.  Like the daily summary it uses assessed rows and
+    leaves out gaps of ``threshold`` or more (likely new builds); a city's
+    week appears when it has at least one such gap.  ``change`` is the
+    difference from the city's previous week that appears.  The medians
+    split hot groups over tasks; the trend window holds one row per week.
+    """
+    rows = S.assessed_rows(snapshots(spark, root)).withColumn(
+        "week", F.date_trunc("week", F.col("date")).cast("date"))
+    gap = nan_to_null("price") - F.col("tax_assessed_value")
+    stats = exact_medians(rows, ["state", "city", "week"], {"gap": F.when(gap < threshold, gap)})
+    w = Window.partitionBy("state", "city").orderBy("week")
+    previous = F.lag("gap_median").over(w)
+    return stats.select(
+        "state", "city", "week", F.col("gap_rows").alias("listings"), "gap_median",
+        F.lag("week").over(w).alias("previous_week"), previous.alias("previous_gap_median"),
+        (F.col("gap_median") - previous).alias("change"))
+
+
 def rolling_week_summary(spark: SparkSession, root: str) -> DataFrame:
     """For each day with assessed rows, the summary over it and the six days before."""
     return S.rolling_summary(snapshots(spark, root), days=7)

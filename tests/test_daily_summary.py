@@ -13,6 +13,7 @@ SUMMARY_CASES = [
     (daily.daily_summary_report, daily.DAILY_SUMMARY_SQL),
     (daily.state_daily_summary, daily.STATE_DAILY_SUMMARY_SQL),
     (daily.city_daily_summary, daily.CITY_DAILY_SUMMARY_SQL),
+    (daily.assessment_gap_by_city_trend, daily.ASSESSMENT_GAP_BY_CITY_TREND_SQL),
     (daily.rolling_week_summary, daily.ROLLING_WEEK_SUMMARY_SQL),
     (daily.daily_listing_count, daily.DAILY_LISTING_COUNT_SQL),
     (daily.daily_value_means, daily.DAILY_VALUE_MEANS_SQL),
