@@ -13,7 +13,9 @@ Here neither happens:
 4. only those ranges are ranked, each in its own window partition.
 
 The sketch only decides how evenly the ranges split; the median is exact
-whatever it returns.  The input of :func:`medians_from_counts` is a "long"
+whatever it returns.  The same small aggregate counts the values: when there
+are at most ``SMALL_INPUT_VALUES`` in all, no group can be large, and each
+group is ranked in one window instead, which takes fewer stages.  The input of :func:`medians_from_counts` is a "long"
 table with one row per ``(keys..., measure, value)`` and its multiplicity
 ``n``, so several measures share each shuffle.
 """
@@ -25,10 +27,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelwise.operators.ranges import join_on_keys, with_ranges
+from parcelwise.operators.ranges import cut_points, join_on_keys, range_index
 
 # Value ranges the counts are split into.
 BUCKETS = 256
+# Up to this many values in all, no group can be large, so each group is
+# ranked in one sorted window and the range split is skipped.
+SMALL_INPUT_VALUES = 2_000_000
 
 
 def long_values(df: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
@@ -47,30 +52,22 @@ def count_values(long_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return long_df.groupBy(*keys, "measure", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def value_buckets(counts: DataFrame, buckets: int = BUCKETS,
-                  values: DataFrame | None = None) -> DataFrame:
-    """Adds ``_bucket``: the index of the value range holding ``value``.
-
-    The ranges are cut at approximate quantiles of all values, so no
-    ``(group, bucket)`` holds more than about ``1 / buckets`` of all value
-    counts, however large its group.  The cuts are placed on ``values`` (the
-    long table the counts came from) when given, which saves recomputing the
-    counts for them.
-    """
-    return with_ranges(counts, "value", buckets, out="_bucket", cuts_from=values)
-
+def _medians_in_one_window(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Medians by a running count in value order, one window partition per group."""
+    whole = Window.partitionBy(*group)
+    running = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(
+        *group, "value", "n",
+        F.sum("n").over(running).alias("_upto"),
+        F.sum("n").over(whole).alias("_rows"),
+        F.sum(F.col("value") * F.col("n")).over(whole).alias("_total"),
+    )
+    return ranked
 
-def medians_from_counts(counts: DataFrame, keys: Sequence[str],
-                        values: DataFrame | None = None) -> DataFrame:
-    """Per ``(keys..., measure)``: ``rows``, ``total`` and the exact ``median``.
 
-    ``rows`` is the number of values, ``total`` their sum, and ``median`` the
-    middle value, or the mean of the two middle values for an even count.
-    ``values``, the long table behind ``counts``, is used to place the range
-    cuts when given.
-    """
-    group = [*keys, "measure"]
-    bucketed = value_buckets(counts, values=values)
+def _medians_in_ranges(bucketed: DataFrame, group: Sequence[str], lower: Column,
+                       upper: Column) -> DataFrame:
+    """Running counts over only the value ranges that hold a middle rank."""
     per_bucket = bucketed.groupBy(*group, "_bucket").agg(
         F.sum("n").alias("_bn"), F.sum(F.col("value") * F.col("n")).alias("_bt"))
     whole = Window.partitionBy(*group)
@@ -81,8 +78,6 @@ def medians_from_counts(counts: DataFrame, keys: Sequence[str],
         F.sum("_bn").over(whole).alias("_rows"),
         F.sum("_bt").over(whole).alias("_total"),
     )
-    lower = F.floor((F.col("_rows") + 1) / 2)
-    upper = F.floor(F.col("_rows") / 2) + 1
 
     def range_holds(rank: Column) -> Column:
         return (F.col("_before") < rank) & (F.col("_before") + F.col("_bn") >= rank)
@@ -92,10 +87,29 @@ def medians_from_counts(counts: DataFrame, keys: Sequence[str],
         *group, "_bucket", "_before", "_rows", "_total")
     within = Window.partitionBy(*group, "_bucket").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = join_on_keys(bucketed, targets, [*group, "_bucket"]).select(
+    return join_on_keys(bucketed, targets, [*group, "_bucket"]).select(
         *group, "value", "n", "_rows", "_total",
         (F.col("_before") + F.sum("n").over(within)).alias("_upto"),
     )
+
+
+def medians_from_counts(counts: DataFrame, keys: Sequence[str],
+                        values: DataFrame | None = None) -> DataFrame:
+    """Per ``(keys..., measure)``: ``rows``, ``total`` and the exact ``median``.
+
+    ``rows`` is the number of values, ``total`` their sum, and ``median`` the
+    middle value, or the mean of the two middle values for an even count.
+    ``values``, the long table behind ``counts``, is used to place the range
+    cuts when given.
+    """
+    group = [*keys, "measure"]
+    cuts, values_in_all = cut_points(counts if values is None else values, "value", BUCKETS)
+    lower = F.floor((F.col("_rows") + 1) / 2)
+    upper = F.floor(F.col("_rows") / 2) + 1
+    if values_in_all <= SMALL_INPUT_VALUES:
+        ranked = _medians_in_one_window(counts, group)
+    else:
+        ranked = _medians_in_ranges(range_index(counts, "value", cuts, "_bucket"), group, lower, upper)
     first_rank = F.col("_upto") - F.col("n") + 1
     holds_lower = (first_rank <= lower) & (F.col("_upto") >= lower)
     holds_upper = (first_rank <= upper) & (F.col("_upto") >= upper)

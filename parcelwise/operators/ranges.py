@@ -21,28 +21,45 @@ from pyspark.sql import functions as F
 CUT_ACCURACY = 10_000
 
 
-def with_ranges(df: DataFrame, column: str, ranges: int, out: str = "_range",
-                accuracy: int = CUT_ACCURACY, cuts_from: DataFrame | None = None) -> DataFrame:
-    """Adds ``out``: the index of the range of ``column`` holding each row.
+def cut_points(df: DataFrame, column: str, ranges: int,
+               accuracy: int = CUT_ACCURACY) -> tuple[list[float], int]:
+    """Approximate quantile cuts of ``column`` for ``ranges`` ranges, and the row count.
+
+    One small aggregate: a partial sketch per task, at most ``ranges - 1``
+    numbers and one count at the driver.
+    """
+    fractions = [i / ranges for i in range(1, ranges)] or [0.5]
+    row = df.agg(F.percentile_approx(F.col(column), fractions, accuracy).alias("cuts"),
+                 F.count(F.lit(1)).alias("rows")).first()
+    cuts = sorted({float(c) for c in (row["cuts"] or [])}) if ranges > 1 else []
+    return cuts, row["rows"]
+
+
+def range_index(df: DataFrame, column: str, cuts: list[float], out: str = "_range") -> DataFrame:
+    """Adds ``out``: the number of ``cuts`` below the value, by binary search on the executors.
 
-    The cuts are one small aggregate (a partial sketch per task, at most
-    ``ranges - 1`` numbers at the driver); the index is a binary search on
-    the executors and never decreases as the value grows.  NULL and NaN
-    values get an index of their own.  ``cuts_from``, when given, is a
-    cheaper frame with the same ``column`` values (say, before an aggregate)
-    to place the cuts on.
+    The index never decreases as the value grows; NULL and NaN values get an
+    index of their own.
     """
-    fractions = [i / ranges for i in range(1, ranges)]
-    source = df if cuts_from is None else cuts_from
-    cuts = source.agg(F.percentile_approx(F.col(column), fractions, accuracy)).first()[0] if fractions else None
     if not cuts:
         return df.withColumn(out, F.lit(0))
-    splits = [float("-inf"), *sorted({float(c) for c in cuts}), float("inf")]
+    splits = [float("-inf"), *cuts, float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol=column, outputCol=out,
                           handleInvalid="keep").transform(df)
     return bucketed.withColumn(out, F.col(out).cast("int"))
 
 
+def with_ranges(df: DataFrame, column: str, ranges: int, out: str = "_range",
+                accuracy: int = CUT_ACCURACY, cuts_from: DataFrame | None = None) -> DataFrame:
+    """Adds ``out``: the index of the range of ``column`` holding each row.
+
+    ``cuts_from``, when given, is a cheaper frame with the same ``column``
+    values (say, before an aggregate) to place the cuts on.
+    """
+    cuts, _ = cut_points(df if cuts_from is None else cuts_from, column, ranges, accuracy)
+    return range_index(df, column, cuts, out)
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join on ``on`` where NULL keys match each other, as grouping treats them."""
     renamed = right.select(*[F.col(c).alias(f"_right_{c}") for c in on],

@@ -5,9 +5,20 @@ import statistics
 
 from pyspark.sql import functions as F
 
+import pytest
+
+from parcelwise.operators import medians as M
 from parcelwise.operators.medians import exact_medians
 
 
+@pytest.fixture(params=["one_window", "ranges"])
+def plan(request, monkeypatch):
+    """Run each test with both plans: one window per group, and value ranges."""
+    if request.param == "ranges":
+        monkeypatch.setattr(M, "SMALL_INPUT_VALUES", 0)
+    return request.param
+
+
 def brute(rows):
     by = {}
     for g, v in rows:
@@ -16,7 +27,7 @@ def brute(rows):
     return {g: (len(vs), sum(vs) / len(vs), statistics.median(vs)) for g, vs in by.items()}
 
 
-def test_exact_medians_match_brute_force(spark):
+def test_exact_medians_match_brute_force(spark, plan):
     rnd = random.Random(7)
     rows = []
     # One hot group with far more distinct values than value ranges, many repeats.
@@ -42,7 +53,7 @@ def test_exact_medians_match_brute_force(spark):
         assert got[g][2] == med, g
 
 
-def test_exact_median_without_group_keys(spark):
+def test_exact_median_without_group_keys(spark, plan):
     values = [float(v) for v in range(1, 1001)] + [500.0] * 10
     df = spark.createDataFrame([(v,) for v in values], "v DOUBLE")
     row = exact_medians(df, [], {"v": F.col("v")}).first()

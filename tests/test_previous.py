@@ -2,9 +2,20 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from parcelwise.operators import previous as P
 from parcelwise.operators.previous import with_previous
 
 
+@pytest.fixture(params=["one_window", "ranges"])
+def plan(request, monkeypatch):
+    """Run each test with both plans: one window per key, and order ranges."""
+    if request.param == "ranges":
+        monkeypatch.setattr(P, "SMALL_INPUT_ROWS", 0)
+    return request.param
+
+
 def brute(rows):
     by = {}
     for k, o, v in rows:
@@ -23,7 +34,7 @@ def run(spark, rows, ranges):
     return {(r.k, r.o): (r.has_previous, r.previous_v) for r in got}, len(got)
 
 
-def test_previous_matches_brute_force(spark):
+def test_previous_matches_brute_force(spark, plan):
     rnd = random.Random(11)
     rows = []
     # One key with most rows, spread over every range of the order column.
@@ -41,7 +52,7 @@ def test_previous_matches_brute_force(spark):
         assert got == want, ranges
 
 
-def test_previous_with_all_orders_equal_across_keys(spark):
+def test_previous_with_all_orders_equal_across_keys(spark, plan):
     # Every key has the same order values, so many cuts coincide.
     rows = [(f"k{i}", o, float(o * i)) for i in range(20) for o in (1, 2, 3)]
     got, n = run(spark, rows, 16)
