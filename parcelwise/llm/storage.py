@@ -1,0 +1,19 @@
+"""Intermediate tables in the shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from parcelwise.session import work_dir
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared work folder and read back.
+
+    This cuts the lineage: a lost executor re-reads the table instead of
+    recomputing everything before it, and values that depend on how rows were
+    dealt out (such as generated ids) stay fixed for all later uses.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
