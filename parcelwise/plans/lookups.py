@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from parcelwise.functions import responses as R
 from parcelwise.functions.columns import full_address
 from parcelwise.operators import lookups as L
+from parcelwise.operators.graph import connected_components
 from parcelwise.operators.previous import with_previous
 from parcelwise.sources.tables import read_table
 
@@ -324,8 +325,6 @@ def address_variant_groups(spark: SparkSession, root: str) -> DataFrame:
     response, and a url to the property id of any good property page.  The
     group key is the smallest address of the connected group.
     """
-    from parcelwise.operators.graph import propagate_min_labels
-
     matches = L.parse_matches(_t(spark, root, "match_responses"))
     props = L.parse_properties(_t(spark, root, "property_responses"))
     to_url = matches.select(F.concat(F.lit("a:"), "full_address").alias("src"),
@@ -335,15 +334,12 @@ def address_variant_groups(spark: SparkSession, root: str) -> DataFrame:
         F.concat(F.lit("u:"), "url").alias("src"),
         F.explode(F.array_compact(F.array(F.concat(F.lit("p:"), F.col("property_id").cast("string")))))
         .alias("dst"))
-    links = to_url.unionByName(to_property).distinct()
+    # An address sorts before urls and property ids, so it names its component.
+    components = connected_components(to_url.unionByName(to_property))
+    named = components.where(F.col("node").startswith("a:")).select(
+        F.expr("substring(node, 3)").alias("full_address"), F.expr("substring(component, 3)").alias("group_key"))
     addresses = _t(spark, root, "match_responses").select("full_address").distinct()
-    nodes = (addresses.select(F.concat(F.lit("a:"), "full_address").alias("node"),
-                              F.col("full_address").alias("label"))
-             .unionByName(links.select(F.col("dst").alias("node"), F.lit(None).cast("string").alias("label")))
-             .groupBy("node").agg(F.min("label").alias("label")))
-    labels = propagate_min_labels(links, nodes)
-    groups = (labels.where(F.col("node").startswith("a:"))
-              .select(F.expr("substring(node, 3)").alias("full_address"),
-                      F.col("label").alias("group_key")))
+    groups = addresses.join(named, "full_address", "left").select(
+        "full_address", F.coalesce("group_key", "full_address").alias("group_key"))
     sizes = groups.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_key").select("full_address", "group_key", "group_size")

@@ -3,8 +3,9 @@
 Jobs that write intermediate tables (history copies, stream stores, graph
 iterations) place them under the folder named by ``spark.checkpoint.dir``,
 which on a cluster is a shared file system.  The setting is read from the
-session; a local folder is created only when the session has none, as in
-local runs and tests.
+session; a local folder is created only in local mode, when the session has
+none.  On a cluster a missing setting is an error, since executors on other
+machines could not see a folder of the driver's own.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,14 +39,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
 
-    Uses ``spark.checkpoint.dir`` when the session names one.  Otherwise a
-    fresh local folder is made and registered, which only suits local mode.
+    Uses ``spark.checkpoint.dir`` when the session names one.  Otherwise local
+    mode gets a fresh local folder, and a cluster an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="parcelwise-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
@@ -55,3 +58,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of job ``name``."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared work folder and read back.
+
+    This cuts the lineage: a lost executor re-reads the table instead of
+    recomputing everything before it, and values that depend on how rows were
+    dealt out (such as generated ids) stay fixed for all later uses.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -147,15 +147,21 @@ def test_address_groups_match_union_find(spark, odd):
     assert got == want
 
 
-def test_min_label_propagation_follows_long_chains(spark):
-    from parcelwise.operators.graph import propagate_min_labels
-
-    chain = [(f"n{i:02d}", f"n{i + 1:02d}") for i in range(12)] + [("x1", "x2")]
-    links = spark.createDataFrame(chain, "src string, dst string")
-    nodes = sorted({n for edge in chain for n in edge})
-    labels = spark.createDataFrame(
-        [(n, n if n in ("n07", "x2") else None) for n in nodes] + [("solo", "solo")],
-        "node string, label string")
-    got = dict(propagate_min_labels(links, labels).collect())
-    assert all(got[f"n{i:02d}"] == "n07" for i in range(13))
-    assert got["x1"] == "x2" and got["x2"] == "x2" and got["solo"] == "solo"
+def test_addresses_linked_through_an_unsearched_url_form_one_group(spark, tmp_path):
+    """Urls of property pages that no search returned still link two addresses."""
+    import json
+
+    def search(address, seq, url):
+        body = "{}&&" + json.dumps({"errorMessage": "Success", "payload": {"exactMatch": {"url": url}}})
+        return address, seq, None, 200, body
+
+    def page(url, seq, number):
+        return url, seq, None, 200, json.dumps({"payload": {"responseCode": 200, "propertyId": number}})
+
+    fetched = "fetch_seq long, fetched_at timestamp, status_code int, body string"
+    spark.createDataFrame([search("A", 1, "/a"), search("B", 2, "/b"), search("C", 3, "/c")],
+                          f"full_address string, {fetched}").write.parquet(f"{tmp_path}/match_responses.parquet")
+    spark.createDataFrame([page("/a", 1, 7), page("/x", 2, 7), page("/x", 3, 8), page("/b", 4, 8), page("/c", 5, 9)],
+                          f"url string, {fetched}").write.parquet(f"{tmp_path}/property_responses.parquet")
+    rows = P.address_variant_groups(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, rows)) == [("A", "A", 2), ("B", "A", 2), ("C", "C", 1)]
