@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelwise.llm.storage import saved
+from parcelwise.session import saved
 from parcelwise.llm.words import text_slices
 
 SYMBOLS = b"#*$%&|<>"
@@ -31,7 +31,7 @@ MAX_REPEAT_PERCENT = 50
 MAX_HOST_RATE = 0.5
 
 
-def _count(texts) -> np.ndarray:
+def count_texts(texts) -> np.ndarray:
     """The five counts of ``COUNTS`` for each text of a slice, as columns."""
     out = np.zeros((texts.count, len(COUNTS)), dtype=np.int64)
     out[:, 0] = texts.n_words
@@ -74,7 +74,7 @@ def count_rules(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            found = [_count(t) for t in text_slices(part.column(part.schema.get_field_index(text)))]
+            found = [count_texts(t) for t in text_slices(part.column(part.schema.get_field_index(text)))]
             table = np.concatenate(found) if found else np.zeros((0, len(COUNTS)), dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
                 [part.column(part.schema.get_field_index(c)) for c in kept]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm import host_rules, language_id, merge_dropout, mixing, secret_scan, vector_search
+from parcelwise.llm import cotraining, host_rules, language_id, merge_dropout, mixing, page_templates, secret_scan, vector_search
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,3 +61,17 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def encode_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Every document as tokenizer pieces under merge-dropout, checked to decode to its text."""
     return merge_dropout.encode_documents(_table(spark, root, "documents").select("doc_id", "text"), piece_model())
+
+
+def classify_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is of good quality, and whether to keep it."""
+    docs = _table(spark, root, "documents")
+    model = cotraining.train(docs, _table(spark, root, "labels"))
+    scored = cotraining.score_documents(docs, model, keep=["doc_id"])
+    return scored.select("doc_id", "_quality.by_text", "_quality.by_page", "_quality.score",
+                         (F.col("_quality.score") >= cotraining.MIN_SCORE).alias("kept"))
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_templates.extract_pages(_table(spark, root, "pages"))

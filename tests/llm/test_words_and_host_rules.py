@@ -43,9 +43,9 @@ def test_counts_match_a_plain_loop(spark):
 
 def test_slices_do_not_change_the_result(monkeypatch):
     column = pa.array([None, *ODD_TEXTS, *made_up_texts(60)])
-    whole = [host_rules._count(t).tolist() for t in W.text_slices(column)]
+    whole = [host_rules.count_texts(t).tolist() for t in W.text_slices(column)]
     monkeypatch.setattr(W, "SLICE_BYTES", 40)
-    parts = [host_rules._count(t).tolist() for t in W.text_slices(column)]
+    parts = [host_rules.count_texts(t).tolist() for t in W.text_slices(column)]
     assert len(parts) > len(whole)
     assert sum(parts, []) == sum(whole, [])
 
