@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm import cotraining, host_rules, language_id, merge_dropout, mixing, page_templates, secret_scan, vector_search
+from parcelwise.llm import (
+    cotraining,
+    host_rules,
+    jaccard_join,
+    language_id,
+    merge_dropout,
+    mixing,
+    page_templates,
+    secret_scan,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -75,3 +85,9 @@ def classify_quality(spark: SparkSession, root: str) -> DataFrame:
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return page_templates.extract_pages(_table(spark, root, "pages"))
+
+
+def join_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near copies of every document, and how many others it is linked to."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return jaccard_join.join_near_copies(docs).select("doc_id", "_near.class_id", "_near.n_links")
