@@ -12,6 +12,7 @@ from parcelwise.llm import (
     host_rules,
     jaccard_join,
     language_id,
+    line_runs,
     merge_dropout,
     mixing,
     page_templates,
@@ -37,6 +38,12 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
                       (F.col("_mix.size") * F.col("_mix.copies")).alias("taken"), "_mix.due")
 
 
+def dedupe_line_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and how many lines went."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return line_runs.remove_repeated_runs(docs).withColumnRenamed("_removed", "n_removed_lines")
+
+
 def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets per document: counts by kind, a digest of pattern matches, and all spans."""
     found = secret_scan.find_secrets(_table(spark, root, "documents"))
