@@ -9,16 +9,18 @@ decodes to the exact text.
 
 Pieces never span a word end, so a text is encoded unit by unit, where a unit
 is a word with the spaces before it.  Each unit occurrence draws one of a
-fixed number of variants by hash; a task remembers the pieces of each unit and
-variant it has met.
+fixed number of variants by hash, and a worker remembers the pieces of each unit
+and variant it has met.  The agendas of all new units of a batch are worked off
+together with numpy.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Iterable, Iterator
+from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,12 @@ SPACE = "▁"
 DROPOUT = 0.1
 # Different segmentations that a unit can get under dropout.
 VARIANTS = 4
-# Units whose pieces a task remembers, over all variants.
-REMEMBERED = 400_000
+# Units whose pieces a worker remembers, over all variants.
+REMEMBERED = 600_000
+# Units up to this length are encoded together, longer ones on their own.
+SHORT = 32
+# Characters of units that are encoded together.
+TOGETHER = 1 << 16
 # Rows handed back to Spark at a time.
 ROWS = 256
 
@@ -120,23 +126,95 @@ class MergeModel:
                     out.extend(self.byte_ids[b] for b in part.lstrip("\0" if len(part) > 1 else "").encode())
         return out
 
-    def decode(self, ids) -> str:
-        """The text of piece numbers, without the space put before its start."""
-        return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode()
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Piece of every character, all pairs of pieces that merge, what they give, and its score."""
+        number = {piece: i for piece, (_, i) in self.ranks.items()}
+        single = np.full(0x110000, -1, np.int32)
+        for piece, i in number.items():
+            if len(piece) == 1 and piece != SPACE:
+                single[ord(piece)] = i
+        single[ord(" ")] = number.get(SPACE, -1)
+        pairs = np.array(sorted(
+            (number[piece[:cut]] * len(self.bytes_of) + number[piece[cut:]], i)
+            for piece, i in number.items() for cut in range(1, len(piece))
+            if piece[:cut] in number and piece[cut:] in number) or [(-1, 0)], np.int64)
+        score = np.zeros(len(self.bytes_of), np.float32)
+        for rank, i in self.ranks.values():
+            score[i] = rank
+        return single, pairs[:, 0].copy(), pairs[:, 1].copy(), score
 
+    @cached_property
+    def _simple(self) -> bool:
+        """Whether every character inside a longer piece is a piece itself."""
+        return all(c in self.ranks for piece in self.ranks for c in piece)
+
+    def encode_units(self, units: list[str], dropout: float = 0.0, key: int = 0) -> list[bytes]:
+        """Piece numbers of many units, as int32 bytes; the same as :meth:`encode_unit` gives."""
+        found: dict[int, bytes] = {}
+        single = self._tables[0]
+        short = [i for i, unit in enumerate(units) if len(unit) <= SHORT] if self._simple else []
+        short.sort(key=lambda i: len(units[i]))
+        for at in range(0, len(short), TOGETHER // SHORT):
+            some = short[at:at + TOGETHER // SHORT]
+            sizes = np.array([len(units[i]) for i in some])
+            symbols = single[np.frombuffer("".join([units[i] for i in some]).encode("utf-32-le", "surrogatepass"),
+                                           np.uint32)]
+            known = np.minimum.reduceat(symbols, np.cumsum(sizes) - sizes) >= 0
+            numbers = self._merged(sizes[known], symbols[np.repeat(known, sizes)], dropout, key)
+            found.update(zip(np.array(some)[known].tolist(), numbers))
+        return [found[i] if i in found else np.array(self.encode_unit(unit, dropout, key), np.int32).tobytes()
+                for i, unit in enumerate(units)]
 
-class _Remembered(dict):
-    """Piece numbers, as int32 bytes, of the units met in one variant."""
+    def _merged(self, sizes: np.ndarray, symbols: np.ndarray, dropout: float, key: int) -> list[bytes]:
+        """Works off the agendas of all units at once, one merge of each unit at a time."""
+        _, pairs, merged, score = self._tables
+        width = int(sizes.max(initial=0))
+        # The last column stands for the end of a unit.
+        part = np.full((len(sizes), width + 1), -1, np.int32)
+        part[:, :width][np.arange(width) < sizes[:, None]] = symbols
+        after = np.tile(np.arange(1, width + 2, dtype=np.int32), (len(sizes), 1))
+        after[np.arange(len(sizes)), sizes - 1] = width
+        before = np.tile(np.arange(-1, width, dtype=np.int32), (len(sizes), 1))
+        limit = np.uint64(int(dropout * (1 << 32)))
 
-    def __init__(self, model: MergeModel, dropout: float, key: int):
-        super().__init__()
-        self.model, self.dropout, self.key = model, dropout, key
+        def candidates(left: np.ndarray, right: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            pair = left.astype(np.int64) * len(self.bytes_of) + right
+            place = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+            piece = merged[place]
+            drawn = (np.uint64(key) ^ (at.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+                     ^ (piece.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)))
+            drawn = (drawn ^ (drawn >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+            usable = ((pairs[place] == pair) & (left >= 0) & (right >= 0)
+                      & ((drawn >> np.uint64(32)) >= limit))
+            return np.where(usable, score[piece], np.float32(np.inf)), piece
 
-    def __missing__(self, unit: str) -> bytes:
-        pieces = np.array(self.model.encode_unit(unit, self.dropout, self.key), np.int32).tobytes()
-        if len(unit) <= 64:
-            self[unit] = pieces
-        return pieces
+        agenda, result = np.full(part.shape, np.inf, np.float32), np.zeros(part.shape, np.int32)
+        agenda[:, :-1], result[:, :-1] = candidates(part[:, :-1], part[:, 1:], np.arange(width)[None, :])
+        row = np.arange(len(sizes))
+        while len(row):
+            left = agenda[row].argmin(axis=1)
+            due = agenda[row, left] < np.inf
+            row, left = row[due], left[due]
+            right = after[row, left]
+            part[row, left] = result[row, left]
+            part[row, right] = -1
+            agenda[row, right] = np.inf
+            following = after[row, left] = after[row, right]
+            before[row, following] = left
+            agenda[row, left], result[row, left] = candidates(part[row, left], part[row, following], left)
+            previous = before[row, left]
+            inner = previous >= 0
+            r, p = row[inner], previous[inner]
+            agenda[r, p], result[r, p] = candidates(part[r, p], part[r, left[inner]], p)
+        kept = part >= 0
+        numbers = part[kept].tobytes()
+        ends = (4 * np.cumsum(kept.sum(axis=1))).tolist()
+        return [numbers[a:b] for a, b in zip([0, *ends], ends)]
+
+    def decode(self, ids) -> str:
+        """The text of piece numbers, without the space put before its start."""
+        return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode()
 
 
 class Encoder:
@@ -146,26 +224,39 @@ class Encoder:
                  variants: int = VARIANTS):
         if model.inner_spaces:
             raise ValueError("a piece of this model spans the end of a word")
-        self.model = model
+        self.model, self.dropout, self.seed = model, dropout, seed
         self.variants = variants if dropout else 1
-        self.seed = seed
-        self.memory = [_Remembered(model, dropout, (seed * self.variants + i + 1) * 0xA0761D6478BD642F & _MASK)
-                       for i in range(self.variants)]
-
-    def encode(self, text: str, number: int = 0) -> np.ndarray:
-        """Piece numbers of ``text``; ``number`` tells apart texts that should vary."""
-        units = _UNIT.findall(" " + text)
-        if self.variants == 1:
-            found = b"".join(map(self.memory[0].__getitem__, units))
-        else:
-            at = np.arange(len(units), dtype=np.uint64) + np.uint64((number * 0x9E3779B97F4A7C15 + self.seed) & _MASK)
-            drawn = ((at ^ (at >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(40)
-            memory = self.memory
-            found = b"".join([memory[v][u] for v, u in zip((drawn % np.uint64(self.variants)).tolist(), units)])
+        # Piece numbers, as int32 bytes, of the units met in each variant.
+        self.memory: list[dict[str, bytes]] = [{} for _ in range(self.variants)]
+
+    def _learn(self, variant: int, units: Iterable[str]) -> None:
+        new = list(set(units).difference(self.memory[variant]))
+        key = (self.seed * self.variants + variant + 1) * 0xA0761D6478BD642F & _MASK
+        self.memory[variant].update(zip(new, self.model.encode_units(new, self.dropout, key)))
+
+    def encode(self, texts: list[str], numbers: list[int]) -> list[np.ndarray]:
+        """Piece numbers of every text; ``numbers`` tell apart texts that should vary."""
         if sum(map(len, self.memory)) > REMEMBERED:
-            for m in self.memory:
-                m.clear()
-        return np.frombuffer(found, np.int32)
+            for units in self.memory:
+                units.clear()
+        cut = [_UNIT.findall(" " + text) for text in texts]
+        drawn = []
+        for number, units in zip(numbers, cut):
+            at = np.arange(len(units), dtype=np.uint64) + np.uint64((number * 0x9E3779B97F4A7C15 + self.seed) & _MASK)
+            mixed = ((at ^ (at >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(40)
+            drawn.append((mixed % np.uint64(self.variants)).astype(np.uint8).tobytes())
+        every, variants = [unit for units in cut for unit in units], np.frombuffer(b"".join(drawn), np.uint8)
+        for variant in range(self.variants):
+            self._learn(variant, compress(every, (variants == variant).tobytes()))
+        memory = self.memory
+        return [np.frombuffer(b"".join([memory[v][u] for v, u in zip(vs, units)]), np.int32)
+                for vs, units in zip(drawn, cut)]
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(model_path: str, dropout: float, seed: int, variants: int) -> Encoder:
+    """One encoder for all tasks that a worker runs, so that it keeps what it remembers."""
+    return Encoder(MergeModel(model_path), dropout, seed, variants)
 
 
 def encode_documents(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text",
@@ -183,24 +274,25 @@ def encode_documents(docs: DataFrame, model_path: str, key: str = "doc_id", text
                            F.coalesce(F.xxhash64(key), F.lit(0)).alias(number))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(MergeModel(model_path), dropout, seed, variants)
+        encoder = shared_encoder(model_path, dropout, seed, variants)
         decode = encoder.model.decode
         for part in parts:
             texts = part.column(part.schema.get_field_index("_text"))
             numbers = part.column(part.schema.get_field_index(number))
             for at in range(0, len(part), ROWS):
                 few = part.slice(at, ROWS)
-                pieces, lossless = [], []
-                for value, n in zip(texts.slice(at, ROWS), numbers.slice(at, ROWS)):
-                    value = value.as_py()
-                    found = None if value is None else encoder.encode(value, n.as_py())
-                    pieces.append(found)
-                    lossless.append(value is None or decode(found.tolist()) == value)
+                values = texts.slice(at, ROWS).to_pylist()
+                given = [i for i, value in enumerate(values) if value is not None]
+                pieces: list[np.ndarray | None] = [None] * len(values)
+                for i, found in zip(given, encoder.encode([values[i] for i in given],
+                                                          numbers.slice(at, ROWS).take(pa.array(given, pa.int64())).to_pylist())):
+                    pieces[i] = found
+                lossless = [p is None or decode(p.tolist()) == value for p, value in zip(pieces, values)]
                 sizes = np.array([0 if p is None else len(p) for p in pieces], np.int64)
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                values = np.concatenate([p for p in pieces if p is not None] or [np.empty(0, np.int32)])
+                joined = np.concatenate([p for p in pieces if p is not None] or [np.empty(0, np.int32)])
                 lists = pa.ListArray.from_arrays(
-                    pa.array(offsets), pa.array(values, pa.int32()),
+                    pa.array(offsets), pa.array(joined, pa.int32()),
                     mask=pa.array([p is None for p in pieces]))
                 yield pa.RecordBatch.from_arrays(
                     [few.column(few.schema.get_field_index(c)) for c in kept]

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 
 from parcelwise.llm import merge_dropout as M
@@ -30,24 +31,35 @@ def test_without_dropout_equals_the_library(path, model):
               for _ in range(200)]
     encoder = M.Encoder(model, dropout=0.0)
     for text in texts:
-        assert encoder.encode(text).tolist() == library.encode(text), repr(text)
+        assert encoder.encode([text], [0])[0].tolist() == library.encode(text), repr(text)
 
 
 @pytest.mark.parametrize("dropout", [0.0, 0.1, 0.5, 1.0])
 def test_round_trip(model, dropout):
     encoder = M.Encoder(model, dropout)
-    for number, text in enumerate(ODD_TEXTS):
-        assert model.decode(encoder.encode(text, number).tolist()) == text
+    found = encoder.encode(ODD_TEXTS, list(range(len(ODD_TEXTS))))
+    assert [model.decode(pieces.tolist()) for pieces in found] == ODD_TEXTS
+
+
+@pytest.mark.parametrize("dropout", [0.0, 0.1, 0.5])
+def test_units_together_as_on_their_own(model, dropout):
+    rng = random.Random(5)
+    units = ["".join(rng.choice(["th", "e", "in", "g", "ation", "é", ",", "A", "漢", "▁"])
+                     for _ in range(rng.randrange(1, 14))) for _ in range(3000)]
+    units += [" " + u for u in units] + [" ", "   ", "\n", "x" * 200]
+    together = model.encode_units(units, dropout, key=77)
+    assert [np.frombuffer(u, np.int32).tolist() for u in together] == [
+        model.encode_unit(u, dropout, key=77) for u in units]
 
 
 def test_dropout_varies_by_key_and_repeats_by_seed(model):
     text = "considerable international organisations " * 5
     one, two = M.Encoder(model, 0.3, seed=1), M.Encoder(model, 0.3, seed=2)
-    found = {tuple(one.encode(text, n)) for n in range(20)}
-    assert len(found) > 10
-    assert tuple(two.encode(text, 0)) != tuple(one.encode(text, 0))
-    assert tuple(M.Encoder(model, 0.3, seed=1).encode(text, 3)) == tuple(one.encode(text, 3))
-    assert len(M.Encoder(model, 1.0).encode("word")) == 5
+    found = [tuple(p) for p in one.encode([text] * 20, list(range(20)))]
+    assert len(set(found)) > 10
+    assert tuple(two.encode([text], [0])[0]) != found[0]
+    assert tuple(M.Encoder(model, 0.3, seed=1).encode([text], [3])[0]) == found[3]
+    assert len(M.Encoder(model, 1.0).encode(["word"], [0])[0]) == 5
 
 
 def test_documents(spark, path):
