@@ -120,23 +120,28 @@ def _split(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "id", "slots").mapInArrow(batches, "node long, id long")
 
 
-def _buckets(texts: DataFrame) -> DataFrame:
-    """``(node, id, size)``: the texts of all final buckets with at least two texts."""
+def _buckets(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(node, id)`` of all small buckets, and links ``(src, dst)`` that join the texts of the others.
+
+    A bucket that is still large after all splits holds texts with many
+    common tokens.  They are candidates of each other without a comparison,
+    so a large group of near copies costs a link for each, not for each pair.
+    """
     runs = F.array(*[F.lit(i) for i in range(RUNS)])
     nodes = texts.select("id", "slots", F.explode(runs).alias("run")).select(
         F.xxhash64("run").alias("node"), "id", "slots")
     final = None
     for depth in range(1, MAX_DEPTH + 1):
         children = saved(_split(nodes), "buckets")
-        sizes = children.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        sizes = children.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("low")).where("size > 1")
         kept = saved(children.join(sizes, "node"), "buckets")
-        small = kept if depth == MAX_DEPTH else kept.where(F.col("size") <= SMALL)
+        small = kept.where(F.col("size") <= SMALL).select("node", "id")
         final = small if final is None else final.unionByName(small)
         large = kept.where(F.col("size") > SMALL)
         if depth == MAX_DEPTH or large.isEmpty():
             break
         nodes = large.join(texts.select("id", "slots"), "id").select("node", "id", "slots")
-    return final
+    return final, large.where("id != low").select(F.col("id").alias("src"), F.col("low").alias("dst")).distinct()
 
 
 def _tiles(df: DataFrame, blocks: Column) -> DataFrame:
@@ -169,38 +174,34 @@ def _linked(alike: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _candidates(texts: DataFrame) -> DataFrame:
     """Links ``(src, dst)`` that join all texts whose slots look similar."""
-    buckets = _buckets(texts)
-    rows = _tiles(buckets, F.ceil(F.col("size") / SMALL))
+    buckets, links = _buckets(texts)
     # Similar texts meet in many runs; equal buckets are compared once.
-    lists = rows.groupBy("node", "tile").agg(F.sort_array(F.collect_set(F.struct("id", "side"))).alias("rows"))
-    sets = lists.where(F.size("rows") > 1).select(F.when(
-        F.col("tile.a") == F.col("tile.b"), F.transform("rows", lambda r: F.struct(
-            r["id"].alias("id"), F.lit(0).alias("side")))).otherwise(F.col("rows")).alias("rows")).distinct()
+    sets = (buckets.groupBy("node").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+            .where(F.size("ids") > 1).select("ids").distinct())
     numbered = saved(sets.withColumn("list", F.monotonically_increasing_id()), "bucket-lists")
-    full = (numbered.select("list", F.explode("rows").alias("row")).select("list", "row.*")
-            .join(texts.select("id", "slots"), "id")
-            .groupBy("list").agg(F.collect_list(F.struct("id", "side", "slots")).alias("rows")))
+    full = (numbered.select("list", F.explode("ids").alias("id")).join(texts.select("id", "slots"), "id")
+            .groupBy("list").agg(F.collect_list(F.struct("id", "slots")).alias("rows")))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             src, dst = [], []
             lists = part.column("rows")
             flat, bounds = lists.flatten(), np.concatenate([[0], np.cumsum(lists.value_lengths())])
-            ids, sides = (flat.field(i).to_numpy() for i in (0, 1))
-            slots = np.frombuffer(b"".join(flat.field(2).to_pylist()), np.uint32).reshape(-1, SLOTS)
+            ids = flat.field(0).to_numpy()
+            slots = np.frombuffer(b"".join(flat.field(1).to_pylist()), np.uint32).reshape(-1, SLOTS)
             for a, b in zip(bounds, bounds[1:]):
                 some = slots[a:b]
                 same = np.zeros((b - a, b - a), np.int16)
                 for i in range(SLOTS):
                     same += some[:, i][:, None] == some[:, i][None, :]
-                _, root = _linked(same >= (SIMILARITY - SLACK) * SLOTS, sides[a:b])
+                _, root = _linked(same >= (SIMILARITY - SLACK) * SLOTS, np.zeros(b - a))
                 moved = np.flatnonzero(root != np.arange(b - a))
                 src.append(ids[a:b][moved])
                 dst.append(ids[a:b][root[moved]])
             if src:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (src, dst)], names=["src", "dst"])
 
-    return full.select("rows").mapInArrow(batches, "src long, dst long").distinct()
+    return full.select("rows").mapInArrow(batches, "src long, dst long").unionByName(links).distinct()
 
 
 def _compare(sets: list[np.ndarray]) -> np.ndarray:

@@ -46,6 +46,13 @@ def test_same_classes_as_by_brute_force(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted({c for c, _ in found.values()})
 
 
+def test_large_group_of_near_copies(spark):
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join([*words[:200 + i % 7], f"own{i}", *words[200 + i % 7:]]), "") for i in range(700)]
+    found = jaccard_join.join_near_copies(spark.createDataFrame(rows, SCHEMA)).select("_near.*").distinct().collect()
+    assert [tuple(r) for r in found] == [(0, 699)]
+
+
 def test_odd_rows(spark):
     long = " ".join(f"word{i}" for i in range(30_000))
     rows = [(1, None, "a"), (2, None, "a"), (3, "", "a"), (4, " \n", "a"), (5, "same five words in here", "a"),
