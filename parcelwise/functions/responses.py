@@ -21,11 +21,16 @@ TAX_RECORDS_TYPE = ("array<struct<rollYear:int, taxableLandValue:double, "
 
 
 def parse_body(body: str | Column = "body", skip_chars: int = 0) -> Column:
-    """The body as VARIANT, or NULL when it is not valid JSON."""
+    """The body as VARIANT, or NULL when it is not valid JSON.
+
+    The parser stops at the end of the first value, so the body is parsed as
+    the only element of a list, which text after it makes invalid.
+    """
     b = col(body)
     if skip_chars:
         b = F.substring(b, skip_chars + 1, 1 << 30)
-    return F.try_parse_json(b)
+    only = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(only) == 1, F.try_element_at(only, F.lit(1)))
 
 
 def readable(status: str | Column, parsed: str | Column) -> Column:

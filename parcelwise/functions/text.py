@@ -33,6 +33,13 @@ def _normalized(address: pd.Series, city: pd.Series, state: pd.Series) -> pd.Ser
     ], dtype=object)
 
 
+@F.pandas_udf(T.StringType())
+def normalized_part(text: pd.Series) -> pd.Series:
+    """One address part trimmed, with single spaces, in upper case and NFC; NULL stays NULL."""
+    return pd.Series([None if pd.isna(t) else unicodedata.normalize("NFC", normalize_part(t).upper())
+                      for t in text], dtype=object)
+
+
 def normalized_address(address: str | Column = "address", city: str | Column = "city",
                        state: str | Column = "state") -> Column:
     """Column form of :func:`normalize_address`; NULL if any part is NULL."""

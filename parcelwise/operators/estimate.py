@@ -70,8 +70,7 @@ def estimate_assessments(history: DataFrame) -> DataFrame:
                .join(cities, ["state", "city"], "left")
                .join(states, ["state"], "left"))
     ratio = F.coalesce("r_postal", "r_city", "r_state", F.lit(r_all))
-    n_training = training.count()
     return (located.join(typical, "full_address")
             .select("full_address",
                     F.round(F.col("price_median") * F.exp(ratio), 0).alias("estimated_value"),
-                    F.lit(n_training).cast("bigint").alias("training_rows")))
+                    F.lit(totals[1]).cast("bigint").alias("training_rows")))

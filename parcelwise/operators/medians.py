@@ -13,9 +13,7 @@ Here neither happens:
 4. only those ranges are ranked, each in its own window partition.
 
 The sketch only decides how evenly the ranges split; the median is exact
-whatever it returns.  The same small aggregate counts the values: when there
-are at most ``SMALL_INPUT_VALUES`` in all, no group can be large, and each
-group is ranked in one window instead, which takes fewer stages.  The input of :func:`medians_from_counts` is a "long"
+whatever it returns.  The input of :func:`medians_from_counts` is a "long"
 table with one row per ``(keys..., measure, value)`` and its multiplicity
 ``n``, so several measures share each shuffle.
 """
@@ -31,9 +29,6 @@ from parcelwise.operators.ranges import cut_points, join_on_keys, range_index
 
 # Value ranges the counts are split into.
 BUCKETS = 256
-# Up to this many values in all, no group can be large, so each group is
-# ranked in one sorted window and the range split is skipped.
-SMALL_INPUT_VALUES = 2_000_000
 
 
 def long_values(df: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
@@ -52,19 +47,6 @@ def count_values(long_df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return long_df.groupBy(*keys, "measure", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _medians_in_one_window(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Medians by a running count in value order, one window partition per group."""
-    whole = Window.partitionBy(*group)
-    running = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(
-        *group, "value", "n",
-        F.sum("n").over(running).alias("_upto"),
-        F.sum("n").over(whole).alias("_rows"),
-        F.sum(F.col("value") * F.col("n")).over(whole).alias("_total"),
-    )
-    return ranked
-
-
 def _medians_in_ranges(bucketed: DataFrame, group: Sequence[str], lower: Column,
                        upper: Column) -> DataFrame:
     """Running counts over only the value ranges that hold a middle rank."""
@@ -103,13 +85,10 @@ def medians_from_counts(counts: DataFrame, keys: Sequence[str],
     cuts when given.
     """
     group = [*keys, "measure"]
-    cuts, values_in_all = cut_points(counts if values is None else values, "value", BUCKETS)
+    cuts = cut_points(counts if values is None else values, "value", BUCKETS)
     lower = F.floor((F.col("_rows") + 1) / 2)
     upper = F.floor(F.col("_rows") / 2) + 1
-    if values_in_all <= SMALL_INPUT_VALUES:
-        ranked = _medians_in_one_window(counts, group)
-    else:
-        ranked = _medians_in_ranges(range_index(counts, "value", cuts, "_bucket"), group, lower, upper)
+    ranked = _medians_in_ranges(range_index(counts, "value", cuts, "_bucket"), group, lower, upper)
     first_rank = F.col("_upto") - F.col("n") + 1
     holds_lower = (first_rank <= lower) & (F.col("_upto") >= lower)
     holds_upper = (first_rank <= upper) & (F.col("_upto") >= upper)

@@ -10,9 +10,7 @@ The window runs per ``(key, range)``.  The first row of a range takes its
 previous row from the last row of the key's previous non-empty range; those
 last rows form a table of one row per ``(key, range)``, and a key spans at
 most ``RANGES`` of them.  The cuts only decide how evenly the work splits;
-the result is exact whatever the sketch returns.  The cut job also counts
-the rows; with at most ``SMALL_INPUT_ROWS`` in all no key can be large, and
-a single window per key is used instead.
+the result is exact whatever the sketch returns.
 """
 
 from __future__ import annotations
@@ -26,9 +24,6 @@ from parcelwise.operators.ranges import cut_points, join_on_keys, range_index
 
 # Ranges the order column is cut into.
 RANGES = 512
-# Up to this many rows in all, no key can be large, so one window per key is
-# used and the range split is skipped.
-SMALL_INPUT_ROWS = 2_000_000
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str],
@@ -41,11 +36,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, columns: Seque
     only for a key's first row; the previous values themselves may be NULL.
     """
     keys = list(keys)
-    cuts, rows = cut_points(df, order, ranges)
+    cuts = cut_points(df, order, ranges)
     row = F.struct(*[F.col(c) for c in columns])
-    if rows <= SMALL_INPUT_ROWS:
-        stepped = df.withColumn("_prev", F.lag(row).over(Window.partitionBy(*keys).orderBy(order)))
-        return _finish(stepped, df.columns, columns)
     ranged = range_index(df, order, cuts)
     within = Window.partitionBy(*keys, "_range").orderBy(order)
     stepped = ranged.withColumn("_prev", F.lag(row).over(within))
@@ -63,12 +55,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, columns: Seque
         "_prev", F.when(F.col("_carry").isNotNull(),
                         F.struct(*[F.col(f"_carry.{c}").alias(c) for c in columns]))
     ).drop("_carry")
-    return _finish(inner.unionByName(firsts), df.columns, columns)
-
-
-def _finish(stepped: DataFrame, original: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    return stepped.select(
-        *original,
+    return inner.unionByName(firsts).select(
+        *df.columns,
         *[F.col(f"_prev.{c}").alias(f"previous_{c}") for c in columns],
         F.col("_prev").isNotNull().alias("has_previous"),
     )

@@ -22,17 +22,16 @@ CUT_ACCURACY = 10_000
 
 
 def cut_points(df: DataFrame, column: str, ranges: int,
-               accuracy: int = CUT_ACCURACY) -> tuple[list[float], int]:
-    """Approximate quantile cuts of ``column`` for ``ranges`` ranges, and the row count.
+               accuracy: int = CUT_ACCURACY) -> list[float]:
+    """Approximate quantile cuts of ``column`` for ``ranges`` ranges.
 
-    One small aggregate: a partial sketch per task, at most ``ranges - 1``
-    numbers and one count at the driver.
+    One small aggregate: a partial sketch per task, and at most ``ranges - 1``
+    numbers at the driver.
     """
-    fractions = [i / ranges for i in range(1, ranges)] or [0.5]
-    row = df.agg(F.percentile_approx(F.col(column), fractions, accuracy).alias("cuts"),
-                 F.count(F.lit(1)).alias("rows")).first()
-    cuts = sorted({float(c) for c in (row["cuts"] or [])}) if ranges > 1 else []
-    return cuts, row["rows"]
+    if ranges < 2:
+        return []
+    fractions = [i / ranges for i in range(1, ranges)]
+    return sorted({float(c) for c in df.agg(F.percentile_approx(F.col(column), fractions, accuracy)).first()[0] or []})
 
 
 def range_index(df: DataFrame, column: str, cuts: list[float], out: str = "_range") -> DataFrame:
@@ -56,7 +55,7 @@ def with_ranges(df: DataFrame, column: str, ranges: int, out: str = "_range",
     ``cuts_from``, when given, is a cheaper frame with the same ``column``
     values (say, before an aggregate) to place the cuts on.
     """
-    cuts, _ = cut_points(df if cuts_from is None else cuts_from, column, ranges, accuracy)
+    cuts = cut_points(df if cuts_from is None else cuts_from, column, ranges, accuracy)
     return range_index(df, column, cuts, out)
 
 

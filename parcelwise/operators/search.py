@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelwise.operators.medians import exact_medians
+from parcelwise.session import saved
 
 # The default search: the original job's query parameters, read as filters.
 DEFAULT_RANGES = dict(max_price=800_000.0, min_sqft=1700, max_sqft=3000,
@@ -22,9 +23,6 @@ DEFAULT_CODES = dict(market="dc", region_id=2965, region_type=5, status=9,
                      property_types=(1, 2, 3, 4, 5, 6, 7, 8))
 DEFAULT_PAGE_SIZE = 450
 
-# Saved searches larger than this are joined without broadcasting them.
-BROADCAST_SEARCHES_LIMIT = 10_000
-
 
 def _and(conds: Sequence[Column]) -> Column:
     out = F.lit(True)
@@ -155,12 +153,9 @@ def saved_search_matches(catalog: DataFrame, searches: DataFrame) -> DataFrame:
 
     Saved searches always name a region, so the join is an equi-join on
     ``(region_id, region_type)`` with the other conditions as its residual.
-    The searches are broadcast when their count is below
-    :data:`BROADCAST_SEARCHES_LIMIT`.
+    Spark broadcasts the searches when their size in bytes allows it.
     """
-    small = searches.limit(BROADCAST_SEARCHES_LIMIT + 1).count() <= BROADCAST_SEARCHES_LIMIT
-    s = F.broadcast(searches.alias("s")) if small else searches.alias("s")
-    c = catalog.alias("c")
+    s, c = searches.alias("s"), catalog.alias("c")
     on = ((F.col("s.region_id") == F.col("c.region_id"))
           & (F.col("s.region_type") == F.col("c.region_type"))
           & _search_match("s", "c"))
@@ -182,7 +177,7 @@ def first_pages(matches: DataFrame, max_page_size: int) -> DataFrame:
 
 def match_counts(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     """Per saved search: all matches, pages needed and the exact median price."""
-    matches = saved_search_matches(catalog, searches)
+    matches = saved(saved_search_matches(catalog, searches).select("search_id", "price"), "search-matches")
     stats = exact_medians(matches, ["search_id"], {"price": F.col("price")})
     counts = matches.groupBy("search_id").agg(F.count(F.lit(1)).alias("matches"))
     out = (searches.select("search_id", "page_size")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.operators import lookups as L
 from parcelwise.operators.summary import keep_assessed
+from parcelwise.session import saved
 from parcelwise.sources.tables import HISTORY_COLUMNS
 
 
@@ -21,7 +22,7 @@ def select_required(df: DataFrame, columns: list[str]) -> DataFrame:
     """Keep ``columns``; raise when any is absent, giving how many and which."""
     missing = [c for c in columns if c not in df.columns]
     if missing:
-        raise RuntimeError(f"Listings missing {len(missing)} columns: {missing}")
+        raise RuntimeError(f"the listings lack {len(missing)} required columns: {', '.join(missing)}")
     return df.select(*columns)
 
 
@@ -37,10 +38,17 @@ def attach_assessments(listings: DataFrame, assessments: DataFrame) -> DataFrame
 
 def resolve_for(listings: DataFrame, matches: DataFrame, properties: DataFrame,
                 taxes: DataFrame) -> DataFrame:
-    """Resolve assessments only for the distinct addresses among ``listings``."""
+    """Resolve assessments only for the distinct addresses among ``listings``.
+
+    Each lookup narrows the next: only pages of urls that the wanted searches
+    found are parsed, and only public records of the properties on those.
+    """
     wanted = listings.select("full_address").where(F.col("full_address").isNotNull()).distinct()
-    return L.resolve_assessments(matches.join(wanted, "full_address", "left_semi"),
-                                 properties, taxes)
+    searches = saved(matches.join(wanted, "full_address", "left_semi"), "wanted-searches")
+    urls = L.parse_matches(searches).select(F.col("match_url").alias("url")).distinct()
+    pages = saved(properties.join(urls, "url", "left_semi"), "wanted-pages")
+    ids = L.parse_properties(pages).select("property_id").distinct()
+    return L.resolve_assessments(searches, pages, taxes.join(ids, "property_id", "left_semi"))
 
 
 def select_snapshot(enriched: DataFrame, as_of: dt.date) -> DataFrame:

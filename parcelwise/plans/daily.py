@@ -146,13 +146,14 @@ def full_address_report(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_listing_count(spark: SparkSession, root: str) -> DataFrame:
     """Per day, assessed rows that carry an address (repeats count)."""
-    return S.daily_summary(snapshots(spark, root)).select("date", "address_count")
+    return S.assessed_rows(snapshots(spark, root)).groupBy("date").agg(F.count("address").alias("address_count"))
 
 
 def daily_value_means(spark: SparkSession, root: str) -> DataFrame:
     """Per day, mean asking price and mean assessment over assessed rows."""
-    return S.daily_summary(snapshots(spark, root)).select(
-        "date", "price_mean", "tax_assessed_value_mean")
+    return S.assessed_rows(snapshots(spark, root)).groupBy("date").agg(
+        F.avg(nan_to_null("price")).alias("price_mean"),
+        F.avg("tax_assessed_value").alias("tax_assessed_value_mean"))
 
 
 def daily_value_medians(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +164,9 @@ def daily_value_medians(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_adjusted_mean(spark: SparkSession, root: str) -> DataFrame:
     """Per day, mean gap of price over assessment below the new-build threshold."""
-    return S.daily_summary(snapshots(spark, root)).select("date", "overpriced_adjusted_mean")
+    rows = S.assessed_rows(snapshots(spark, root))
+    return rows.groupBy("date").agg(
+        F.avg(S.summary_inputs(rows)["overpriced_adjusted"]).alias("overpriced_adjusted_mean"))
 
 
 def daily_adjusted_median(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions.columns import utc_date
 from parcelwise.operators import snapshot as SN
-from parcelwise.session import work_dir
+from parcelwise.session import saved, work_dir
 from parcelwise.sources import exports as X
 from parcelwise.sources.history import read_history, write_history
 from parcelwise.sources.tables import SNAPSHOTS, read_table
@@ -108,7 +108,7 @@ def listings_without_assessment(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_assessments(spark: SparkSession, root: str) -> DataFrame:
     """Parsed listings joined to their resolved assessments by full address."""
-    rows, _ = X.ingest(_exports(spark, root))
+    rows = saved(X.ingest(_exports(spark, root))[0], "listings")
     assessments = SN.resolve_for(rows, *_responses(spark, root))
     return (SN.attach_assessments(rows, assessments)
             .select("export_id", "record_number", "full_address", "price", "tax_assessed_value"))
@@ -123,7 +123,7 @@ def select_snapshot(spark: SparkSession, root: str, as_of: dt.date | None = None
     """Enriched listings as the seven history columns, stamped with ``as_of``."""
     exports = _exports(spark, root)
     as_of = as_of or latest_fetch_day(exports)
-    rows, _ = X.ingest(exports)
+    rows = saved(X.ingest(exports)[0], "listings")
     assessments = SN.resolve_for(rows, *_responses(spark, root))
     return SN.select_snapshot(SN.attach_assessments(rows, assessments), as_of)
 
@@ -132,6 +132,7 @@ def snapshot_rows(exports: DataFrame, matches: DataFrame, properties: DataFrame,
                   taxes: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
     """The day's positively assessed history rows, and its quarantined pages."""
     rows, quarantine = X.ingest(SN.fetched_on(exports, as_of))
+    rows = saved(rows, "listings")
     assessments = SN.resolve_for(rows, matches, properties, taxes)
     return SN.build_snapshot(rows, assessments, as_of), quarantine
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelwise.functions.columns import full_address, is_assessed, nan_to_null, utc_date
-from parcelwise.functions.text import normalized_address
+from parcelwise.functions.text import normalized_address, normalized_part
+from parcelwise.operators.medians import exact_medians
 from parcelwise.session import work_dir
 from parcelwise.sources.history import (read_history, read_history_csv, write_history,
                                         write_history_csv)
@@ -223,6 +224,46 @@ def listing_relists(spark: SparkSession, root: str,
     return relists_from(seen, days, min_days_away)
 
 
+def days_on_market(history: DataFrame) -> DataFrame:
+    """Per city and week of leaving, how many homes left and the median of their days listed.
+
+    A home has left when the history's last day does not hold it.  Spellings
+    that differ only in case and white space are one home.
+    """
+    parts = ["address", "city", "state"]
+    days = history.select(*parts, "date").dropna().distinct()
+    # The texts are normalized once per spelling, not once per day.
+    homes = days.select(*parts).distinct().select(*parts, *[normalized_part(p).alias(f"home_{p}") for p in parts])
+    listed = (days.join(homes, parts).select("home_address", "home_city", "home_state", "date").distinct()
+              .groupBy("home_address", "home_city", "home_state")
+              .agg(F.max("date").alias("last"), F.count(F.lit(1)).alias("days")))
+    end = history.agg(F.max("date").alias("end"))
+    left = listed.join(F.broadcast(end), F.col("last") < F.col("end")).select(
+        F.col("home_state").alias("state"), F.col("home_city").alias("city"),
+        F.date_trunc("week", "last").cast("date").alias("week_start"), "days")
+    stats = exact_medians(left, ["state", "city", "week_start"], {"days": F.col("days")})
+    return stats.select("state", "city", "week_start", F.col("days_rows").alias("homes"),
+                        F.col("days_median").alias("median_days_listed"))
+
+
+def days_on_market_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """How long homes were listed before they left the history, per city and week."""
+    return days_on_market(_history(spark, root))
+
+
+_PART_SQL = "nfc_normalize(upper(trim(regexp_replace({}, '\\s+', ' ', 'g'))))"
+
+DAYS_ON_MARKET_BY_CITY_SQL = f"""
+WITH h AS (SELECT DISTINCT {_PART_SQL.format('address')} AS address, {_PART_SQL.format('city')} AS city,
+                  {_PART_SQL.format('state')} AS state, date
+           FROM snapshots WHERE date IS NOT NULL AND address IS NOT NULL AND city IS NOT NULL AND state IS NOT NULL),
+l AS (SELECT state, city, address, max(date) AS last, count(*) AS days FROM h GROUP BY ALL)
+SELECT state, city, CAST(date_trunc('week', last) AS DATE) AS week_start, count(*) AS homes,
+       median(days) AS median_days_listed
+FROM l WHERE last < (SELECT max(date) FROM snapshots) GROUP BY ALL
+"""
+
+
 def history_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write the history as gzip CSV with headers and read it back with a fixed schema."""
     out = work_dir(spark, "history-csv")

@@ -6,8 +6,8 @@ runs where the page row lives; there is no shuffle until a caller groups.
 Tolerance rules, as the original job's CSV reader applied them:
 
 * records are split on CR, LF or CRLF outside quotes; blank lines are skipped;
-* a field may be quoted, and may then hold commas, line breaks and doubled
-  quotes;
+* a quote at the start of a field opens a quoted field, which may hold commas,
+  line breaks and doubled quotes; anywhere else a quote is text;
 * a record with more fields than the header is dropped, a shorter one is
   padded with NULLs;
 * the usual null tokens (empty, ``NA``, ``N/A``, ``NaN``, ``null`` and the
@@ -33,10 +33,16 @@ NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-n
                "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None",
                "n/a", "nan", "null"]
 
-# A record: quoted runs (which may span lines) or unquoted text up to a line end.
-RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++)++'
-# A field after its leading comma: quoted with doubled quotes, or unquoted.
-FIELD_PATTERN = r',("(?:[^"]|"")*+"|[^,"]*+)'
+# A quoted field: the quoted part, which a missing end quote stretches to the
+# end of the page, and whatever follows it up to the next comma.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+(?:"|\z)'
+_FIELD = rf'(?:{_QUOTED}[^,\r\n]*+|[^,\r\n]*+)'
+RECORD_PATTERN = rf'(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+'
+# A field after its leading comma.
+FIELD_PATTERN = rf',({_QUOTED}[^,]*+|[^,]*+)'
+UNQUOTE_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
+# Text that counts as a price.
+NUMBER_PATTERN = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 
 LISTING_DDL = ("export_id BIGINT, record_number INT, fetched_date DATE, address STRING, "
                "city STRING, state STRING, postal_code STRING, price DOUBLE, full_address STRING")
@@ -49,9 +55,8 @@ def split_records(body: str | Column) -> Column:
 
 
 def _unquote(f: Column) -> Column:
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.substring(f, F.lit(2), F.length(f) - 2)
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(f)
+    inner, rest = (F.regexp_extract(f, UNQUOTE_PATTERN, i) for i in (1, 2))
+    return F.when(f.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(f)
 
 
 def split_fields(record: Column) -> Column:
@@ -67,7 +72,7 @@ def null_token(value: Column) -> Column:
 
 def to_price(text: Column) -> Column:
     """The number in a price field, or NULL when it is not numeric."""
-    return nan_to_null(text.try_cast("double"))
+    return nan_to_null(F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")))
 
 
 def with_pages(exports: DataFrame) -> DataFrame:
@@ -142,15 +147,15 @@ def ingest(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def check_page(pages: DataFrame) -> DataFrame:
-    """Fail the job on a page the original job would reject.
+    """Fail the job on a page that holds no usable export.
 
     A status other than 200 fails with the body in the message; missing
     required columns fail with their count and names.
     """
-    status_error = F.concat(F.lit("Error making listings request: "), F.col("body"))
+    status_error = F.concat(F.lit("the search page was not downloaded; the site answered: "), F.col("body"))
     columns_error = F.format_string(
-        "Listings export missing %d columns: [%s]", F.size("missing_columns"),
-        F.array_join(F.transform("missing_columns", lambda c: F.concat(F.lit("'"), c, F.lit("'"))), ", "))
+        "the search page lacks %d required columns: %s", F.size("missing_columns"),
+        F.array_join("missing_columns", ", "))
     ok = (F.when(F.col("status_code") != 200, F.raise_error(status_error))
           .when(F.size("missing_columns") > 0, F.raise_error(columns_error))
           .otherwise(F.lit(True)))
@@ -164,17 +169,20 @@ def digest(exports: DataFrame) -> DataFrame:
             .select("record_number", *LISTING_NAMES, "full_address"))
 
 
-def read_listings(spark: SparkSession, path: str) -> DataFrame:
-    """Parse a folder of exported CSV files, one export per file.
+def read_listing_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Listing rows of a folder of exported CSV files, and the files set aside.
 
-    Every file is treated as a successful download; ``export_id`` is a hash
-    of its path.
+    Rows carry their ``file_name`` and ``record_number``.  A file that lacks a
+    required column gives no rows and is listed with its ``missing_columns``.
     """
     files = (spark.read.text(path, wholetext=True)
-             .select(F.xxhash64(F.input_file_name()).alias("export_id"),
+             .select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("export_id"),
                      F.lit(None).cast("int").alias("search_id"),
                      F.lit(None).cast("int").alias("page_number"),
-                     F.current_timestamp().alias("fetched_at"),
+                     F.lit(None).cast("timestamp").alias("fetched_at"),
                      F.lit(200).alias("status_code"),
                      F.col("value").alias("body")))
-    return digest(files)
+    pages = with_pages(files)
+    rows = listing_rows(record_rows(pages)).withColumnRenamed("export_id", "file_name").drop("fetched_date")
+    aside = keep_rows(pages, ~F.col("readable")).select(F.col("export_id").alias("file_name"), "missing_columns")
+    return rows, aside

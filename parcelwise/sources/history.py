@@ -2,8 +2,8 @@
 
 Partitioning by ``date`` lets a one-day job read one folder, and lets a rerun
 of a day replace exactly that folder (dynamic partition overwrite).  Rows are
-range-partitioned on ``(date, row hash)`` before writing, so each task writes
-a few large files even when one day holds a third of all rows.
+rebalanced by ``date`` before writing: Spark sizes the write tasks by bytes,
+joins small days and splits one that holds a third of all rows.
 """
 
 from __future__ import annotations
@@ -29,23 +29,27 @@ HISTORY_CSV_OPTIONS = {
     "multiLine": "true",
     "mode": "FAILFAST",
 }
+# On reading, a quoted empty field gives this text first, since plain '' stands
+# for NULL.  A header in another order than the schema is an error.
+_EMPTY = "\x00empty"
+_READ_CSV_OPTIONS = {**HISTORY_CSV_OPTIONS, "emptyValue": _EMPTY, "enforceSchema": "false"}
 
 
-def _spread(df: DataFrame, files: int | None) -> DataFrame:
-    """Range-partition by day and a row hash so big days split across tasks."""
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, F.col("date"), F.xxhash64(*df.columns))
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    rows = spark.read.schema(schema).options(**_READ_CSV_OPTIONS).csv(path)
+    return rows.select(*[
+        F.when(F.col(f.name) == _EMPTY, "").otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType == T.StringType() else F.col(f.name) for f in schema])
 
 
-def write_history(df: DataFrame, path: str, mode: str = "append", fmt: str = "parquet",
-                  files: int | None = None) -> None:
+def write_history(df: DataFrame, path: str, mode: str = "append", fmt: str = "parquet") -> None:
     """Write history rows partitioned by ``date``.
 
     ``mode="append"`` adds rows (a rerun repeats them); ``mode="replace_days"``
     overwrites only the days present in ``df`` and leaves the rest, so an
     empty ``df`` changes nothing.
     """
-    writer = _spread(df, files).write.partitionBy("date")
+    writer = df.hint("rebalance", "date").write.partitionBy("date")
     if mode == "replace_days":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -60,11 +64,7 @@ def read_history(spark: SparkSession, path: str, fmt: str = "parquet",
                  schema: T.StructType | None = None) -> DataFrame:
     """Read a history folder with an explicit schema (never inferred)."""
     schema = schema or HISTORY_SCHEMA
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        df = reader.options(**HISTORY_CSV_OPTIONS).csv(path)
-    else:
-        df = reader.parquet(path)
+    df = _read_csv(spark, path, schema) if fmt == "csv" else spark.read.schema(schema).parquet(path)
     return df.select(*schema.fieldNames())
 
 
@@ -80,4 +80,4 @@ def write_history_csv(df: DataFrame, path: str) -> None:
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read gzip CSV history written by :func:`write_history_csv`."""
-    return spark.read.schema(HISTORY_SCHEMA).options(**HISTORY_CSV_OPTIONS).csv(path)
+    return _read_csv(spark, path, HISTORY_SCHEMA)

@@ -10,6 +10,8 @@ no page is lost or repeated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,12 +24,17 @@ from parcelwise.sources.tables import HISTORY_COLUMNS, LISTING_EXPORTS
 from parcelwise.streaming.store import read_store, write_batch
 
 
-def snapshot_ingest_stream(spark: SparkSession, exports: str, matches: DataFrame,
-                           properties: DataFrame, taxes: DataFrame, history: str,
-                           quarantine: str, checkpoint: str,
+def snapshot_ingest_stream(spark: SparkSession, exports: str,
+                           responses: Callable[[], tuple[DataFrame, DataFrame, DataFrame]],
+                           history: str, quarantine: str, checkpoint: str,
                            max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
-    """Start the stream over export files in ``exports``; rows go to ``history``."""
+    """Start the stream over export files in ``exports``; rows go to ``history``.
+
+    ``responses`` gives the stored address searches, property pages and public
+    records.  Every batch calls it anew, so lookups that arrive after the
+    stream has started count.
+    """
     reader = spark.readStream.schema(LISTING_EXPORTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -37,7 +44,7 @@ def snapshot_ingest_stream(spark: SparkSession, exports: str, matches: DataFrame
         batch = batch.persist()
         rows, bad = X.ingest(batch)
         rows = rows.persist()
-        assessments = SN.resolve_for(rows, matches, properties, taxes)
+        assessments = SN.resolve_for(rows, *responses())
         enriched = (SN.attach_assessments(rows, assessments)
                     .withColumn("date", F.col("fetched_date")).select(*HISTORY_COLUMNS))
         write_batch(keep_assessed(enriched), history, batch_id, ["date"])

@@ -101,7 +101,7 @@ def test_missing_columns_raise_with_names(spark):
     with pytest.raises(Exception) as err:
         X.digest(_one_page(spark, 200, body)).collect()
     text = str(err.value)
-    assert "missing 2 columns" in text and "CITY" in text and "PRICE" in text
+    assert "lacks 2 required columns" in text and "CITY" in text and "PRICE" in text
 
 
 def test_select_required_and_quality(spark, sf01):
