@@ -11,7 +11,6 @@ each distinct word is scored once per batch of work.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +29,13 @@ UNKNOWN_CHANCE = 1e-7
 SMOOTHING = 0.01
 # Distinct words whose scores a task remembers.
 REMEMBERED = 200_000
-# Characters scored at a time; a longer word is scored in parts of this size.
-LONGEST = 64
+# Characters scored at a time; a longer word is scored in parts of this size,
+# short enough that even a part of unknown characters has a chance above zero.
+LONGEST = 32
+# Parts of words scored together, and texts handled at a time.
+TOGETHER = 4096
+ROWS = 256
+_BASE = 0x9E3779B97F4A7C15
 
 
 def piece_numbers(model_path: str) -> dict[str, int]:
@@ -127,33 +131,74 @@ def train(labelled: DataFrame, pieces: dict[str, int], text: str = "text", langu
     return dict(sorted(models.items()))
 
 
-class WordScores(dict):
-    """Row numbers of words in ``table``, which holds a log-likelihood per language."""
+def _codes(parts: list[str], sizes: np.ndarray) -> np.ndarray:
+    """Characters of each part as a row, filled up with zeros."""
+    codes = np.zeros((len(parts), int(sizes.max())), np.uint64)
+    codes[np.arange(codes.shape[1]) < sizes[:, None]] = np.frombuffer(
+        "".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    return codes
+
+
+class WordScores:
+    """Log-likelihoods of words per language, kept for the words met so far."""
 
     def __init__(self, models: dict[str, dict[int, float]], pieces: dict[str, int]):
-        super().__init__()
         seen = set().union(*models.values()) if models else set()
-        self.pieces = {piece: number for piece, number in pieces.items() if number in seen}
-        self.longest = max(map(len, self.pieces), default=1)
+        known = [piece for piece, number in pieces.items() if number in seen]
+        self.longest = max(map(len, known), default=0)
         rare = SMOOTHING / (1000 + SMOOTHING * len(pieces)) / 100
-        self.chances = [{number: m.get(number, rare) for number in seen} for m in models.values()]
-        self.table = np.zeros((1024, len(models)))
-
-    def __missing__(self, word: str) -> int:
-        at = len(self)
-        if at == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        graphs = [cuts(part, self.pieces, self.longest) for part in _parts(word)]
-        self.table[at] = [sum(math.log(forward(g, chance)[-1]) for g in graphs) for chance in self.chances]
-        self[word] = at
-        return at
-
-    def of_text(self, text: str) -> np.ndarray:
-        rows = [self[word] for word in text.split()]
-        total = self.table[rows].sum(axis=0)
-        if len(self) > REMEMBERED:
-            self.clear()
-        return total
+        chances = np.array([[m.get(pieces[piece], rare) for m in models.values()] for piece in known])
+        self.powers = np.array([pow(_BASE, i, 2 ** 64) for i in range(LONGEST + 1)], np.uint64)
+        hashes = np.array([self._hashes(np.array([[ord(c) for c in piece]], np.uint64))[-1][0]
+                           for piece in known], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        # The last row stands for strings that are no piece.
+        self.chances = np.concatenate([chances.reshape(len(known), len(models))[order], np.zeros((1, len(models)))])
+        self.rows: dict[str, int] = {}
+        self.table = np.zeros((0, len(models)))
+
+    def _hashes(self, codes: np.ndarray) -> list[np.ndarray]:
+        """Hash of every prefix of each row."""
+        found = [np.zeros(len(codes), np.uint64)]
+        for i in range(codes.shape[1]):
+            found.append(found[-1] * self.powers[1] + codes[:, i] + np.uint64(1))
+        return found
+
+    def of_parts(self, parts: list[str]) -> np.ndarray:
+        """Log of the total chance of all segmentations, for many parts at once."""
+        sizes = np.array(list(map(len, parts)))
+        prefix = self._hashes(_codes(parts, sizes))
+        total = np.zeros((len(prefix), len(parts), self.table.shape[1]))
+        total[0] = 1
+        for end in range(1, len(prefix)):
+            for start in range(max(0, end - self.longest), end):
+                piece = prefix[end] - prefix[start] * self.powers[end - start]
+                at = np.minimum(np.searchsorted(self.hashes, piece), len(self.hashes) - 1)
+                hit = np.flatnonzero(self.hashes[at] == piece)
+                total[end, hit] += total[start, hit] * self.chances[at[hit]]
+            missed = ~total[end].any(axis=1)
+            total[end, missed] = total[end - 1, missed] * UNKNOWN_CHANCE
+        return np.log(total[sizes, np.arange(len(parts))])
+
+    def learn(self, words: set[str]) -> None:
+        """Scores the words not met before."""
+        if len(self.rows) > REMEMBERED:
+            self.rows, self.table = {}, self.table[:0]
+        new = [word for word in words if word not in self.rows]
+        parts = sorted(((part, i) for i, word in enumerate(new) for part in _parts(word)), key=lambda p: len(p[0]))
+        scores = np.zeros((len(new), self.table.shape[1]))
+        for at in range(0, len(parts), TOGETHER):
+            some, owners = zip(*parts[at:at + TOGETHER])
+            np.add.at(scores, np.array(owners), self.of_parts(list(some)))
+        self.rows.update(zip(new, range(len(self.table), len(self.table) + len(new))))
+        self.table = np.concatenate([self.table, scores])
+
+    def of_texts(self, texts: list[str]) -> list[np.ndarray]:
+        """Log-likelihood of every text in each language."""
+        words = [text.split() for text in texts]
+        self.learn(set().union(*words))
+        return [self.table[[self.rows[word] for word in text]].sum(axis=0) for text in words]
 
 
 def identify(docs: DataFrame, models: dict[str, dict[int, float]], pieces: dict[str, int],
@@ -170,22 +215,24 @@ def identify(docs: DataFrame, models: dict[str, dict[int, float]], pieces: dict[
     languages = list(models)
     shared = docs.sparkSession.sparkContext.broadcast((models, pieces))
 
-    def judge(scores: WordScores, value: str | None) -> tuple[str, float]:
-        if not languages or value is None or not any(map(str.isalpha, value)):
-            return UNKNOWN, 0.0
-        total = scores.of_text(value)
+    def judge(total: np.ndarray) -> tuple[str, float]:
         best = int(total.argmax())
         return languages[best], float(1 / np.exp(total - total[best]).sum())
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = WordScores(*shared.value)
         for part in parts:
-            column = part.column(part.schema.get_field_index(text))
-            judged = [judge(scores, value.as_py()) for value in column]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(part.schema.get_field_index(c)) for c in kept]
-                + [pa.array([j[0] for j in judged], pa.string()), pa.array([j[1] for j in judged], pa.float64())],
-                names=[*kept, "lang_pred", "score"])
+            for at in range(0, len(part), ROWS):
+                few = part.slice(at, ROWS)
+                texts = few.column(few.schema.get_field_index(text)).to_pylist()
+                judged = [(UNKNOWN, 0.0)] * len(texts)
+                worded = [i for i, t in enumerate(texts) if languages and t is not None and any(map(str.isalpha, t))]
+                for i, total in zip(worded, scores.of_texts([texts[i] for i in worded])):
+                    judged[i] = judge(total)
+                yield pa.RecordBatch.from_arrays(
+                    [few.column(few.schema.get_field_index(c)) for c in kept]
+                    + [pa.array([j[0] for j in judged], pa.string()), pa.array([j[1] for j in judged], pa.float64())],
+                    names=[*kept, "lang_pred", "score"])
 
     schema = T.StructType([docs.schema[c] for c in kept]
                           + [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])

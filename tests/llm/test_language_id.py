@@ -39,10 +39,24 @@ def test_learning_raises_the_likelihood():
     assert scores == sorted(scores)
 
 
+def test_words_together_as_on_their_own():
+    models = {"x": L.learn({"abab": 9, "b": 1}, PIECES), "y": L.learn({"cab": 9, "a": 2}, PIECES)}
+    rng = random.Random(2)
+    words = ["▁" + "".join(rng.choice("abcz") for _ in range(rng.randrange(31))) for _ in range(200)]
+    scores = L.WordScores(models, PIECES)
+    seen = {n for m in models.values() for n in m}
+    known = {p: n for p, n in PIECES.items() if n in seen}
+    rare = L.SMOOTHING / (1000 + L.SMOOTHING * len(PIECES)) / 100
+    for word, found in zip(words, scores.of_parts(words)):
+        for model, score in zip(models.values(), found):
+            chance = {n: model.get(n, rare) for n in seen}
+            assert score == pytest.approx(math.log(L.forward(L.cuts(word, known, 3), chance)[-1]))
+
+
 def test_odd_texts(spark):
     pieces = PIECES
     models = {"x": L.learn({"ab": 9}, pieces), "y": L.learn({"c": 9}, pieces)}
-    texts = [None, "", " \n", "12 34!", "ab", "c", "ab" * 5000, "\U0001f511z"]
+    texts = [None, "", " \n", "12 34!", "ab", "c", "ab" * 5000, "\U0001f511z", "漢字" * 400]
     docs = spark.createDataFrame([(i, t, "q") for i, t in enumerate(texts)], "doc_id long, text string, score string")
     out = {r["doc_id"]: r for r in L.identify(docs.select("doc_id", "text"), models, pieces).collect()}
     assert [out[i]["lang_pred"] for i in range(7)] == ["und"] * 4 + ["x", "y", "x"]
