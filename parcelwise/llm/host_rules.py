@@ -128,8 +128,9 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         "base_failed", (F.col("n_words") < min_words)
         | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     counted = saved(counted, "rule-counts")
-    rates = shrunk_host_rates(counted, "site", "base_failed")
-    return (counted.join(rates.select("host", "host_rate"), F.col("site").eqNullSafe(F.col("host")), "left")
+    # Read back from a table, so that Spark can split a large host in the join below.
+    rates = saved(shrunk_host_rates(counted, "site", "base_failed").select("host", "host_rate"), "host-rates")
+    return (counted.join(rates, F.col("site").eqNullSafe(F.col("host")), "left")
             .select(F.col("key").alias(key), *COUNTS, "base_failed",
                     (~F.col("base_failed") & (F.col("host_rate") <= max_host_rate)).alias("kept"),
                     "host_rate"))

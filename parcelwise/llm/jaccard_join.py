@@ -133,7 +133,9 @@ def _buckets(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     final = None
     for depth in range(1, MAX_DEPTH + 1):
         children = saved(_split(nodes), "buckets")
-        sizes = children.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("low")).where("size > 1")
+        # Read back from a table, so that Spark can split a large bucket in the join below.
+        sizes = saved(children.groupBy("node").agg(
+            F.count(F.lit(1)).alias("size"), F.min("id").alias("low")).where("size > 1"), "bucket-sizes")
         kept = saved(children.join(sizes, "node"), "buckets")
         small = kept.where(F.col("size") <= SMALL).select("node", "id")
         final = small if final is None else final.unionByName(small)

@@ -205,7 +205,8 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", page
     """
     read = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host_of(F.col(url)).alias("host"),
                         F.coalesce(F.col(page), F.lit("")).alias("html"))
-    templates = deduce_templates(read)
+    # Read back from a table, so that Spark can split a host with many pages in the join below.
+    templates = saved(deduce_templates(read), "page-templates")
 
     def extract(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
