@@ -1,139 +1,121 @@
 """Keeping every address's resolved assessment current as responses arrive.
 
-The three response streams are read as one union.  Each micro-batch stores
-its responses (and the links they carry: address to url, url to property
-id), works out which addresses the new responses can affect, and rebuilds
-the resolved value of the hash buckets holding those addresses.  The output
-is partitioned by bucket and only the rebuilt buckets are overwritten, which
-makes each batch an upsert by ``full_address``.  Rebuilding reads the stored
-responses, so a later response replaces an earlier one even when it failed,
-and a replayed batch rebuilds the same buckets to the same values.
-
-Stored responses are partitioned by a hash bucket of their own key (address,
-url or property id).  A rebuild reads the touched address buckets, then only
-the url and property-id buckets those addresses link to, and keeps only the
-linked keys before parsing, so a small batch does not parse the whole store.
+The three response streams are read as one union.  Each micro-batch parses its
+responses once and stores only what they say: the url an address search found,
+the property id a page gave, the value of a public record.  It then works out
+which addresses the new responses can affect and resolves just those, by joins
+over the stored findings; no response body is read twice.
+
+Results are a log: each batch adds the values of its affected addresses, and
+the newest entry of an address is its current value.  A later response counts
+even when it failed, and a replayed batch rewrites its own entries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelwise.operators import lookups as L
 from parcelwise.sources.tables import MATCH_RESPONSES, PROPERTY_RESPONSES, TAX_RESPONSES
-from parcelwise.streaming.store import exists, read_store, write_batch
+from parcelwise.streaming.store import read_store, write_batch
 
-BUCKETS = 64
-
-RESPONSES = T.StructType([
+# What a response says: the key it was fetched for, and the key of the next
+# lookup or, for public records, the assessed value; and the batch it came in.
+FINDINGS = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("fetch_seq", T.LongType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("status_code", T.IntegerType()),
-    T.StructField("body", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("bucket", T.IntegerType()),
-])
-
-LINKS = T.StructType([
-    T.StructField("full_address", T.StringType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("property_id", T.LongType()),
+    T.StructField("next_key", T.StringType()),
+    T.StructField("value", T.DoubleType()),
     T.StructField("kind", T.StringType()),
+    T.StructField("batch", T.LongType()),
 ])
 
 OUTPUT = T.StructType([
     T.StructField("full_address", T.StringType()),
     T.StructField("tax_assessed_value", T.DoubleType()),
-    T.StructField("bucket", T.IntegerType()),
+    T.StructField("batch", T.LongType()),
 ])
 
 
-def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
-    """Hash bucket of a response key, stored as a partition column."""
-    return F.pmod(F.xxhash64(key.cast("string")), F.lit(buckets)).cast("int")
-
-
-def _buckets(keys: DataFrame, column: str, buckets: int) -> list[int]:
-    """The distinct buckets of ``column`` in ``keys``: at most ``buckets`` numbers."""
-    return [r[0] for r in keys.select(bucket_of(F.col(column), buckets).alias("b"))
-            .distinct().collect()]
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType, kind: str, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return reader.parquet(path).select(F.col(schema[0].name).cast("string").alias("key"), "fetch_seq",
+                                       "status_code", "body", F.lit(kind).alias("kind"))
+
+
+def findings(responses: DataFrame) -> DataFrame:
+    """What each response of a batch says (see :data:`FINDINGS`)."""
+    def of(kind: str, key: str) -> DataFrame:
+        return responses.where(F.col("kind") == kind).withColumnRenamed("key", key)
+
+    nothing = F.lit(None)
+    matches = L.parse_matches(of("match", "full_address")).select(
+        F.col("full_address").alias("key"), "fetch_seq", F.col("match_url").alias("next_key"),
+        nothing.cast("double").alias("value"), F.lit("match").alias("kind"))
+    pages = L.parse_properties(of("property", "url")).select(
+        F.col("url").alias("key"), "fetch_seq", F.col("property_id").cast("string").alias("next_key"),
+        nothing.cast("double").alias("value"), F.lit("property").alias("kind"))
+    taxes = L.tax_values(of("tax", "property_id")).select(
+        F.col("property_id").alias("key"), "fetch_seq", nothing.cast("string").alias("next_key"), "value",
+        F.lit("tax").alias("kind"))
+    return matches.unionByName(pages).unionByName(taxes)
+
+
+def resolve_affected(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Current values of the addresses that the ``new`` findings can affect.
+
+    ``stored`` holds all findings, the new ones included.  An address is
+    affected when it, a url found for it, or a property id behind such a url
+    has a new response.
+    """
+    def of(df: DataFrame, kind: str) -> DataFrame:
+        return df.where(F.col("kind") == kind).drop("kind")
+
+    def leading_to(kind: str, keys: DataFrame) -> DataFrame:
+        return of(stored, kind).join(keys.select(F.col("key").alias("next_key")), "next_key", "left_semi").select("key")
+
+    def latest(kind: str, keys: DataFrame) -> DataFrame:
+        return L.latest_per_key(of(stored, kind).join(keys, "key", "left_semi"), "key")
+
+    def next_keys(df: DataFrame) -> DataFrame:
+        return df.where(F.col("next_key").isNotNull()).select(F.col("next_key").alias("key"))
+
+    urls = of(new, "property").select("key").unionByName(leading_to("property", of(new, "tax")))
+    addresses = of(new, "match").select("key").unionByName(leading_to("match", urls))
+    matches = latest("match", addresses)
+    pages = latest("property", next_keys(matches))
+    taxes = latest("tax", next_keys(pages))
+    hops = L.left_join_present(
+        matches.select(F.col("key").alias("full_address"), F.col("next_key").alias("url")),
+        pages.select(F.col("key").alias("url"), F.col("next_key").alias("property_id")), "url", "full_address")
+    hops = L.left_join_present(
+        hops, taxes.select(F.col("key").alias("property_id"), "value", F.lit(True).alias("found")),
+        "property_id", "full_address")
+    return hops.select("full_address",
+                       F.when(F.col("found"), F.col("value")).otherwise(F.lit(-1.0)).alias("tax_assessed_value"))
 
 
 def latest_assessments_stream(spark: SparkSession, matches: str, properties: str, taxes: str,
-                              store: str, out: str, checkpoint: str, buckets: int = BUCKETS,
+                              store: str, out: str, checkpoint: str,
                               max_files_per_trigger: int | None = None,
                               available_now: bool = True) -> StreamingQuery:
     """Start the stream over three folders of stored responses; results go to ``out``."""
-    common = ["fetch_seq", "fetched_at", "status_code", "body"]
-    stream = (
-        _read(spark, matches, MATCH_RESPONSES, max_files_per_trigger)
-        .select(F.col("full_address").alias("key"), *common, F.lit("match").alias("kind"),
-                bucket_of(F.col("full_address"), buckets).alias("bucket"))
-        .unionByName(_read(spark, properties, PROPERTY_RESPONSES, max_files_per_trigger)
-                     .select(F.col("url").alias("key"), *common, F.lit("property").alias("kind"),
-                             bucket_of(F.col("url"), buckets).alias("bucket")))
-        .unionByName(_read(spark, taxes, TAX_RESPONSES, max_files_per_trigger)
-                     .select(F.col("property_id").cast("string").alias("key"), *common,
-                             F.lit("tax").alias("kind"), bucket_of(F.col("property_id"), buckets).alias("bucket")))
-    )
-    responses_at, links_at = f"{store}/responses", f"{store}/links"
+    stream = (_read(spark, matches, MATCH_RESPONSES, "match", max_files_per_trigger)
+              .unionByName(_read(spark, properties, PROPERTY_RESPONSES, "property", max_files_per_trigger))
+              .unionByName(_read(spark, taxes, TAX_RESPONSES, "tax", max_files_per_trigger)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(batch, responses_at, batch_id, ["kind", "bucket"])
-        m = L.parse_matches(batch.where(F.col("kind") == "match")
-                            .withColumnRenamed("key", "full_address"))
-        p = L.parse_properties(batch.where(F.col("kind") == "property").withColumnRenamed("key", "url"))
-        new_links = (m.where(F.col("match_url").isNotNull())
-                     .select("full_address", F.col("match_url").alias("url"),
-                             F.lit(None).cast("long").alias("property_id"), F.lit("match").alias("kind"))
-                     .unionByName(p.where(F.col("property_id").isNotNull())
-                                  .select(F.lit(None).cast("string").alias("full_address"), "url",
-                                          "property_id", F.lit("property").alias("kind"))))
-        write_batch(new_links, links_at, batch_id, ["kind"])
-
-        links = read_store(spark, links_at, LINKS)
-        addr_url = links.where(F.col("kind") == "match").select("full_address", "url")
-        url_pid = links.where(F.col("kind") == "property").select("url", "property_id")
-        new_urls = batch.where(F.col("kind") == "property").select(F.col("key").alias("url"))
-        new_pids = batch.where(F.col("kind") == "tax").select(F.col("key").cast("long").alias("property_id"))
-        urls = new_urls.unionByName(url_pid.join(new_pids, "property_id", "left_semi").select("url"))
-        affected = (batch.where(F.col("kind") == "match").select(F.col("key").alias("full_address"))
-                    .unionByName(addr_url.join(urls, "url", "left_semi").select("full_address")))
-        touched = _buckets(affected, "full_address", buckets)
+        write_batch(findings(batch), store, batch_id, ["kind"])
         batch.unpersist()
-        if not touched:
-            return
-        stored = read_store(spark, responses_at, RESPONSES)
-        matches_now = (stored.where((F.col("kind") == "match") & F.col("bucket").isin(touched))
-                       .select(F.col("key").alias("full_address"), *common))
-        # Urls and property ids the touched addresses can reach through any stored link.
-        in_touched = addr_url.where(bucket_of(F.col("full_address"), buckets).isin(touched))
-        needed_urls = in_touched.select("url").distinct()
-        needed_pids = url_pid.join(needed_urls, "url", "left_semi").select("property_id").distinct()
-        url_buckets = _buckets(needed_urls, "url", buckets)
-        pid_buckets = _buckets(needed_pids, "property_id", buckets)
-        props_now = (stored.where((F.col("kind") == "property") & F.col("bucket").isin(url_buckets))
-                     .select(F.col("key").alias("url"), *common)
-                     .join(needed_urls, "url", "left_semi"))
-        taxes_now = (stored.where((F.col("kind") == "tax") & F.col("bucket").isin(pid_buckets))
-                     .select(F.col("key").cast("long").alias("property_id"), *common)
-                     .join(needed_pids, "property_id", "left_semi"))
-        resolved = L.resolve_assessments(matches_now, props_now, taxes_now)
-        (resolved.withColumn("bucket", bucket_of(F.col("full_address"), buckets))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(out))
+        stored = read_store(spark, store, FINDINGS)
+        new = stored.where(F.col("batch") == batch_id)
+        write_batch(resolve_affected(stored.drop("batch"), new.drop("batch")), out, batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -141,7 +123,5 @@ def latest_assessments_stream(spark: SparkSession, matches: str, properties: str
 
 
 def current_assessments(spark: SparkSession, out: str) -> DataFrame:
-    """The resolved assessments the stream has written so far."""
-    if not exists(spark, out):
-        return spark.createDataFrame([], "full_address string, tax_assessed_value double")
-    return spark.read.schema(OUTPUT).parquet(out).select("full_address", "tax_assessed_value")
+    """The newest value of every address that the stream has resolved so far."""
+    return L.latest_per_key(read_store(spark, out, OUTPUT), "full_address", "batch").drop("batch")
