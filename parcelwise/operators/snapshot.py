@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelwise.functions.columns import full_address, is_assessed
 from parcelwise.operators import lookups as L
 from parcelwise.operators.summary import keep_assessed
 from parcelwise.session import saved
@@ -62,6 +63,25 @@ def build_snapshot(listings: DataFrame, assessments: DataFrame, as_of: dt.date)
     return keep_assessed(select_snapshot(attach_assessments(listings, assessments), as_of))
 
 
+def repair_assessments(history: DataFrame, matches: DataFrame, properties: DataFrame,
+                       taxes: DataFrame) -> DataFrame:
+    """``history`` with failed assessments filled in where the responses now give one.
+
+    Adds ``repaired``.  A NULL, NaN, zero or negative assessment is replaced by
+    the resolved value of the row's address when that is positive; every other
+    row stays as it is.  Only the rows with a failed assessment are joined.
+    """
+    usable = F.coalesce(is_assessed(), F.lit(False))
+    broken = history.where(~usable).withColumn("_address", full_address())
+    found = (resolve_for(broken.select(F.col("_address").alias("full_address")), matches, properties, taxes)
+             .where(is_assessed())
+             .select(F.col("full_address").alias("_address"), F.col("tax_assessed_value").alias("_found")))
+    mended = L.left_join_present(broken, found, "_address", F.xxhash64(*history.columns)).select(
+        *[F.coalesce("_found", c).alias(c) if c == "tax_assessed_value" else c for c in history.columns],
+        F.col("_found").isNotNull().alias("repaired"))
+    return history.where(usable).withColumn("repaired", F.lit(False)).unionByName(mended)
+
+
 def day_bounds(as_of: dt.date) -> tuple[dt.datetime, dt.datetime]:
     """The UTC instants that start ``as_of`` and the day after it."""
     start = dt.datetime(as_of.year, as_of.month, as_of.day, tzinfo=dt.timezone.utc)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.functions.columns import utc_date
@@ -63,24 +63,18 @@ def ingest_listing_exports(spark: SparkSession, root: str) -> DataFrame:
 
 def export_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per page: readable, and counts of records, dropped, padded, keyless and unpriced."""
-    pages = X.with_pages(_exports(spark, root))
-    records = X.record_rows(pages)
-    kept = F.col("n_fields") <= F.col("header_width")
-    key_null = (F.col("address").isNull() | F.col("city").isNull() | F.col("state").isNull())
-    counts = records.groupBy("export_id").agg(
-        F.count(F.lit(1)).cast("int").alias("records"),
-        F.count(F.when(~kept, 1)).cast("int").alias("too_wide"),
-        F.count(F.when(F.col("n_fields") < F.col("header_width"), 1)).cast("int").alias("too_short"),
-        F.count(F.when(kept & key_null, 1)).cast("int").alias("null_key"),
-        F.count(F.when(kept & F.col("price").isNull(), 1)).cast("int").alias("null_price"),
-    )
-    readable = pages.select("export_id", "readable")
-    out = readable.join(counts, "export_id", "left")
-    zero = F.lit(0)
-    return out.select(
-        "export_id", "readable",
-        *[F.when(F.col("readable"), F.coalesce(F.col(c), zero)).alias(c)
-          for c in ["records", "too_wide", "too_short", "null_key", "null_price"]],
+    pages = X.with_pages(_exports(spark, root)).withColumn("_facts", X.record_facts())
+    width = F.size("_header")
+
+    def count(cond) -> Column:
+        return F.size(F.filter("_facts", cond))
+
+    return pages.select(
+        "export_id", "readable", F.size(F.col("_facts")).alias("records"),
+        count(lambda r: r["n_fields"] > width).alias("too_wide"),
+        count(lambda r: r["n_fields"] < width).alias("too_short"),
+        count(lambda r: (r["n_fields"] <= width) & r["no_key"]).alias("null_key"),
+        count(lambda r: (r["n_fields"] <= width) & r["no_price"]).alias("null_price"),
     )
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from parcelwise.functions.columns import full_address, is_assessed, nan_to_null, utc_date
 from parcelwise.functions.text import normalized_address, normalized_part
 from parcelwise.operators.medians import exact_medians
+from parcelwise.operators.snapshot import repair_assessments
+from parcelwise.plans.lookups import RESOLVE_ASSESSMENTS_SQL
 from parcelwise.session import work_dir
 from parcelwise.sources.history import (read_history, read_history_csv, write_history,
                                         write_history_csv)
@@ -273,6 +275,27 @@ def history_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 # --- statements of the same results in SQL --------------------------------
 
+def repair_history_assessments(spark: SparkSession, root: str) -> DataFrame:
+    """The history with failed assessments filled in from the stored responses, as a new table."""
+    responses = [read_table(spark, root, t) for t in ("match_responses", "property_responses", "tax_responses")]
+    repaired = repair_assessments(_history(spark, root), *responses)
+    path = f"{work_dir(spark, 'repaired')}/history"
+    write_history(repaired, path)
+    return read_history(spark, path, schema=repaired.schema)
+
+
+REPAIR_HISTORY_ASSESSMENTS_SQL = f"""
+WITH r AS (SELECT full_address, tax_assessed_value AS found FROM ({RESOLVE_ASSESSMENTS_SQL}) x
+           WHERE tax_assessed_value > 0),
+h AS (SELECT s.*, r.found, coalesce(s.tax_assessed_value > 0 AND NOT isnan(s.tax_assessed_value), false) AS usable
+      FROM snapshots s LEFT JOIN r ON s.address || ', ' || s.city || ' ' || s.state = r.full_address)
+SELECT address, city, state, postal_code, price,
+       CASE WHEN NOT usable AND found IS NOT NULL THEN found ELSE tax_assessed_value END AS tax_assessed_value,
+       date, loaded_at, NOT usable AND found IS NOT NULL AS repaired
+FROM h
+"""
+
+
 _HOMES_SQL = """
 SELECT *, address || ', ' || city || ' ' || state AS full_address FROM snapshots
 WHERE date IS NOT NULL AND address || ', ' || city || ' ' || state IS NOT NULL

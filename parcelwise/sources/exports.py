@@ -95,6 +95,22 @@ def kept_record_count(pages: DataFrame) -> Column:
     return F.when(F.col("readable"), F.size(kept))
 
 
+def _listing_value(fields: Column, name: str) -> Column:
+    """Listing column ``name`` of a record of a page with ``_header``."""
+    source = REQUIRED_COLUMNS[LISTING_NAMES.index(name)]
+    text = null_token(F.try_element_at(fields, F.array_position(F.col("_header"), F.lit(source)).cast("int")))
+    return to_price(text) if name == "price" else text
+
+
+def record_facts() -> Column:
+    """Of every data record of a readable page: ``n_fields``, and whether it lacks a key or a price."""
+    records = F.when(F.col("readable"), F.filter("_recs", lambda _, i: i > 0))
+    return F.transform(F.transform(records, split_fields), lambda fields: F.struct(
+        F.size(fields).alias("n_fields"),
+        full_address(*[_listing_value(fields, n) for n in ("address", "city", "state")]).isNull().alias("no_key"),
+        _listing_value(fields, "price").isNull().alias("no_price")))
+
+
 def record_rows(pages: DataFrame) -> DataFrame:
     """One row per data record of each readable page, dropped ones included.
 
@@ -108,11 +124,7 @@ def record_rows(pages: DataFrame) -> DataFrame:
         .where(F.col("_pos") > 0)
         .withColumn("_fields", split_fields(F.col("_record")))
     )
-    cols = []
-    for source, name in zip(REQUIRED_COLUMNS, LISTING_NAMES):
-        at = F.array_position(F.col("_header"), F.lit(source)).cast("int")
-        text = null_token(F.try_element_at(F.col("_fields"), at))
-        cols.append((to_price(text) if name == "price" else text).alias(name))
+    cols = [_listing_value(F.col("_fields"), name).alias(name) for name in LISTING_NAMES]
     return rows.select(
         "export_id", "search_id", "page_number", "fetched_at", "status_code",
         F.col("_pos").cast("int").alias("record_number"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelwise.sources.exports import LISTING_NAMES, REQUIRED_COLUMNS, null_token, split_fields, to_price
 from parcelwise.sources.tables import HISTORY_COLUMNS, SNAPSHOTS
 
 HISTORY_SCHEMA = T.StructType([f for f in SNAPSHOTS.fields if f.name in HISTORY_COLUMNS])
@@ -81,3 +82,31 @@ def write_history_csv(df: DataFrame, path: str) -> None:
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read gzip CSV history written by :func:`write_history_csv`."""
     return _read_csv(spark, path, HISTORY_SCHEMA)
+
+
+def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
+    """History rows of a folder of CSV files whose columns differ in order and number.
+
+    Each file's own header names its columns: the five of a search export,
+    ``tax_assessed_value`` and ``date``; others are ignored, and a file that
+    lacks one fails the job.  Null tokens count as in search exports.  Files
+    with equal headers are read together.
+    """
+    lines = (spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+             .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at")))
+    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    layouts = (first.groupBy("header").agg(F.collect_list("file").alias("files"))
+               .select(split_fields(F.col("header")).alias("names"), "files").collect())
+    wanted = dict(zip([*LISTING_NAMES, "tax_assessed_value", "date"],
+                      [*REQUIRED_COLUMNS, "tax_assessed_value", "date"]))
+    rows = spark.createDataFrame([], HISTORY_SCHEMA)
+    for names, files in layouts:
+        missing = [n for n in wanted.values() if n not in names]
+        if missing:
+            raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}")
+        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
+        text = {to: null_token(F.col(f"c{names.index(source)}")) for to, source in wanted.items()}
+        rows = rows.unionByName(spark.read.schema(schema).options(**HISTORY_CSV_OPTIONS).csv(files).select(*[
+            (to_price(t) if to in ("price", "tax_assessed_value") else t.cast(HISTORY_SCHEMA[to].dataType)).alias(to)
+            for to, t in text.items()]))
+    return rows

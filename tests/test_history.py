@@ -24,6 +24,7 @@ CASES = [
     (H.history_csv_round_trip, H.HISTORY_CSV_ROUND_TRIP_SQL),
     (H.listing_relists, H.LISTING_RELISTS_SQL),
     (H.days_on_market_by_city, H.DAYS_ON_MARKET_BY_CITY_SQL),
+    (H.repair_history_assessments, H.REPAIR_HISTORY_ASSESSMENTS_SQL),
 ]
 
 

@@ -152,3 +152,15 @@ def test_csv_history_with_another_column_order_is_an_error(spark, tmp_path):
     df.select("city", "address", *df.columns[2:]).write.option("header", True).csv(f"{tmp_path}/h")
     with pytest.raises(Exception, match="(?i)header"):
         H.read_history_csv(spark, f"{tmp_path}/h").collect()
+
+
+def test_csv_columns_are_found_by_each_files_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f'{HEADER},tax_assessed_value,date\n"1 Oak, B",Alton,DC,02001,5,N/A,2025-03-01\n')
+    (tmp_path / "b.csv").write_text(
+        "date,NOTE,PRICE,ADDRESS,CITY,tax_assessed_value,ZIP OR POSTAL CODE,STATE OR PROVINCE\n"
+        '2025-03-02,x,NaN,"2 ""Elm""\nSt", Alton ,7,02002,DC\n')
+    assert _rows(H.read_foreign_csv(spark, str(tmp_path))) == [
+        ("1 Oak, B", "Alton", "DC", "02001", 5.0, None, DAY), ('2 "Elm"\nSt', " Alton ", "DC", "02002", None, 7.0, NEXT)]
+    (tmp_path / "c.csv").write_text(f"{HEADER},date\n")
+    with pytest.raises(ValueError, match="tax_assessed_value"):
+        H.read_foreign_csv(spark, str(tmp_path))
