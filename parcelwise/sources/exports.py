@@ -76,11 +76,15 @@ def to_price(text: Column) -> Column:
 
 
 def with_pages(exports: DataFrame) -> DataFrame:
-    """Page-level parse: records, header, missing required columns, readability."""
-    recs = split_records("body")
-    pages = exports.withColumn("_recs", F.when(F.col("status_code") == 200, recs))
-    header = F.when(F.size("_recs") > 0, split_fields(F.col("_recs")[0]))
-    pages = pages.withColumn("_header", header)
+    """Page-level parse: records, header, missing required columns, readability.
+
+    The header is read on its own, so a caller that uses no records does not
+    split the page.
+    """
+    downloaded = F.col("status_code") == 200
+    first = F.regexp_extract("body", RECORD_PATTERN, 0)
+    pages = (exports.withColumn("_recs", F.when(downloaded, split_records("body")))
+             .withColumn("_header", F.when(downloaded & (first != ""), split_fields(first))))
     missing = F.filter(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]),
                        lambda c: ~F.coalesce(F.array_contains(F.col("_header"), c), F.lit(False)))
     pages = pages.withColumn("missing_columns", F.when(F.col("status_code") == 200, missing))
