@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelwise.llm.mixing import WORD
 from parcelwise.llm.words import Texts, mix, text_slices
 from parcelwise.operators.graph import connected_components
 from parcelwise.session import saved
@@ -283,17 +284,14 @@ def _verified(docs: DataFrame, texts: DataFrame, groups: DataFrame) -> tuple[Dat
     return links.select("src", "dst"), links.groupBy(F.col("src").alias("id")).agg(F.sum("links").alias("links"))
 
 
-def join_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every row of ``docs`` with its class of near copies, in a struct ``_near``.
+def _hashed(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Rows of ``docs`` as ``_row``, with their key, text and two hashes of the text."""
+    return docs.select(F.struct(*docs.columns).alias("_row"), F.col(key).alias("key"), F.col(text).alias("text"),
+                       F.xxhash64(F.lit(7), text).alias("h1"), F.xxhash64(F.lit("b"), text).alias("h2"))
 
-    ``_near`` holds ``class_id``, the smallest key in the class, and
-    ``n_links``, the number of other rows whose text is similar or equal.  A
-    class is everything that links connect.  A text without a word has no
-    links and its own key as class.  Repeated rows are copies of each other.
-    """
-    whole = F.struct(*docs.columns)
-    hashed = docs.select(whole.alias("_row"), F.col(key).alias("key"), F.col(text).alias("text"),
-                         F.xxhash64(F.lit(7), text).alias("h1"), F.xxhash64(F.lit("b"), text).alias("h2"))
+
+def _classes(hashed: DataFrame) -> DataFrame:
+    """Every different text with a word: its smallest key, copies, links and ``component``, null without links."""
     slim = hashed.select("key", "h1", "h2", "text")
     texts = saved(_with_slots(slim).groupBy("h1", "h2").agg(
         F.count(F.lit(1)).alias("copies"), F.min("key").alias("key"), F.first("n").alias("n"),
@@ -301,9 +299,21 @@ def join_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     groups = connected_components(_candidates(texts))
     links, counts = _verified(slim, texts, groups)
     classes = connected_components(links)
-    named = (texts.select("id", "h1", "h2", "copies", "key")
-             .join(classes.select(F.col("node").alias("id"), "component"), "id", "left")
-             .join(counts, "id", "left"))
+    return (texts.select("id", "h1", "h2", "copies", "key")
+            .join(classes.select(F.col("node").alias("id"), "component"), "id", "left")
+            .join(counts, "id", "left"))
+
+
+def join_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every row of ``docs`` with its class of near copies, in a struct ``_near``.
+
+    ``_near`` holds ``class_id``, the smallest key in the class, and
+    ``n_links``, the number of other rows whose text is similar or equal.  A
+    class is everything that links connect.  A text without a word has no
+    links and its own key as class.  Repeated rows are copies of each other.
+    """
+    hashed = _hashed(docs, key, text)
+    named = _classes(hashed)
     lowest = named.where("component is not null").groupBy("component").agg(F.min("key").alias("lowest"))
     result = named.join(lowest, "component", "left").select(
         "h1", "h2", F.coalesce("lowest", "key").alias("class_id"),
@@ -313,6 +323,16 @@ def join_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row left of every class of near copies."""
-    joined = join_near_copies(docs, key, text)
-    return joined.where(F.col("_near.class_id").eqNullSafe(F.col(key))).dropDuplicates([key]).select(*docs.columns)
+    """``docs`` with one row left of every class of near copies, one with the smallest key.
+
+    Classes are told apart by their texts, so keys may be null or shared.
+    Rows without a word are copies of nothing and all stay.
+    """
+    hashed = _hashed(docs, key, text)
+    # One text stands for its class, and one of its rows stays.
+    chosen = (_classes(hashed).groupBy(F.coalesce("component", "id").alias("class"))
+              .agg(F.min(F.struct(F.col("key").isNull().alias("keyless"), "key", "id", "h1", "h2")).alias("one"))
+              .select("one.h1", "one.h2", F.col("one.key").alias("first")))
+    left = (hashed.join(chosen, ["h1", "h2"]).where(F.col("key").eqNullSafe(F.col("first")))
+            .dropDuplicates(["h1", "h2"]).select("_row.*"))
+    return left.unionByName(docs.where(~F.coalesce(F.col(text).rlike(WORD), F.lit(False))))

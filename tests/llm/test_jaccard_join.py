@@ -63,5 +63,14 @@ def test_odd_rows(spark):
     assert near == [(1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 0), (5, 5, 2), (5, 5, 2), (6, 5, 2), (7, 7, 1), (8, 7, 1)]
 
 
+def test_texts_without_a_key_of_their_own_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(20)) for name in "abcd"]
+    rows = [(None, texts[0], "x"), (None, texts[1], "x"), (None, texts[1], "x"), (5, texts[2], "x"), (5, texts[3], "x"),
+            (5, texts[3] + " more", "x"), (None, None, "x"), (None, " ", "x")]
+    left = jaccard_join.drop_near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    found = sorted((r["doc_id"] or 0, (r["text"] or "").removesuffix(" more").strip()) for r in left)
+    assert found == [(0, ""), (0, ""), (0, texts[0]), (0, texts[1]), (5, texts[2]), (5, texts[3])]
+
+
 def test_empty_table(spark):
     assert jaccard_join.join_near_copies(spark.createDataFrame([], SCHEMA)).collect() == []
