@@ -36,12 +36,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents in training order, repeated or left out as the source targets ask."""
-    return mixing.mix_documents(docs)
+    return mixing.mix_documents(docs, copy="copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents as tokenizer pieces."""
-    return merge_dropout.encode_documents(docs, piece_model())
+    """The documents as tokenizer pieces, each copy cut in its own way."""
+    return merge_dropout.encode_documents(docs, piece_model(), key=["doc_id", "copy"]).drop("copy")
 
 
 STAGES = [

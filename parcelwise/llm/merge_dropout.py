@@ -3,24 +3,24 @@
 A merge-type (BPE) model encodes a text by an agenda of candidate merges, best
 first.  With dropout, a candidate that comes up is skipped with a given
 chance, so the same word is cut in different ways and a model sees more
-segmentations.  The choice is made by a keyed hash of the candidate instead of
-a random generator, so a rerun gives the same pieces.  Every segmentation
-decodes to the exact text.
+segmentations.  The choice is made by a hash of the document, the place of the
+word in it and the candidate instead of a random generator, so a rerun gives the
+same pieces.  Every segmentation decodes to the exact text.
 
 Pieces never span a word end, so a text is encoded unit by unit, where a unit
-is a word with the spaces before it.  Each unit occurrence draws one of a
-fixed number of variants by hash, and a worker remembers the pieces of each unit
-and variant it has met.  The agendas of all new units of a batch are worked off
+is a word with the spaces before it.  The pieces of a unit depend only on which
+of its candidates are skipped, so a worker remembers them for each such set it
+has met.  The agendas of all new units and sets of a batch are worked off
 together with numpy.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import compress
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelwise.llm.words import mix
+
 SPACE = "▁"
 DROPOUT = 0.1
-# Different segmentations that a unit can get under dropout.
-VARIANTS = 4
-# Units whose pieces a worker remembers, over all variants.
+# Units and sets of skipped candidates whose pieces a worker remembers.
 REMEMBERED = 600_000
-# Units up to this length are encoded together, longer ones on their own.
+# Units up to this length are encoded together and remembered, longer ones are encoded on their own.
 SHORT = 32
 # Characters of units that are encoded together.
 TOGETHER = 1 << 16
@@ -43,6 +43,16 @@ ROWS = 256
 
 _UNIT = re.compile(r" *[^ \n]+|\n| +")
 _MASK = (1 << 64) - 1
+# More candidates than come up in any unit.
+_ALL = 1 << 62
+
+
+def _drawn(key, nth):
+    """A number below 2^32 for the candidate that comes up as ``nth``; takes whole numbers or uint64 arrays."""
+    drawn = (key + (nth * 0x9E3779B97F4A7C15 & _MASK)) & _MASK
+    drawn = (drawn ^ (drawn >> 32)) * 0xD6E8FEB86659FD93 & _MASK
+    drawn = (drawn ^ (drawn >> 29)) * 0xD6E8FEB86659FD93 & _MASK
+    return drawn >> 32
 
 
 class MergeModel:
@@ -71,10 +81,15 @@ class MergeModel:
         return any("\n" in p and len(p) > 1 or SPACE in p.lstrip(SPACE) for p in self.ranks)
 
     def encode_unit(self, unit: str, dropout: float = 0.0, key: int = 0) -> list[int]:
-        """Piece numbers of one unit.
+        """Piece numbers of one unit; ``key`` decides which candidates are skipped."""
+        return self._cut_unit(unit, dropout, key, _ALL)[0]
+
+    def _cut_unit(self, unit: str, dropout: float, key: int, until: int) -> tuple[list[int], int]:
+        """Piece numbers of one unit, and how many candidates came up.
 
         Candidates come up by score, then from left to right.  A skipped
-        candidate returns only when one of its sides has changed.
+        candidate returns only when one of its sides has changed.  None is
+        skipped after the first ``until``.
         """
         ranks = self.ranks
         # A literal space mark would decode to a space; it goes to bytes below.
@@ -90,6 +105,7 @@ class MergeModel:
         heapify(agenda)
         limit = int(dropout * (1 << 32))
         lengths = [1] * size
+        came_up = 0
         while agenda:
             _, left, right, piece = heappop(agenda)
             if not lengths[left] or after[left] != right:
@@ -97,11 +113,9 @@ class MergeModel:
             merged = parts[left] + parts[right] if right < size else ""
             if ranks.get(merged, (0, -1))[1] != piece:
                 continue
-            if limit:
-                drawn = (key ^ (left * 0x9E3779B97F4A7C15) ^ (piece * 0xC2B2AE3D27D4EB4F)) & _MASK
-                drawn = ((drawn ^ (drawn >> 31)) * 0xD6E8FEB86659FD93) & _MASK
-                if (drawn >> 32) < limit:
-                    continue
+            came_up += 1
+            if came_up <= until and limit and _drawn(key, came_up - 1) < limit:
+                continue
             parts[left] = merged
             lengths[left] += lengths[right]
             lengths[right] = 0
@@ -124,7 +138,7 @@ class MergeModel:
                     out.append(found[1])
                 else:
                     out.extend(self.byte_ids[b] for b in part.lstrip("\0" if len(part) > 1 else "").encode())
-        return out
+        return out, came_up
 
     @cached_property
     def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -151,6 +165,15 @@ class MergeModel:
 
     def encode_units(self, units: list[str], dropout: float = 0.0, key: int = 0) -> list[bytes]:
         """Piece numbers of many units, as int32 bytes; the same as :meth:`encode_unit` gives."""
+        return self.cut_units(units, dropout, np.full(len(units), key, np.uint64), np.full(len(units), _ALL))[0]
+
+    def cut_units(self, units: list[str], dropout: float, keys: np.ndarray,
+                  until: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """Piece numbers of many units, as int32 bytes, and how many candidates came up in each.
+
+        Every unit has its own key, and skips none after its first ``until`` candidates.
+        """
+        came_up = np.zeros(len(units), np.int64)
         found: dict[int, bytes] = {}
         single = self._tables[0]
         short = [i for i, unit in enumerate(units) if len(unit) <= SHORT] if self._simple else []
@@ -161,13 +184,19 @@ class MergeModel:
             symbols = single[np.frombuffer("".join([units[i] for i in some]).encode("utf-32-le", "surrogatepass"),
                                            np.uint32)]
             known = np.minimum.reduceat(symbols, np.cumsum(sizes) - sizes) >= 0
-            numbers = self._merged(sizes[known], symbols[np.repeat(known, sizes)], dropout, key)
-            found.update(zip(np.array(some)[known].tolist(), numbers))
-        return [found[i] if i in found else np.array(self.encode_unit(unit, dropout, key), np.int32).tobytes()
-                for i, unit in enumerate(units)]
-
-    def _merged(self, sizes: np.ndarray, symbols: np.ndarray, dropout: float, key: int) -> list[bytes]:
-        """Works off the agendas of all units at once, one merge of each unit at a time."""
+            rows = np.array(some)[known]
+            numbers, came_up[rows] = self._merged(sizes[known], symbols[np.repeat(known, sizes)], dropout,
+                                                  keys[rows], until[rows])
+            found.update(zip(rows.tolist(), numbers))
+        for i, unit in enumerate(units):
+            if i not in found:
+                pieces, came_up[i] = self._cut_unit(unit, dropout, int(keys[i]), int(until[i]))
+                found[i] = np.array(pieces, np.int32).tobytes()
+        return [found[i] for i in range(len(units))], came_up
+
+    def _merged(self, sizes: np.ndarray, symbols: np.ndarray, dropout: float, keys: np.ndarray,
+                until: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """Works off the agendas of all units at once, one candidate of each unit at a time."""
         _, pairs, merged, score = self._tables
         width = int(sizes.max(initial=0))
         # The last column stands for the end of a unit.
@@ -176,41 +205,46 @@ class MergeModel:
         after = np.tile(np.arange(1, width + 2, dtype=np.int32), (len(sizes), 1))
         after[np.arange(len(sizes)), sizes - 1] = width
         before = np.tile(np.arange(-1, width, dtype=np.int32), (len(sizes), 1))
-        limit = np.uint64(int(dropout * (1 << 32)))
+        limit = int(dropout * (1 << 32))
 
-        def candidates(left: np.ndarray, right: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def candidates(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             pair = left.astype(np.int64) * len(self.bytes_of) + right
             place = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
             piece = merged[place]
-            drawn = (np.uint64(key) ^ (at.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-                     ^ (piece.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)))
-            drawn = (drawn ^ (drawn >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-            usable = ((pairs[place] == pair) & (left >= 0) & (right >= 0)
-                      & ((drawn >> np.uint64(32)) >= limit))
+            usable = (pairs[place] == pair) & (left >= 0) & (right >= 0)
             return np.where(usable, score[piece], np.float32(np.inf)), piece
 
         agenda, result = np.full(part.shape, np.inf, np.float32), np.zeros(part.shape, np.int32)
-        agenda[:, :-1], result[:, :-1] = candidates(part[:, :-1], part[:, 1:], np.arange(width)[None, :])
-        row = np.arange(len(sizes))
-        while len(row):
-            left = agenda[row].argmin(axis=1)
-            due = agenda[row, left] < np.inf
-            row, left = row[due], left[due]
+        agenda[:, :-1], result[:, :-1] = candidates(part[:, :-1], part[:, 1:])
+        came_up = np.zeros(len(sizes), np.int64)
+        last = int(until.max(initial=0)) if limit else 0
+        open_rows = np.arange(len(sizes))
+        while len(open_rows):
+            left = agenda[open_rows].argmin(axis=1)
+            due = agenda[open_rows, left] < np.inf
+            row, left = open_rows[due], left[due]
+            open_rows = row
+            nth = int(came_up.max(initial=0))
+            came_up[row] += 1
+            if nth < last:
+                skip = (until[row] > nth) & (_drawn(keys[row], nth) < limit)
+                agenda[row[skip], left[skip]] = np.inf
+                row, left = row[~skip], left[~skip]
             right = after[row, left]
             part[row, left] = result[row, left]
             part[row, right] = -1
             agenda[row, right] = np.inf
             following = after[row, left] = after[row, right]
             before[row, following] = left
-            agenda[row, left], result[row, left] = candidates(part[row, left], part[row, following], left)
+            agenda[row, left], result[row, left] = candidates(part[row, left], part[row, following])
             previous = before[row, left]
             inner = previous >= 0
             r, p = row[inner], previous[inner]
-            agenda[r, p], result[r, p] = candidates(part[r, p], part[r, left[inner]], p)
+            agenda[r, p], result[r, p] = candidates(part[r, p], part[r, left[inner]])
         kept = part >= 0
         numbers = part[kept].tobytes()
         ends = (4 * np.cumsum(kept.sum(axis=1))).tolist()
-        return [numbers[a:b] for a, b in zip([0, *ends], ends)]
+        return [numbers[a:b] for a, b in zip([0, *ends], ends)], came_up
 
     def decode(self, ids) -> str:
         """The text of piece numbers, without the space put before its start."""
@@ -220,61 +254,95 @@ class MergeModel:
 class Encoder:
     """Encodes texts with merge-dropout; the same seed, text and number give the same pieces."""
 
-    def __init__(self, model: MergeModel, dropout: float = DROPOUT, seed: int = 0,
-                 variants: int = VARIANTS):
+    def __init__(self, model: MergeModel, dropout: float = DROPOUT, seed: int = 0):
         if model.inner_spaces:
             raise ValueError("a piece of this model spans the end of a word")
         self.model, self.dropout, self.seed = model, dropout, seed
-        self.variants = variants if dropout else 1
-        # Piece numbers, as int32 bytes, of the units met in each variant.
-        self.memory: list[dict[str, bytes]] = [{} for _ in range(self.variants)]
-
-    def _learn(self, variant: int, units: Iterable[str]) -> None:
-        new = list(set(units).difference(self.memory[variant]))
-        key = (self.seed * self.variants + variant + 1) * 0xA0761D6478BD642F & _MASK
-        self.memory[variant].update(zip(new, self.model.encode_units(new, self.dropout, key)))
+        self._forget()
+
+    def _forget(self) -> None:
+        # A node is a unit with a set of skipped candidates.  Node 0 stands for units too long to remember.
+        self.nodes: dict[str, int] = {}
+        # Node reached from another (times 256) by skipping one more candidate, later than the others.
+        self.further: dict[int, int] = {}
+        # Piece numbers of every node, as int32 bytes, and how many candidates come up.
+        self.pieces: list[bytes] = [b""]
+        self.came_up = np.zeros(1, np.int64)
+
+    def _learn(self, units: list[str], keys: np.ndarray, until: np.ndarray) -> range:
+        """New nodes for units that skip what their keys say among the first ``until`` candidates."""
+        pieces, came_up = self.model.cut_units(units, self.dropout, keys, until)
+        self.pieces += pieces
+        self.came_up = np.concatenate([self.came_up, came_up])
+        return range(len(self.pieces) - len(pieces), len(self.pieces))
+
+    def _skip(self, every: list[str], node: np.ndarray, keys: np.ndarray) -> None:
+        """Moves ``node`` of every unit on to the set of candidates that it skips."""
+        limit = int(self.dropout * (1 << 32))
+        at, nth = np.arange(len(every)), np.zeros(len(every), np.int64)
+        while len(at):
+            skipping = []
+            while len(at):  # until each unit skips its next candidate or has none left
+                more = nth < self.came_up[node[at]]
+                at, nth = at[more], nth[more]
+                skip = _drawn(keys[at], nth.astype(np.uint64)) < limit
+                skipping.append((at[skip], nth[skip]))
+                at, nth = at[~skip], nth[~skip] + 1
+            at, nth = map(np.concatenate, zip(*skipping))
+            steps = (node[at] * 256 + nth).tolist()
+            new = {step: i for i, step in enumerate(steps) if step not in self.further}
+            if new:
+                first = np.fromiter(new.values(), np.int64, len(new))
+                self.further.update(zip(new, self._learn([every[i] for i in at[first]], keys[at[first]], nth[first] + 1)))
+            node[at] = np.fromiter(map(self.further.__getitem__, steps), np.int64, len(steps))
+            nth += 1
 
     def encode(self, texts: list[str], numbers: list[int]) -> list[np.ndarray]:
         """Piece numbers of every text; ``numbers`` tell apart texts that should vary."""
-        if sum(map(len, self.memory)) > REMEMBERED:
-            for units in self.memory:
-                units.clear()
+        if len(self.pieces) > REMEMBERED:
+            self._forget()
         cut = [_UNIT.findall(" " + text) for text in texts]
-        drawn = []
-        for number, units in zip(numbers, cut):
-            at = np.arange(len(units), dtype=np.uint64) + np.uint64((number * 0x9E3779B97F4A7C15 + self.seed) & _MASK)
-            mixed = ((at ^ (at >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(40)
-            drawn.append((mixed % np.uint64(self.variants)).astype(np.uint8).tobytes())
-        every, variants = [unit for units in cut for unit in units], np.frombuffer(b"".join(drawn), np.uint8)
-        for variant in range(self.variants):
-            self._learn(variant, compress(every, (variants == variant).tobytes()))
-        memory = self.memory
-        return [np.frombuffer(b"".join([memory[v][u] for v, u in zip(vs, units)]), np.int32)
-                for vs, units in zip(drawn, cut)]
+        every = [unit for units in cut for unit in units]
+        sizes = np.array([len(units) for units in cut], np.int64)
+        ends = np.cumsum(sizes)
+        starts = mix(np.array([(number + self.seed * 0xA0761D6478BD642F) & _MASK for number in numbers], np.uint64))
+        keys = mix(np.repeat(starts, sizes) + (np.arange(len(every)) - np.repeat(ends - sizes, sizes)).astype(np.uint64))
+        new = [unit for unit in set(every).difference(self.nodes) if len(unit) <= SHORT]
+        if new:
+            none = np.zeros(len(new), np.int64)
+            self.nodes.update(zip(new, self._learn(new, none.astype(np.uint64), none)))
+        node = np.fromiter(map(self.nodes.get, every, repeat(0)), np.int64, len(every))
+        if self.dropout:
+            self._skip(every, node, keys)
+        pieces = list(map(self.pieces.__getitem__, node.tolist()))
+        for i in np.flatnonzero(node == 0).tolist():
+            pieces[i] = np.array(self.model.encode_unit(every[i], self.dropout, int(keys[i])), np.int32).tobytes()
+        return [np.frombuffer(b"".join(pieces[end - size:end]), np.int32)
+                for size, end in zip(sizes.tolist(), ends.tolist())]
 
 
 @lru_cache(maxsize=2)
-def shared_encoder(model_path: str, dropout: float, seed: int, variants: int) -> Encoder:
+def shared_encoder(model_path: str, dropout: float, seed: int) -> Encoder:
     """One encoder for all tasks that a worker runs, so that it keeps what it remembers."""
-    return Encoder(MergeModel(model_path), dropout, seed, variants)
+    return Encoder(MergeModel(model_path), dropout, seed)
 
 
-def encode_documents(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text",
-                     dropout: float = DROPOUT, seed: int = 0, variants: int = VARIANTS) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, key: str | Sequence[str] = "doc_id", text: str = "text",
+                     dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
     """``docs`` with its text replaced by piece numbers, and a check that they decode to it.
 
     Adds ``pieces`` (array of int), ``n_pieces`` and ``lossless``, which is
-    true when decoding gives back the exact text.  Rows vary by ``key``; a
-    null key counts as 0.  A null text gives null pieces, 0 and true; an empty
+    true when decoding gives back the exact text.  Rows vary by ``key``, one
+    column or several, and by their text.  A null text gives null pieces, 0 and true; an empty
     text gives the single piece for the space put before every text.
     """
     kept = [c for c in docs.columns if c not in (text, "pieces", "n_pieces", "lossless")]
     number = "_number"
     numbered = docs.select(*kept, F.col(text).alias("_text"),
-                           F.coalesce(F.xxhash64(key), F.lit(0)).alias(number))
+                           F.xxhash64(*([key] if isinstance(key, str) else key), text).alias(number))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(model_path, dropout, seed, variants)
+        encoder = shared_encoder(model_path, dropout, seed)
         decode = encoder.model.decode
         for part in parts:
             texts = part.column(part.schema.get_field_index("_text"))

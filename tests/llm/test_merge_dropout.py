@@ -62,6 +62,35 @@ def test_dropout_varies_by_key_and_repeats_by_seed(model):
     assert len(M.Encoder(model, 1.0).encode(["word"], [0])[0]) == 5
 
 
+def test_short_words_vary_over_many_documents(model):
+    words = "of in to is at he we on as by".split()
+    encoder = M.Encoder(model, 0.1)
+    for word in words:
+        found = encoder.encode([word] * 500, list(range(500)))
+        assert len({tuple(pieces) for pieces in found}) > 1, word
+    long = encoder.encode(["considerable"] * 5000, list(range(5000)))
+    assert len({tuple(pieces) for pieces in long}) > 20
+
+
+@pytest.mark.parametrize("dropout", [0.1, 0.6])
+def test_remembered_pieces_are_those_of_each_word(model, dropout, monkeypatch):
+    asked = []
+    text = "international organisations and considerable 漢字 things " * 40
+    encoder = M.Encoder(model, dropout)
+    skip = encoder._skip
+    monkeypatch.setattr(encoder, "_skip", lambda every, node, keys: (asked.append((every, keys)), skip(every, node, keys)))
+    found = encoder.encode([text], [3])[0].tolist()
+    (every, keys), = asked
+    assert found == [p for unit, key in zip(every, keys.tolist()) for p in model.encode_unit(unit, dropout, key)]
+
+
+def test_copies_of_a_document_differ(spark, path):
+    docs = spark.createDataFrame([(1, i, "considerable international organisations " * 9) for i in range(2)],
+                                 "doc_id long, copy int, text string")
+    one, two = M.encode_documents(docs, path, key=["doc_id", "copy"]).collect()
+    assert one["pieces"] != two["pieces"]
+
+
 def test_documents(spark, path):
     rows = [(i, t, 1) for i, t in enumerate([None, *ODD_TEXTS])] + [(None, "no key", 2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
