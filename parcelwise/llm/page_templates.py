@@ -42,14 +42,16 @@ _INLINE = frozenset(
 _CONTAINERS = frozenset("article body div main section table tbody td tr".split())
 # Elements whose content is never article text.
 _SKIPPED = frozenset(
-    "aside audio button canvas datalist dialog fieldset footer form head iframe menu nav noscript object option "
-    "script select style svg template textarea title video".split())
+    "aside audio button canvas datalist dialog footer head iframe menu nav noscript object option script select "
+    "style svg template textarea title video".split())
 _RAW = frozenset("script style textarea title noscript iframe template".split())
-# Roles that pages give by class or id instead of by element.
+# Elements that are furniture, unless they turn out to hold the article.
+_DOUBTFUL = frozenset("fieldset form header".split())
+# The same by class, id or role: whole names only, since a layout may be called after what is beside the text.
 _SKIPPED_ROLE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|login|menu|modal|nav\w*|"
+    r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|login|menu|modal|nav\w*|"
     r"newsletter|notices?|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|signup|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+    r"subscribe|toolbar|widget)(?:$|\s)", re.IGNORECASE)
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 _ROLE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
@@ -60,12 +62,12 @@ class Block(NamedTuple):
     text: str
 
 
-def _opened(name: str, attributes: str, skipped: bool) -> tuple[str, str, bool]:
-    roles = " ".join(a or b or c for a, b, c in _ROLE.findall(attributes)) if attributes else ""
-    if not skipped and name != "body":
-        skipped = (name in _SKIPPED or "hidden" in attributes.lower().split()
-                   or bool(_SKIPPED_ROLE.search(roles)))
-    return name, re.sub(r"[\d\s]+", " ", f"{name} {roles}").strip().replace("/", "|"), skipped
+class _Open(NamedTuple):
+    """An open element; ``doubtful`` numbers the elements around it that may be furniture."""
+    name: str
+    label: str
+    skipped: bool
+    doubtful: tuple[int, ...]
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -73,38 +75,41 @@ def blocks_of(page: str) -> list[Block]:
 
     Character references are decoded and white space is collapsed.  Elements
     left open end with the element around them; stray end tags are ignored.
-    ``header`` counts as page furniture unless an ``article`` or ``main`` is
-    around it.
+    Forms, headers, hidden elements and those that are furniture by their
+    class count as text when they hold an ``article`` or ``main``, or most of
+    the page's text, and so does a ``header`` inside an ``article`` or ``main``.
     """
-    found: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []
+    found: list[tuple[Block, tuple[int, ...]]] = []
+    holds_article: list[bool] = []
+    stack: list[_Open] = []
     text: list[str] = []
-    place = ""
+    place, doubtful = "", ()
 
     def flush() -> None:
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
             text.clear()
             if joined:
-                found.append(Block(place, joined))
+                found.append((Block(place, joined), doubtful))
 
     at, size = 0, len(page)
     while at < size:
         token = _TOKEN.search(page, at)
         start, end = token.span() if token else (size, size)
-        if start > at and not (stack and stack[-1][2]):
+        if start > at and not (stack and stack[-1].skipped):
             text.append(page[at:start])
         at = end
         if not token or not token[2]:
             continue
         name = token[2].lower()
-        if name in _INLINE and not (stack and stack[-1][2]) and not (token[3] and _ROLE.search(token[3])):
+        if (name in _INLINE and not (stack and (stack[-1].skipped or stack[-1].doubtful))
+                and not (token[3] and _ROLE.search(token[3]))):
             continue  # plain inline markup neither splits nor hides text
         if name not in _INLINE:
             flush()
         if token[1]:
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
+                if stack[i].name == name:
                     del stack[i:]
                     break
         elif name in _RAW:
@@ -112,16 +117,35 @@ def blocks_of(page: str) -> list[Block]:
             at = closing.end() if closing else size
             continue
         elif name not in _VOID and not token[3].endswith("/"):
-            if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1][0] == name:
+            if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1].name == name:
                 stack.pop()
-            outer = bool(stack) and stack[-1][2]
-            opened = _opened(name, token[3], outer)
-            if name == "header" and not any(s[0] in ("article", "main") for s in stack):
-                opened = (name, opened[1], True)
-            stack.append(opened)
-        place = "/".join(s[1] for s in stack if s[0] in _CONTAINERS)
+            outer = stack[-1] if stack else _Open("", "", False, ())
+            roles = " ".join(a or b or c for a, b, c in _ROLE.findall(token[3])) if token[3] else ""
+            around = outer.doubtful
+            if name in ("article", "main"):
+                for i in around:
+                    holds_article[i] = True
+            elif name != "body" and (
+                    name in _DOUBTFUL and not (name == "header" and any(s.name in ("article", "main") for s in stack))
+                    or "hidden" in token[3].lower().split() or _SKIPPED_ROLE.search(roles)):
+                around = (*around, len(holds_article))
+                holds_article.append(False)
+            label = re.sub(r"[\d\s]+", " ", f"{name} {roles}").strip().replace("/", "|")
+            stack.append(_Open(name, label, outer.skipped or name in _SKIPPED, around))
+        now = stack[-1].doubtful if stack else ()
+        if now != doubtful:
+            flush()
+            doubtful = now
+        place = "/".join(s.label for s in stack if s.name in _CONTAINERS)
     flush()
-    return found
+    if not holds_article:
+        return [block for block, _ in found]
+    sizes = [0] * len(holds_article)
+    for block, around in found:
+        for i in around:
+            sizes[i] += len(block.text)
+    total = sum(len(block.text) for block, _ in found)
+    return [block for block, around in found if all(holds_article[i] or 2 * sizes[i] > total for i in around)]
 
 
 def _places(blocks: list[Block]) -> Counter[str]:

@@ -24,6 +24,20 @@ def test_articles_without_template(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found)
 
 
+def test_layouts_named_after_what_is_beside_the_text():
+    def text(page: str) -> str:
+        return " ".join(b.text for b in page_templates.blocks_of(page))
+
+    for name in ("content has-sidebar", "layout with-sidebar", "main-content no-sidebar", "post category-social"):
+        assert text(f'<body><div class="{name}"><p>Long story</p></div><div class="sidebar">Ad</div>') == "Long story"
+    assert text('<div class="widget"><article>The story</article></div><div class="widget">Most read</div>') == "The story"
+    assert text('<article class="social">Story</article>') == "Story"
+    assert text('<form><p>A long <b>st</b>ory</p><span class="share">Tell</span> ends</form><p>Short</p>') == (
+        "A long story ends Short")
+    assert text('<p>A long story <span class="share">Tell <i>all</i></span> ends</p><form>Search</form>') == (
+        "A long story ends")
+
+
 def test_odd_rows(spark):
     long = "many words " * 40_000
     rows = [(1, None, None, None), (2, "", "", None), (3, "https://a.example", "plain text &lt;here&gt;", None),
