@@ -1,12 +1,11 @@
 """Main text of web pages, by deducing the template that pages of a host share.
 
-Pages of one host are made from a template.  Its tokens (elements at their
-place in the page, and fixed blocks of text) occur in the same way on page
-after page, so tokens with equal occurrence vectors form one equivalence
-class, and the classes that most pages have are the template.  Classes nest:
-an element's place names the elements around it.  The innermost template
-container that holds nearly all text of the host's pages is its content
-region; what is left in the region's slots, after fixed text, is the article.
+Pages of one host are made from a template.  Its tokens (blocks of text at
+their place among the elements) occur in the same way on page after page, so
+tokens with equal occurrence vectors form one equivalence class.  A class is
+part of the template when it has enough words, more than half of the host's
+articles have it beyond chance, and its tokens come in the same order.  What a
+page has in the slots between these classes is its article.
 
 A vector over a host's pages is never built in one place: each page adds a
 hash to the token, and equal vectors have equal combined hashes.
@@ -22,17 +21,15 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.session import saved
 
-# A token is in the template when this share of the host's pages has it.
-TEMPLATE_SHARE = 0.5
-# Share of a host's text that its content region must hold.
-REGION_SHARE = 0.85
-# Text is taken as fixed only on hosts with this many different articles.
-MIN_ARTICLES = 20
+# Standard deviations by which a token must be on more than half of the articles.
+CERTAINTY = 3
+# Words that an equivalence class must have; smaller ones come about by chance.
+CLASS_WORDS = 3
 ROWS = 256
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -148,14 +145,14 @@ def blocks_of(page: str) -> list[Block]:
     return [block for block, around in found if all(holds_article[i] or 2 * sizes[i] > total for i in around)]
 
 
-def _places(blocks: list[Block]) -> Counter[str]:
-    """Characters of text inside every container."""
-    sizes: Counter[str] = Counter()
+def tokens_of(blocks: list[Block]) -> list[int]:
+    """A number for every block, by its place, its text and how often both came before on the page."""
+    seen: Counter[Block] = Counter()
+    out = []
     for block in blocks:
-        parts = block.place.split("/")
-        for i in range(1, len(parts) + 1):
-            sizes["/".join(parts[:i])] += len(block.text)
-    return sizes
+        out.append(hash_text(f"{seen[block]}\n{block.place}\n{block.text}"))
+        seen[block] += 1
+    return out
 
 
 def host_of(url):
@@ -163,11 +160,24 @@ def host_of(url):
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def _classes(tokens: DataFrame, *group: str) -> DataFrame:
+    """Equivalence classes with enough words, each a list of tokens in page order."""
+    return (tokens.groupBy(*group, "vector").agg(
+        F.sum("words").alias("words"), F.sort_array(F.collect_list(F.struct("position", "token"))).alias("tokens"))
+        .where(F.col("words") >= CLASS_WORDS).select(*group, "vector", F.col("tokens.token").alias("tokens")))
+
+
+def _usual(articles: Column, of: Column) -> Column:
+    """Whether more than half of all articles have a token, beyond chance."""
+    return 2 * articles - of >= CERTAINTY * F.sqrt(of)
+
+
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """One row per host: its content ``region`` and the ``fixed`` text blocks in it.
+    """One row per host with a template: its ``classes``, lists of tokens in page order.
 
     ``pages`` has ``host`` and ``html``.  Pages with the same text count as
-    one article, so copies do not turn an article into a template.
+    one article, so copies do not turn an article into a template.  A host
+    with few articles also has the classes that are usual over all hosts.
     """
     def tokens(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -175,36 +185,32 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
             for host, page in zip(part.column("host").to_pylist(), part.column("html")):
                 blocks = blocks_of(page.as_py())
                 article = hash_text("\n".join(b.text for b in blocks))
-                rows.append((host, article, "", 0, sum(len(b.text) for b in blocks)))
-                rows += ((host, article, place, 0, n) for place, n in _places(blocks).items() if place)
-                rows += ((host, article, place, block, 0) for place, block in
-                         {(b.place, hash_text(b.text)) for b in blocks})
+                rows.append((host, article, 0, 0, 0))
+                rows += ((host, article, token, i, len(block.text.split()))
+                         for i, (token, block) in enumerate(zip(tokens_of(blocks), blocks)))
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
-                pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()))],
-                names=["host", "article", "place", "block", "size"])
+                pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()))],
+                names=["host", "article", "token", "position", "words"])
 
     per_article = (pages.select("host", "html").mapInArrow(
-        tokens, "host string, article long, place string, block long, size long")
-        .groupBy("host", "article", "place", "block").agg(F.max("size").alias("size")))
-    seen = saved(per_article.groupBy("host", "place", "block").agg(
-        F.count(F.lit(1)).alias("articles"), F.sum("size").alias("size"),
-        F.bit_xor(F.xxhash64("article")).alias("vector")), "page-tokens")
-    hosts = seen.where("place = '' and block = 0").select(
-        "host", F.col("articles").alias("all_articles"), F.col("size").alias("all_text"))
-    # Equivalence classes: tokens of a host with one occurrence vector.
-    common = seen.join(hosts, "host").where(F.col("articles") >= TEMPLATE_SHARE * F.col("all_articles"))
-    classes = common.groupBy("host", "vector").agg(
-        F.max("all_text").alias("all_text"), F.max("all_articles").alias("all_articles"),
-        F.collect_list(F.when((F.col("block") == 0) & (F.col("place") != ""),
-                              F.struct(F.length("place").alias("depth"), "place", "size"))).alias("containers"),
-        F.collect_list(F.when(F.col("block") != 0, F.col("block"))).alias("blocks"))
-    inner = F.array_max(F.filter("containers", lambda c: c["size"] >= REGION_SHARE * F.col("all_text")))
-    return (classes.withColumn("region", inner).groupBy("host")
-            .agg(F.max("region")["place"].alias("region"), F.max("all_articles").alias("all_articles"),
-                 F.flatten(F.collect_list("blocks")).alias("blocks"))
-            .select("host", "region", F.when(F.col("all_articles") >= MIN_ARTICLES, F.col("blocks"))
-                    .otherwise(F.array().cast("array<bigint>")).alias("fixed")))
+        tokens, "host string, article long, token long, position long, words long")
+        .groupBy("host", "article", "token").agg(F.max("position").alias("position"), F.max("words").alias("words")))
+    seen = saved(per_article.groupBy("host", "token").agg(
+        F.count(F.lit(1)).alias("articles"), F.sum("position").alias("position"), F.max("words").alias("words"),
+        F.bit_xor(F.xxhash64("host", "article")).alias("vector")), "page-tokens")
+    # Read back from a table, so that Spark can split a host with many tokens in the join below.
+    hosts = saved(seen.where("token = 0").select("host", F.col("articles").alias("of")), "page-hosts")
+    counted = seen.where("token != 0").join(hosts, "host")
+    own = _classes(counted.where(_usual(F.col("articles"), F.col("of"))), "host")
+    # A single article does not tell what repeats, so such hosts take classes from others but give none.
+    shared = saved(_classes(counted.where("of > 1").groupBy("token").agg(
+        F.sum("articles").alias("articles"), F.sum("of").alias("of"), F.sum("position").alias("position"),
+        F.max("words").alias("words"), F.bit_xor("vector").alias("vector"))
+        .where(_usual(F.col("articles"), F.col("of")))), "page-classes")
+    # The first token of a class tells which hosts have it.
+    taken = seen.join(shared.withColumn("token", F.col("tokens")[0]), "token").select("host", "tokens")
+    return own.select("host", "tokens").unionByName(taken).groupBy("host").agg(F.collect_set("tokens").alias("classes"))
 
 
 def hash_text(text: str) -> int:
@@ -212,13 +218,17 @@ def hash_text(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest()) >> 1 or 1
 
 
-def main_text(page: str, region: str | None, fixed: set[int]) -> str:
-    """Text of the content region's slots; of the whole page, if it lacks the region."""
+def main_text(page: str, classes: list[list[int]] | None) -> str:
+    """Text in the slots of the template; a class that is not there whole and in order is text, too."""
     blocks = blocks_of(page)
-    if region:
-        inside = [b for b in blocks if b.place == region or b.place.startswith(region + "/")]
-        blocks = inside or blocks
-    return " ".join(b.text for b in blocks if not fixed or hash_text(b.text) not in fixed)
+    fixed: set[int] = set()
+    if classes:
+        places = {token: i for i, token in enumerate(tokens_of(blocks))}
+        for tokens in classes:
+            found = [places.get(token, -1) for token in tokens]
+            if found[0] >= 0 and all(a < b for a, b in zip(found, found[1:])):
+                fixed.update(found)
+    return " ".join(b.text for i, b in enumerate(blocks) if i not in fixed)
 
 
 def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -236,12 +246,12 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", page
         for part in parts:
             for at in range(0, len(part), ROWS):
                 few = part.slice(at, ROWS)
-                texts = [main_text(p.as_py(), region, set(fixed or ())) for p, region, fixed in zip(
-                    few.column("html"), few.column("region").to_pylist(), few.column("fixed").to_pylist())]
+                texts = [main_text(p.as_py(), classes) for p, classes in zip(
+                    few.column("html"), few.column("classes").to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [few.column("key"), few.column("url"), pa.array(texts, pa.string()),
                      pa.array([len(t) for t in texts], pa.int64())], names=[key, url, "text", "n_chars"])
 
     kinds = dict(read.dtypes)
-    return read.join(templates, "host", "left").select("key", "url", "html", "region", "fixed").mapInArrow(
+    return read.join(templates, "host", "left").select("key", "url", "html", "classes").mapInArrow(
         extract, f"`{key}` {kinds['key']}, `{url}` {kinds['url']}, text string, n_chars long")

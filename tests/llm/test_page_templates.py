@@ -24,6 +24,30 @@ def test_articles_without_template(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found)
 
 
+def test_template_text_goes_and_all_other_text_stays(spark):
+    rows, expected = [], {}
+
+    def add(host: str, lead: str, body: str, notice: str = "<p>We use your data</p>", mark: str = "") -> None:
+        i = len(rows)
+        rows.append((i, f"https://{host}.example/{i}", f"{notice}<article><h1>Title {i}</h1><p>{lead}</p>"
+                     f'<div class="body">{body}</div>{mark}</article><p>All rights are ours</p>', None))
+        expected[i] = " ".join(x for x in (f"Title {i}", lead, body, mark[3:-4]) if x)
+
+    for i in range(16):  # fewer articles than a large site has; "Exclusive" on most of them is a class too small
+        add("some", f"Lead {i}", f"long text {i} " * 50, mark="<p>Exclusive</p>" if i else "")
+    add("single", "Lead", "long text " * 50)  # known from the other host only
+    expected = {i: " ".join(text.split()) for i, text in expected.items()}
+    found = page_templates.extract_pages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["page_id"]: r["text"] for r in found} == expected
+
+
+def test_class_out_of_order_is_text():
+    blocks = page_templates.blocks_of("<p>one two</p><p>three four</p><p>own</p>")
+    tokens = page_templates.tokens_of(blocks)
+    assert page_templates.main_text("<p>one two</p><p>three four</p><p>own</p>", [tokens[:2]]) == "own"
+    assert page_templates.main_text("<p>three four</p><p>one two</p><p>own</p>", [tokens[:2]]) == "three four one two own"
+
+
 def test_layouts_named_after_what_is_beside_the_text():
     def text(page: str) -> str:
         return " ".join(b.text for b in page_templates.blocks_of(page))
