@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.llm import (
+    byte_bpe,
     cotraining,
+    divergence,
     host_rules,
     jaccard_join,
     language_id,
@@ -18,6 +20,7 @@ from parcelwise.llm import (
     page_templates,
     secret_scan,
     vector_search,
+    whitening,
 )
 
 
@@ -30,6 +33,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_ranks() -> str:
+    """The rank file of the byte-level vocabulary in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words the training mix takes from every document, and when."""
     docs = _table(spark, root, "documents").select("doc_id", "text", "source")
@@ -98,3 +106,32 @@ def join_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The class of near copies of every document, and how many others it is linked to."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return jaccard_join.join_near_copies(docs).select("doc_id", "_near.class_id", "_near.n_links")
+
+
+def audit_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return divergence.audit_sources(_table(spark, root, "documents"))
+
+
+def encode_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's byte-level tokens and of what they decode to."""
+    encode, decode = byte_bpe.tokenizer(spark, byte_ranks())
+    return (_table(spark, root, "documents").select("doc_id", encode("text").alias("ids"))
+            .select("doc_id", "ids", decode("ids").alias("decoded"))
+            .select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                    F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def whiten_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the four directions in which vectors vary most, scaled to unit variance."""
+    vectors = _table(spark, root, "embeddings")
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    return (vectors.select("vec_id", model.transform(F.col("embedding")).alias("white"))
+            .where(F.col("white").isNotNull())
+            .select("vec_id", "white.deviation", F.posexplode("white.whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.element_at(F.lit(list(model.explained)), F.col("place") + 1).alias("explained"),
+                    F.lit(model.identity_error).cast("double").alias("identity_error")))
