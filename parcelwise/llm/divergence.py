@@ -33,7 +33,7 @@ GROUPS_PER_BLOCK = 64
 TERMS_PER_BLOCK = 16_384
 
 # Different words that a task counts before it hands the counts on.
-_HELD = 500_000
+_HELD = 1_000_000
 # Bytes of a text that are cut into words at a time.
 _CUT = 1 << 22
 # Makes A-Z small and turns all that is no part of a word into spaces.
@@ -91,9 +91,13 @@ def count_terms(docs: DataFrame, text: str = "text", lang: str = "lang", source:
 
 
 def _share(count: Column, total: Column, kinds: Column) -> Column:
-    """A smoothed share in billionths, 1 at least; exact also where 64 bits are too few."""
-    whole = F.greatest(total + 2 * kinds, F.lit(1)).cast("decimal(20,0)")
-    return 1 + F.call_function("div", F.lit(10**9).cast("decimal(10,0)") * (count + 2).cast("decimal(20,0)"), whole)
+    """``1 + floor(10^9 (count + 2) / (total + 2 kinds))``, by long division in 64 bits."""
+    whole = F.greatest(total + 2 * kinds, F.lit(1))
+    share, left = F.lit(0), count + 2
+    for _ in range(3):
+        share = share * 1000 + F.call_function("div", left * 1000, whole)
+        left = left * 1000 % whole
+    return share + 1
 
 
 def _part(p: Column, q: Column) -> Column:
@@ -143,38 +147,35 @@ def audit_sources(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     words every value is 0.  An empty table gives no rows.
     """
     counts = saved(count_terms(docs, text, lang, source), "term-counts")
-    of_term = Window.partitionBy("lang", "term")
-    common = saved(counts.select("lang", "source", "term", "n", F.sum("docs").over(of_term).alias("all_docs"),
-                                 F.sum("n").over(of_term).alias("all_n"),
-                                 F.row_number().over(of_term.orderBy("source")).alias("nth"))
-                   .where(F.col("all_docs") >= min_docs), "common-terms")
-
-    # Every source and language, also those without a common word.  The tables are read back, so
-    # that joins know their size and a language with many rows can be split.
-    groups = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"),
-                         F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source")).distinct()
-    of_lang = common.groupBy("lang").agg(F.count_if(F.col("nth") == 1).alias("kinds"), F.sum("n").alias("lang_total"))
+
+    # Each common word has a block and a place in it.  Small tables are read back, so that joins
+    # know their size and a language with many rows can be split.
+    common = saved(counts.groupBy("lang", "term").agg(F.sum("n").alias("all_n"), F.sum("docs").alias("docs"))
+                   .where(F.col("docs") >= min_docs).drop("docs"), "common-terms")
+    langs = saved(common.groupBy("lang").agg(F.count(F.lit(1)).alias("kinds"), F.sum("all_n").alias("lang_total")),
+                  "term-languages")
+    term_blocks = F.greatest(F.lit(1), F.ceil(F.col("kinds") / TERMS_PER_BLOCK)).cast("int")
+    in_block = Window.partitionBy("lang", "term_block")
+    terms = saved(common.join(langs, "lang")
+                  .select("lang", "term", "all_n", F.pmod(F.xxhash64("term"), term_blocks).cast("int").alias("term_block"))
+                  .withColumn("place", F.row_number().over(in_block.orderBy("term")) - 1), "term-places")
+    sizes = terms.groupBy("lang", "term_block").agg(F.count(F.lit(1)).alias("size"))
+    counts = saved(counts.drop("docs").join(terms, ["lang", "term"]), "common-counts")
+
+    # Every source of every language, also those without a common word.
     by_name = Window.partitionBy("lang").orderBy("source")
     groups = saved(
-        groups.join(common.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
-        .join(of_lang, "lang", "left").na.fill(0, ["total", "kinds", "lang_total"])
+        docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"),
+                    F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source")).distinct()
+        .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
+        .join(langs, "lang", "left").na.fill(0, ["total", "kinds", "lang_total"])
         .withColumn("group_block", F.floor((F.row_number().over(by_name) - 1) / GROUPS_PER_BLOCK).cast("int"))
         .withColumn("group_blocks", F.ceil(F.count(F.lit(1)).over(Window.partitionBy("lang")) / GROUPS_PER_BLOCK).cast("int"))
-        .withColumn("term_blocks", F.greatest(F.lit(1), F.ceil(F.col("kinds") / TERMS_PER_BLOCK)).cast("int")),
-        "source-groups")
-
-    # Each common word has a block and a place in it.
-    terms = (common.where("nth = 1").select("lang", "term")
-             .join(groups.select("lang", "term_blocks").distinct(), "lang")
-             .withColumn("term_block", F.pmod(F.xxhash64("term"), F.col("term_blocks")).cast("int")))
-    in_block = Window.partitionBy("lang", "term_block")
-    terms = saved(terms.select("lang", "term", "term_block",
-                               (F.row_number().over(in_block.orderBy("term")) - 1).alias("place")), "term-places")
-    sizes = terms.groupBy("lang", "term_block").agg(F.count(F.lit(1)).alias("size"))
+        .withColumn("term_blocks", term_blocks), "source-groups")
 
-    shares = (common.join(groups, ["lang", "source"])
+    shares = (counts.join(groups.select("lang", "source", "total", "kinds", "lang_total"), ["lang", "source"])
               .withColumn("share", _share(F.col("n"), F.col("total"), F.col("kinds"))))
-    slices = (shares.join(terms, ["lang", "term"]).groupBy("lang", "source", "term_block")
+    slices = (shares.groupBy("lang", "source", "term_block")
               .agg(F.collect_list(F.struct("place", "share")).alias("held"))
               .select("lang", "source", "term_block", F.col("held.place").alias("places"),
                       F.col("held.share").alias("shares")))
