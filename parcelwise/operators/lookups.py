@@ -14,11 +14,15 @@ otherwise share the NULL key and land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions import responses as R
 from parcelwise.functions.columns import keep_rows, salted_key
+from parcelwise.operators import timelines
+from parcelwise.operators.previous import RANGES
+from parcelwise.operators.ranges import cut_points
+from parcelwise.session import saved
 
 
 def latest_per_key(df: DataFrame, key: str, order_by: str = "fetch_seq") -> DataFrame:
@@ -195,6 +199,33 @@ def resolve_assessments(matches: DataFrame, properties: DataFrame, taxes: DataFr
     return lookup_trace(matches, properties, taxes).select("full_address", "tax_assessed_value")
 
 
+def assessment_history(matches: DataFrame, properties: DataFrame, taxes: DataFrame) -> DataFrame:
+    """The periods during which each searched address had each resolved value.
+
+    At any moment an address has the value that :func:`resolve_assessments`
+    gives for the responses fetched until then.  Periods have ``full_address``,
+    ``valid_from``, ``valid_to`` (null for the last) and
+    ``tax_assessed_value``, which differs between neighbours.
+    """
+    def fetched(responses: DataFrame, key: str, skip_chars: int, value: Column, name: str) -> DataFrame:
+        parsed = responses.withColumn("_v", R.parse_body("body", skip_chars))
+        return saved(parsed.select(key, "fetch_seq", F.unix_micros("fetched_at").alias("at"), value.alias("value")), name)
+
+    ok = R.readable("status_code", "_v")
+    found = fetched(matches, "full_address", R.MATCH_PREFIX_CHARS, F.when(ok, R.match_url("_v")), "searches")
+    pages = fetched(properties, "url", 0, F.when(ok & (R.response_code("_v") == 200), R.property_id("_v")), "pages")
+    # In a struct, an unknown value differs from a property without any public record.
+    records = fetched(taxes, "property_id", 0, F.struct(R.tax_value_or_failure("status_code", "_v").alias("value")), "records")
+
+    cuts = cut_points(found.select("at").unionByName(pages.select("at")).unionByName(records.select("at")), "at", RANGES)
+    urls, ids, values = (saved(timelines.latest_known(table, key, "fetch_seq", "value", cuts), f"{key}-timeline")
+                         for table, key in ((found, "full_address"), (pages, "url"), (records, "property_id")))
+    resolved = timelines.follow(saved(timelines.follow(urls, ids, cuts), "ids-timeline"), values, cuts)
+    known = resolved.select("key", "at", F.when(F.col("value").isNull(), F.lit(-1.0)).otherwise(F.col("value.value")).alias("value"))
+    return (timelines.periods(saved(known, "values-timeline"), cuts)
+            .select(F.col("key").alias("full_address"), "valid_from", "valid_to", F.col("value").alias("tax_assessed_value")))
+
+
 def flatten_results(results: DataFrame, map_col: str = "result", order_by: str = "fetch_seq") -> DataFrame:
     """Explode address-to-value maps and keep each address's last result.
 

@@ -27,16 +27,17 @@ RANGES = 512
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str],
-                  ranges: int = RANGES) -> DataFrame:
+                  ranges: int = RANGES, cuts: list[float] | None = None) -> DataFrame:
     """Adds ``previous_<c>`` for each of ``columns`` and ``has_previous``.
 
     The previous row is the one just before in ``order`` among the rows of
     the same ``keys`` (NULL keys form one key, as in grouping).  ``order``
     must be unique within a key and never NULL.  ``has_previous`` is false
     only for a key's first row; the previous values themselves may be NULL.
+    ``cuts``, when known, are the points between ranges.
     """
     keys = list(keys)
-    cuts = cut_points(df, order, ranges)
+    cuts = cut_points(df, order, ranges) if cuts is None else cuts
     row = F.struct(*[F.col(c) for c in columns])
     ranged = range_index(df, order, cuts)
     within = Window.partitionBy(*keys, "_range").orderBy(order)

@@ -318,6 +318,11 @@ GROUP BY h.date
 """
 
 
+def assessment_history(spark: SparkSession, root: str) -> DataFrame:
+    """For each searched address, from when to when each assessed value was the known one."""
+    return L.assessment_history(*(_t(spark, root, t) for t in ("match_responses", "property_responses", "tax_responses")))
+
+
 def address_variant_groups(spark: SparkSession, root: str) -> DataFrame:
     """Searched addresses grouped when their lookups lead to the same url or property.
 
