@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.operators import search as Q
+from parcelwise.operators.comparables import similar_medians
 from parcelwise.operators.medians import exact_medians
 from parcelwise.sources.tables import read_table
 
@@ -64,6 +65,16 @@ def price_per_sqft_by_region(spark: SparkSession, root: str) -> DataFrame:
                         F.col("ppsf_mean").alias("mean_ppsf"), F.col("ppsf_median").alias("median_ppsf"))
 
 
+def comparable_price_gap(spark: SparkSession, root: str) -> DataFrame:
+    """How far each listing's price per square foot is above or below that of similar ones nearby."""
+    priced = _catalog(spark, root).where((F.col("price") > 0) & ~F.isnan("price") & (F.col("sqft") > 0))
+    homes = priced.select("listing_id", "city", "state", "property_type", "sqft",
+                          (F.col("price") / F.col("sqft")).alias("price_per_sqft"))
+    return similar_medians(homes, ["city", "state", "property_type"], "sqft", "price_per_sqft").select(
+        "listing_id", "price_per_sqft", "comparables", F.col("median").alias("median_price_per_sqft"),
+        (F.col("price_per_sqft") / F.col("median") - 1).alias("gap"))
+
+
 _DEFAULT_WHERE = """
   price <= 800000 AND sqft BETWEEN 1700 AND 3000 AND beds BETWEEN 2 AND 4 AND baths >= 2
   AND (hoa IS NULL OR hoa <= 150)
@@ -133,3 +144,13 @@ SELECT region_id, property_type, count(*) AS listings, avg(price / sqft) AS mean
 FROM listing_catalog WHERE price IS NOT NULL AND sqft > 0
 GROUP BY region_id, property_type
 """
+
+COMPARABLE_PRICE_GAP_SQL = """
+WITH h AS (SELECT listing_id, city, state, property_type, CAST(sqft AS BIGINT) AS sqft, price / sqft AS ppsf
+           FROM listing_catalog WHERE price > 0 AND NOT isnan(price) AND sqft > 0),
+c AS (SELECT a.listing_id, any_value(a.ppsf) AS ppsf, count(b.listing_id) AS comparables, median(b.ppsf) AS middle
+      FROM h a LEFT JOIN h b ON a.city = b.city AND a.state = b.state AND a.property_type = b.property_type
+                            AND 10 * abs(a.sqft - b.sqft) <= a.sqft AND a.listing_id <> b.listing_id
+      GROUP BY a.listing_id)
+SELECT listing_id, ppsf AS price_per_sqft, comparables, middle AS median_price_per_sqft, ppsf / middle - 1 AS gap FROM c
+"""
