@@ -40,13 +40,14 @@ _HASH = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PairTable:
-    """Which token two neighbouring tokens join into: a hash table with linear probing."""
+    """Which token two neighbouring tokens join into, or ``none``: a hash table with linear probing."""
 
-    def __init__(self, left: np.ndarray, right: np.ndarray, joined: np.ndarray):
+    def __init__(self, left: np.ndarray, right: np.ndarray, joined: np.ndarray, none: int = _NONE):
+        self._none = none
         keys = self._key(left, right)
         self._bits = max(4, int(4 * len(keys)).bit_length())
         self._keys = np.full(1 << self._bits, -1, np.int64)
-        self._joined = np.full(1 << self._bits, _NONE, np.int32)
+        self._joined = np.full(1 << self._bits, none, np.int32)
         slot = self._slot(keys)
         while len(keys):
             first = np.zeros(len(keys), bool)
@@ -65,10 +66,10 @@ class PairTable:
         return ((keys.astype(np.uint64) * _HASH) >> np.uint64(64 - self._bits)).astype(np.int64)
 
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The token of each pair, or ``_NONE`` where the two do not join."""
+        """The token of each pair, or ``none`` where the two do not join."""
         keys = self._key(left, right)
         slot = self._slot(keys)
-        found = np.full(len(keys), _NONE, np.int32)
+        found = np.full(len(keys), self._none, np.int32)
         open_keys = np.arange(len(keys))
         while len(open_keys):
             there = self._keys[slot]

@@ -9,9 +9,9 @@ same pieces.  Every segmentation decodes to the exact text.
 
 Pieces never span a word end, so a text is encoded unit by unit, where a unit
 is a word with the spaces before it.  The pieces of a unit depend only on which
-of its candidates are skipped, so a worker remembers them for each such set it
-has met.  The agendas of all new units and sets of a batch are worked off
-together with numpy.
+of its candidates are skipped.  A worker remembers units without skipped
+candidates; the agendas of new units, and of all sets of skipped candidates in a
+batch, are worked off together with numpy.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import re
 from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +28,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelwise.llm.byte_bpe import PairTable
 from parcelwise.llm.words import mix
 
 SPACE = "▁"
 DROPOUT = 0.1
-# Units and sets of skipped candidates whose pieces a worker remembers.
-REMEMBERED = 600_000
+# Units whose pieces a worker remembers.
+REMEMBERED = 400_000
 # Units up to this length are encoded together and remembered, longer ones are encoded on their own.
 SHORT = 32
-# Characters of units that are encoded together.
-TOGETHER = 1 << 16
+# Units that are encoded together.
+TOGETHER = 1 << 14
 # Rows handed back to Spark at a time.
 ROWS = 256
 
@@ -141,22 +142,24 @@ class MergeModel:
         return out, came_up
 
     @cached_property
-    def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Piece of every character, all pairs of pieces that merge, what they give, and its score."""
+    def _tables(self) -> tuple[np.ndarray, PairTable, np.ndarray]:
+        """Piece of every character, what pairs of pieces merge into, and the score of every piece.
+
+        The last score, which stands for no piece, is infinite.
+        """
         number = {piece: i for piece, (_, i) in self.ranks.items()}
         single = np.full(0x110000, -1, np.int32)
         for piece, i in number.items():
             if len(piece) == 1 and piece != SPACE:
                 single[ord(piece)] = i
         single[ord(" ")] = number.get(SPACE, -1)
-        pairs = np.array(sorted(
-            (number[piece[:cut]] * len(self.bytes_of) + number[piece[cut:]], i)
-            for piece, i in number.items() for cut in range(1, len(piece))
-            if piece[:cut] in number and piece[cut:] in number) or [(-1, 0)], np.int64)
-        score = np.zeros(len(self.bytes_of), np.float32)
+        pairs = np.array([(number[piece[:cut]], number[piece[cut:]], i)
+                          for piece, i in number.items() for cut in range(1, len(piece))
+                          if piece[:cut] in number and piece[cut:] in number], np.int32).reshape(-1, 3)
+        score = np.full(len(self.bytes_of) + 1, np.inf, np.float32)
         for rank, i in self.ranks.values():
             score[i] = rank
-        return single, pairs[:, 0].copy(), pairs[:, 1].copy(), score
+        return single, PairTable(*pairs.T, none=len(self.bytes_of)), score
 
     @cached_property
     def _simple(self) -> bool:
@@ -174,83 +177,118 @@ class MergeModel:
         Every unit has its own key, and skips none after its first ``until`` candidates.
         """
         came_up = np.zeros(len(units), np.int64)
-        found: dict[int, bytes] = {}
+        found: list[bytes | None] = [None] * len(units)
         single = self._tables[0]
-        short = [i for i, unit in enumerate(units) if len(unit) <= SHORT] if self._simple else []
-        short.sort(key=lambda i: len(units[i]))
-        for at in range(0, len(short), TOGETHER // SHORT):
-            some = short[at:at + TOGETHER // SHORT]
-            sizes = np.array([len(units[i]) for i in some])
-            symbols = single[np.frombuffer("".join([units[i] for i in some]).encode("utf-32-le", "surrogatepass"),
-                                           np.uint32)]
+        lengths = np.fromiter(map(len, units), np.int64, len(units))
+        short = np.argsort(lengths, kind="stable")[:np.count_nonzero(lengths <= SHORT) if self._simple else 0]
+        for at in range(0, len(short), TOGETHER):
+            rows = short[at:at + TOGETHER]
+            sizes = lengths[rows]
+            text = "".join(map(units.__getitem__, rows.tolist()))
+            symbols = single[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
             known = np.minimum.reduceat(symbols, np.cumsum(sizes) - sizes) >= 0
-            rows = np.array(some)[known]
+            rows = rows[known]
             numbers, came_up[rows] = self._merged(sizes[known], symbols[np.repeat(known, sizes)], dropout,
                                                   keys[rows], until[rows])
-            found.update(zip(rows.tolist(), numbers))
+            for i, pieces in zip(rows.tolist(), numbers):
+                found[i] = pieces
         for i, unit in enumerate(units):
-            if i not in found:
+            if found[i] is None:
                 pieces, came_up[i] = self._cut_unit(unit, dropout, int(keys[i]), int(until[i]))
                 found[i] = np.array(pieces, np.int32).tobytes()
-        return [found[i] for i in range(len(units))], came_up
+        return found, came_up
 
     def _merged(self, sizes: np.ndarray, symbols: np.ndarray, dropout: float, keys: np.ndarray,
                 until: np.ndarray) -> tuple[list[bytes], np.ndarray]:
         """Works off the agendas of all units at once, one candidate of each unit at a time."""
-        _, pairs, merged, score = self._tables
-        width = int(sizes.max(initial=0))
-        # The last column stands for the end of a unit.
-        part = np.full((len(sizes), width + 1), -1, np.int32)
-        part[:, :width][np.arange(width) < sizes[:, None]] = symbols
-        after = np.tile(np.arange(1, width + 2, dtype=np.int32), (len(sizes), 1))
-        after[np.arange(len(sizes)), sizes - 1] = width
-        before = np.tile(np.arange(-1, width, dtype=np.int32), (len(sizes), 1))
+        _, pairs, score = self._tables
+        # Every unit has a row of cells, and one more for its end.  All arrays are flat.
+        width = int(sizes.max(initial=0)) + 1
+        none = len(score) - 1
+        starts = np.arange(len(sizes), dtype=np.int32) * np.int32(width)
+        cells = np.arange(len(sizes) * width, dtype=np.int32)
+        part = np.full(len(cells), -1, np.int32)
+        used = (np.arange(width) < sizes[:, None]).ravel()
+        part[used] = symbols
+        after, before = cells + np.int32(1), cells - np.int32(1)
+        after[starts + sizes - 1] = starts + np.int32(width - 1)
+        result = np.full(len(cells), none, np.int32)
+        inner = np.flatnonzero(used[:-1] & used[1:])
+        result[inner] = pairs.join(part[inner], part[inner + 1])
+        agenda = score[result]
         limit = int(dropout * (1 << 32))
-
-        def candidates(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            pair = left.astype(np.int64) * len(self.bytes_of) + right
-            place = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
-            piece = merged[place]
-            usable = (pairs[place] == pair) & (left >= 0) & (right >= 0)
-            return np.where(usable, score[piece], np.float32(np.inf)), piece
-
-        agenda, result = np.full(part.shape, np.inf, np.float32), np.zeros(part.shape, np.int32)
-        agenda[:, :-1], result[:, :-1] = candidates(part[:, :-1], part[:, 1:])
         came_up = np.zeros(len(sizes), np.int64)
         last = int(until.max(initial=0)) if limit else 0
-        open_rows = np.arange(len(sizes))
-        while len(open_rows):
-            left = agenda[open_rows].argmin(axis=1)
-            due = agenda[open_rows, left] < np.inf
-            row, left = open_rows[due], left[due]
-            open_rows = row
-            nth = int(came_up.max(initial=0))
-            came_up[row] += 1
+        rows = np.arange(len(sizes))
+        nth = 0
+        while len(rows):
+            left = starts[rows] + agenda.reshape(-1, width)[rows].argmin(axis=1).astype(np.int32)
+            due = agenda[left] < np.inf
+            rows, left = rows[due], left[due]
+            came_up[rows] = nth + 1
+            first = starts[rows]
             if nth < last:
-                skip = (until[row] > nth) & (_drawn(keys[row], nth) < limit)
-                agenda[row[skip], left[skip]] = np.inf
-                row, left = row[~skip], left[~skip]
-            right = after[row, left]
-            part[row, left] = result[row, left]
-            part[row, right] = -1
-            agenda[row, right] = np.inf
-            following = after[row, left] = after[row, right]
-            before[row, following] = left
-            agenda[row, left], result[row, left] = candidates(part[row, left], part[row, following])
-            previous = before[row, left]
-            inner = previous >= 0
-            r, p = row[inner], previous[inner]
-            agenda[r, p], result[r, p] = candidates(part[r, p], part[r, left[inner]])
+                skip = (until[rows] > nth) & (_drawn(keys[rows], nth) < limit)
+                agenda[left[skip]] = np.inf
+                left, first = left[~skip], first[~skip]
+            nth += 1
+            right = after[left]
+            part[left] = result[left]
+            part[right] = -1
+            agenda[right] = np.inf
+            following = after[right]
+            after[left] = following
+            before[following] = left
+            previous = before[left]
+            # The pairs on both sides of the merged piece are new candidates.
+            to_right, to_left = part[following] >= 0, previous >= first
+            agenda[left[~to_right]] = np.inf
+            place = np.concatenate([left[to_right], previous[to_left]])
+            piece = pairs.join(part[place], part[after[place]])
+            result[place] = piece
+            agenda[place] = score[piece]
         kept = part >= 0
         numbers = part[kept].tobytes()
-        ends = (4 * np.cumsum(kept.sum(axis=1))).tolist()
+        ends = (4 * np.cumsum(kept.reshape(-1, width).sum(axis=1))).tolist()
         return [numbers[a:b] for a, b in zip([0, *ends], ends)], came_up
 
+    @cached_property
+    def _spelled(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all pieces, and where those of each piece start and how many they are."""
+        sizes = np.fromiter(map(len, self.bytes_of), np.int64, len(self.bytes_of))
+        return np.frombuffer(b"".join(self.bytes_of), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+    def decode_many(self, texts: list[np.ndarray]) -> list[bytes]:
+        """The bytes of several texts from their piece numbers, without the space put before each start."""
+        if not texts:
+            return []
+        spelled, starts, sizes = self._spelled
+        ids = np.concatenate(texts)
+        ends = np.cumsum(sizes[ids])
+        place = np.repeat(starts[ids] - ends + sizes[ids], sizes[ids]) + np.arange(ends[-1] if len(ends) else 0)
+        joined = spelled[place].tobytes()
+        ends = np.concatenate([[0], ends])[np.cumsum([0, *map(len, texts)])].tolist()
+        return [joined[a + 1:b] for a, b in zip(ends, ends[1:])]
+
     def decode(self, ids) -> str:
         """The text of piece numbers, without the space put before its start."""
         return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode()
 
 
+class _Nodes(dict):
+    """Numbers of units.  A short one that is new gets the next number, a long one always 0."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, unit: str) -> int:
+        if len(unit) > SHORT:
+            return 0
+        self.new.append(unit)
+        self[unit] = number = len(self) + 1
+        return number
+
+
 class Encoder:
     """Encodes texts with merge-dropout; the same seed, text and number give the same pieces."""
 
@@ -262,7 +300,7 @@ class Encoder:
 
     def _forget(self) -> None:
         # A node is a unit with a set of skipped candidates.  Node 0 stands for units too long to remember.
-        self.nodes: dict[str, int] = {}
+        self.nodes = _Nodes()
         # Node reached from another (times 256) by skipping one more candidate, later than the others.
         self.further: dict[int, int] = {}
         # Piece numbers of every node, as int32 bytes, and how many candidates come up.
@@ -299,24 +337,28 @@ class Encoder:
 
     def encode(self, texts: list[str], numbers: list[int]) -> list[np.ndarray]:
         """Piece numbers of every text; ``numbers`` tell apart texts that should vary."""
-        if len(self.pieces) > REMEMBERED:
+        if len(self.nodes) > REMEMBERED:
             self._forget()
         cut = [_UNIT.findall(" " + text) for text in texts]
-        every = [unit for units in cut for unit in units]
+        every = list(chain.from_iterable(cut))
         sizes = np.array([len(units) for units in cut], np.int64)
         ends = np.cumsum(sizes)
         starts = mix(np.array([(number + self.seed * 0xA0761D6478BD642F) & _MASK for number in numbers], np.uint64))
         keys = mix(np.repeat(starts, sizes) + (np.arange(len(every)) - np.repeat(ends - sizes, sizes)).astype(np.uint64))
-        new = [unit for unit in set(every).difference(self.nodes) if len(unit) <= SHORT]
-        if new:
-            none = np.zeros(len(new), np.int64)
-            self.nodes.update(zip(new, self._learn(new, none.astype(np.uint64), none)))
-        node = np.fromiter(map(self.nodes.get, every, repeat(0)), np.int64, len(every))
+        node = np.fromiter(map(self.nodes.__getitem__, every), np.int64, len(every))
+        if self.nodes.new:
+            none = np.zeros(len(self.nodes.new), np.int64)
+            self._learn(self.nodes.new, none.astype(np.uint64), none)
+            self.nodes.new = []
         if self.dropout:
             self._skip(every, node, keys)
         pieces = list(map(self.pieces.__getitem__, node.tolist()))
         for i in np.flatnonzero(node == 0).tolist():
             pieces[i] = np.array(self.model.encode_unit(every[i], self.dropout, int(keys[i])), np.int32).tobytes()
+        # Sets of skipped candidates seldom come again outside of a batch.
+        self.further.clear()
+        del self.pieces[1 + len(self.nodes):]
+        self.came_up = self.came_up[:len(self.pieces)]
         return [np.frombuffer(b"".join(pieces[end - size:end]), np.int32)
                 for size, end in zip(sizes.tolist(), ends.tolist())]
 
@@ -343,7 +385,6 @@ def encode_documents(docs: DataFrame, model_path: str, key: str | Sequence[str]
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(model_path, dropout, seed)
-        decode = encoder.model.decode
         for part in parts:
             texts = part.column(part.schema.get_field_index("_text"))
             numbers = part.column(part.schema.get_field_index(number))
@@ -355,7 +396,8 @@ def encode_documents(docs: DataFrame, model_path: str, key: str | Sequence[str]
                 for i, found in zip(given, encoder.encode([values[i] for i in given],
                                                           numbers.slice(at, ROWS).take(pa.array(given, pa.int64())).to_pylist())):
                     pieces[i] = found
-                lossless = [p is None or decode(p.tolist()) == value for p, value in zip(pieces, values)]
+                decoded = dict(zip(given, encoder.model.decode_many([pieces[i] for i in given])))
+                lossless = [value is None or decoded[i] == value.encode() for i, value in enumerate(values)]
                 sizes = np.array([0 if p is None else len(p) for p in pieces], np.int64)
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 joined = np.concatenate([p for p in pieces if p is not None] or [np.empty(0, np.int32)])
