@@ -21,7 +21,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from parcelwise.llm.host_rules import COUNTS, count_texts
 from parcelwise.llm.words import Texts, mix, text_slices
@@ -40,6 +39,8 @@ RIDGE = 1.0
 # Documents below this chance of good quality are rejected.
 MIN_SCORE = 0.25
 METADATA = ("source", "lang", "n_chars")
+# Rows scored at a time.
+ROWS = 512
 
 _CLASSES = [np.isin(np.arange(256), list(chars)) for chars in (
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:", b"!?", b"#*$%&", b"|<>{}", b"\n")]
@@ -220,26 +221,23 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
                     (matrix(pool, "text"), matrix(pool, "page")))
 
 
-def score_documents(docs: DataFrame, model: Model, text: str = "text", metadata: Sequence[str] = METADATA,
-                    keep: Sequence[str] | None = None) -> DataFrame:
-    """The columns ``keep`` (all, if None) of every row, and a struct ``_quality``.
+def score_documents(docs: DataFrame, model: Model, text: str = "text", metadata: Sequence[str] = METADATA) -> DataFrame:
+    """``docs`` with a struct ``_quality`` for every row.
 
     ``_quality`` holds ``by_text``, ``by_page`` and ``score``, the chances of
     good quality by each view and by both.  A null text counts as empty, and a
     null metadata value as a value of its own.
     """
-    kept = [c for c in (docs.columns if keep is None else keep) if c != "_quality"]
     fields = ("by_text", "by_page", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            scores = shared.value.scores(*_views(part, text, metadata))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(part.schema.get_field_index(c)) for c in kept]
-                + [pa.StructArray.from_arrays([pa.array(s.astype(float)) for s in scores], fields)],
-                names=[*kept, "_quality"])
-
-    schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField("_quality", T.StructType(
-        [T.StructField(f, T.DoubleType()) for f in fields]))])
-    return docs.select(*dict.fromkeys([*kept, text, *metadata])).mapInArrow(batches, schema)
+    @F.arrow_udf("struct<by_text: double, by_page: double, score: double>")
+    def score(parts: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in parts:
+            rows = pa.RecordBatch.from_arrays(list(columns), names=[text, *metadata])
+            scores = [shared.value.scores(*_views(rows.slice(at, ROWS), text, metadata))
+                      for at in range(0, len(rows), ROWS)] or [[np.empty(0)] * 3]
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(s).astype(float)) for s in zip(*scores)], fields)
+
+    # Spark evaluates a deterministic function anew for a filter on its result.
+    return docs.withColumn("_quality", score.asNondeterministic()(text, *metadata))

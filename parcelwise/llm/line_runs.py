@@ -11,7 +11,8 @@ Only prefixes of at least ``min_words`` words matter.  Each place looks up the
 shortest such prefix, and each line the shortest such run that ends with it,
 so a repeated run is covered from its first to its last line however long it
 is, and the doubling stops at ``min_words`` lines.  The first copy of an
-interval's prefix stays, later ones are deleted.
+interval's prefix stays, later ones are deleted.  Of a later copy that
+overlaps the first one, only the lines after the first copy go.
 """
 
 from __future__ import annotations
@@ -122,7 +123,7 @@ def _prefixes(suffixes: DataFrame, length: int) -> DataFrame:
 
 
 def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(key, version, at, size)`` of every run of lines with an earlier copy.
+    """``(key, version, at, size)`` of every run of lines with an earlier copy, without lines of the first copy.
 
     ``docs`` has ``key``, ``version`` and ``text``; documents are in order of
     key and version, and ``at`` counts the lines with a word.
@@ -144,8 +145,12 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     place = F.struct("key", "version", "at")
     intervals = saved(prefixes.groupBy("size", "rank", "last").agg(
         F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "intervals")
-    return (prefixes.join(intervals, ["size", "rank", "last"])
-            .where(~place.eqNullSafe(F.col("first"))).select("key", "version", "at", "size"))
+    # Lines by which the first copy reaches into a later one.
+    first_end = F.col("first.at") + F.col("size")
+    overlap = F.when(F.col("key").eqNullSafe(F.col("first.key")) & (F.col("version") == F.col("first.version")),
+                     F.greatest(first_end - F.col("at"), F.lit(0))).otherwise(0)
+    return (prefixes.join(intervals, ["size", "rank", "last"]).where(~place.eqNullSafe(F.col("first")))
+            .select("key", "version", (F.col("at") + overlap).alias("at"), (F.col("size") - overlap).alias("size")))
 
 
 def cut_lines(text: str, runs: list[tuple[int, int]]) -> tuple[str, int]:

@@ -108,7 +108,8 @@ class Whitening:
                     names=["deviation", "whitened"], mask=pa.array(np.isin(np.arange(len(part)), given, invert=True)))
 
         cells = quantised(vector, self.scale)
-        return project(F.when(F.size(cells) == dims, cells))
+        # Spark evaluates a deterministic function anew for a filter on its result.
+        return project.asNondeterministic()(F.when(F.size(cells) == dims, cells))
 
 
 def fit(vectors: DataFrame, vector: str = "embedding", scale: float = SCALE,

@@ -3,8 +3,10 @@
 Python loops over words would dominate every job that looks at each word of a
 corpus.  Here the UTF-8 bytes of many texts are handled at once: a prefix sum
 of ``value(byte) * P^i`` modulo 2^64 gives the hash of any byte range from its
-two ends, since ``P`` is odd and so has an inverse.  Equal byte ranges have
-equal hashes; different ones collide with a chance of about 2^-50.
+two ends, since ``P`` is odd and so has an inverse.  Some regular strings collide
+under every such sum, so a second sum modulo the prime 2^31 - 1 goes into each
+hash as well.  Equal byte ranges have equal hashes; different ones collide with a
+chance of about 2^-50, and of 2^-31 for those regular strings.
 
 A word is a maximal run of characters other than space, tab, line feed,
 vertical tab, form feed and carriage return.
@@ -25,24 +27,36 @@ _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _VALUES = np.random.default_rng(20_071).integers(1, 2**64, 256, dtype=np.uint64)
 _IS_SPACE = np.isin(np.arange(256), SPACES)
-_powers: dict[str, np.ndarray] = {}
+_PRIME = 2**31 - 1
+_PRIME_BASE = 0x2545F491
+_PRIME_VALUES = _VALUES >> np.uint64(34)
+_powers: list[np.ndarray] = []
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
-    """``base^i`` modulo 2^64 for ``i < size``, by repeated doubling."""
+def _fold(values: np.ndarray) -> np.ndarray:
+    """Values below 2^62 reduced to at most 2^31, equal modulo the prime."""
+    for _ in range(2):
+        values = (values & np.uint64(_PRIME)) + (values >> np.uint64(31))
+    return values
+
+
+def _power_table(base: int, size: int, modulus: int) -> np.ndarray:
+    """``base^i`` for ``i < size``, by repeated doubling."""
     table = np.ones(1, dtype=np.uint64)
     step = base
     while len(table) < size:
-        table = np.concatenate([table, table * np.uint64(step)])
-        step = step * step % 2**64
+        more = table * np.uint64(step)
+        table = np.concatenate([table, more if modulus == 2**64 else _fold(more)])
+        step = step * step % modulus
     return table
 
 
-def _powers_for(size: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers.get("up", ())) < size:
-        _powers["up"] = _power_table(_BASE, size)
-        _powers["down"] = _power_table(pow(_BASE, -1, 2**64), size)
-    return _powers["up"], _powers["down"]
+def _powers_for(size: int) -> list[np.ndarray]:
+    """Powers of both bases and of their inverses."""
+    if not _powers or len(_powers[0]) < size:
+        _powers[:] = [_power_table(pow(base, sign, modulus), size, modulus)
+                      for base, modulus in ((_BASE, 2**64), (_PRIME_BASE, _PRIME)) for sign in (1, -1)]
+    return _powers
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -59,9 +73,11 @@ class Texts:
         self.data = data
         self.bounds = bounds
         self.count = len(bounds) - 1
-        up, self._down = _powers_for(len(data) + 1)
+        up, self._down, prime_up, self._prime_down = _powers_for(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_VALUES[data] * up[:len(data)], out=self._sums[1:])
+        self._prime_sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_fold(_PRIME_VALUES[data] * prime_up[:len(data)]), out=self._prime_sums[1:])
         word = ~_IS_SPACE[data]
         self.is_word = word
         before, after = np.empty_like(word), np.empty_like(word)
@@ -78,7 +94,9 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of each byte range."""
-        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts]
+        second = (self._prime_sums[ends] - self._prime_sums[starts]) % np.uint64(_PRIME)
+        second = _fold(second * self._prime_down[starts]) % np.uint64(_PRIME)
+        return mix(mix((self._sums[ends] - self._sums[starts]) * self._down[starts] + second)
                    + (ends - starts).astype(np.uint64))
 
     def word_hashes(self) -> np.ndarray:

@@ -10,22 +10,23 @@ SCHEMA = "doc_id long, text string, _rank int"
 
 
 def brute_force(docs: list[tuple[int, str]], min_words: int) -> dict[int, str]:
-    """Deletes every line inside a run of enough words that begins earlier as well."""
+    """Deletes every line of a run of enough words that begins earlier as well, but for those of its first copy."""
     places, lines = [], {}
     for key, text in sorted(docs):
         lines[key] = text.split("\n")
         places.append((key, [(i, line) for i, line in enumerate(lines[key]) if line.split()]))
     gone = {key: set() for key, _ in docs}
-    seen: set[tuple[str, ...]] = set()
+    seen: dict[tuple[str, ...], tuple[int, int]] = {}
     for key, worded in places:
         for start in range(len(worded)):
             for end in range(len(worded), start, -1):
                 run = tuple(line for _, line in worded[start:end])
                 if sum(len(line.split()) for line in run) < min_words:
                     break
-                if run in seen:
-                    gone[key] |= {i for i, _ in worded[start:end]}
-                seen.add(run)
+                first, at = seen.setdefault(run, (key, start))
+                if (first, at) != (key, start):
+                    kept = at + len(run) if first == key else 0
+                    gone[key] |= {i for i, _ in worded[max(start, kept):end]}
         for (a, _), (b, _) in zip(worded, worded[1:]):
             if {a, b} <= gone[key]:
                 gone[key] |= set(range(a, b))
@@ -71,3 +72,11 @@ def test_common_passage_stays_once(spark):
         F.lit(passage + "\n"), F.col("id").cast("string")).alias("text"))
     left = line_runs.remove_repeated_runs(docs).where(F.col("text").contains("common"))
     assert [r["doc_id"] for r in left.collect()] == [0]
+
+
+def test_first_copy_stays_whole(spark):
+    """Twenty equal lines of ten words hold a passage of fifty words that goes on and on."""
+    lines = ["ten words make a line that comes again and again"] * 20
+    docs = spark.createDataFrame([(1, "\n".join(lines), 0), (2, "\n".join(lines), 0)], SCHEMA)
+    found = {r["doc_id"]: r["text"] for r in line_runs.remove_repeated_runs(docs).collect()}
+    assert found == {1: "\n".join(lines[:5]), 2: ""}

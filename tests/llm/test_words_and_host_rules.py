@@ -77,3 +77,12 @@ def test_windows_stay_in_one_text(size):
         assert len(first) == sum(max(0, len(x.split()) - size + 1) for x in texts)
         if size == 3:
             assert hashes[0] == hashes[1]
+
+
+def test_regular_strings_have_different_hashes():
+    """These two collide under every sum of powers modulo 2^64."""
+    first = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    second = "".join("ba"[i.bit_count() % 2] for i in range(2048))
+    texts = next(W.text_slices(pa.array([first + " " + second + " " + first])))
+    hashes = texts.word_hashes()
+    assert hashes[0] == hashes[2] != hashes[1]
