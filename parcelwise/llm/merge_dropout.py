@@ -9,7 +9,7 @@ same pieces.  Every segmentation decodes to the exact text.
 
 Pieces never span a word end, so a text is encoded unit by unit, where a unit
 is a word with the spaces before it.  The pieces of a unit depend only on which
-of its candidates are skipped.  A worker remembers units without skipped
+of its candidates are skipped.  An encoder remembers units without skipped
 candidates; the agendas of new units, and of all sets of skipped candidates in a
 batch, are worked off together with numpy.
 """
@@ -33,8 +33,8 @@ from parcelwise.llm.words import mix
 
 SPACE = "▁"
 DROPOUT = 0.1
-# Units whose pieces a worker remembers.
-REMEMBERED = 400_000
+# Units whose pieces an encoder remembers.
+REMEMBERED = 250_000
 # Units up to this length are encoded together and remembered, longer ones are encoded on their own.
 SHORT = 32
 # Units that are encoded together.
@@ -364,9 +364,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def shared_encoder(model_path: str, dropout: float, seed: int) -> Encoder:
-    """One encoder for all tasks that a worker runs, so that it keeps what it remembers."""
-    return Encoder(MergeModel(model_path), dropout, seed)
+def shared_model(model_path: str) -> MergeModel:
+    """One model for all tasks that a worker runs."""
+    return MergeModel(model_path)
 
 
 def encode_documents(docs: DataFrame, model_path: str, key: str | Sequence[str] = "doc_id", text: str = "text",
@@ -384,7 +384,8 @@ def encode_documents(docs: DataFrame, model_path: str, key: str | Sequence[str]
                            F.xxhash64(*([key] if isinstance(key, str) else key), text).alias(number))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(model_path, dropout, seed)
+        # What an encoder remembers goes with the task, so that later jobs have the memory.
+        encoder = Encoder(shared_model(model_path), dropout, seed)
         for part in parts:
             texts = part.column(part.schema.get_field_index("_text"))
             numbers = part.column(part.schema.get_field_index(number))
