@@ -23,14 +23,17 @@ TAX_RECORDS_TYPE = ("array<struct<rollYear:int, taxableLandValue:double, "
 def parse_body(body: str | Column = "body", skip_chars: int = 0) -> Column:
     """The body as VARIANT, or NULL when it is not valid JSON.
 
-    The parser stops at the end of the first value, so the body is parsed as
-    the only element of a list, which text after it makes invalid.
+    The parser stops at the end of the first value.  So the body is parsed as
+    the first element of a list whose second one is a number made from the
+    body: text after the body breaks the list or hides that number.
     """
     b = col(body)
     if skip_chars:
         b = F.substring(b, skip_chars + 1, 1 << 30)
-    only = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(only) == 1, F.try_element_at(only, F.lit(1)))
+    mark = F.xxhash64(b).cast("string")
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), b, F.lit(","), mark, F.lit("]"))), "$", "array<variant>")
+    whole = F.try_variant_get(F.try_element_at(pair, F.lit(2)), "$", "string") == mark
+    return F.when((F.size(pair) == 2) & whole, F.try_element_at(pair, F.lit(1)))
 
 
 def readable(status: str | Column, parsed: str | Column) -> Column:
@@ -53,7 +56,11 @@ def match_url(parsed: str | Column) -> Column:
 
 
 def response_code(parsed: str | Column) -> Column:
-    return field(parsed, "$.payload.responseCode", "int")
+    """The response code; NULL when it is no whole number."""
+    given = field(parsed, "$.payload.responseCode", "variant")
+    number = F.try_variant_get(given, "$", "double")
+    whole = F.schema_of_variant(given).rlike("^(BIGINT|DECIMAL|DOUBLE)") & (number == F.floor(number))
+    return F.when(whole, F.try_variant_get(given, "$", "int"))
 
 
 def property_id(parsed: str | Column) -> Column:

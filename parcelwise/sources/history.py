@@ -89,8 +89,9 @@ def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Each file's own header names its columns: the five of a search export,
     ``tax_assessed_value`` and ``date``; others are ignored, and a file that
-    lacks one fails the job.  Null tokens count as in search exports.  Files
-    with equal headers are read together.
+    lacks one fails the job.  Null tokens count as in search exports, quoted
+    ones too, and a line with too few fields is padded with NULLs.  Files with
+    equal headers are read together.
     """
     lines = (spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
              .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at")))
@@ -105,8 +106,10 @@ def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
         if missing:
             raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}")
         schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
-        text = {to: null_token(F.col(f"c{names.index(source)}")) for to, source in wanted.items()}
-        rows = rows.unionByName(spark.read.schema(schema).options(**HISTORY_CSV_OPTIONS).csv(files).select(*[
+        fields = {to: F.col(f"c{names.index(source)}") for to, source in wanted.items()}
+        text = {to: F.when(field != _EMPTY, null_token(field)) for to, field in fields.items()}
+        options = {**HISTORY_CSV_OPTIONS, "emptyValue": _EMPTY, "mode": "PERMISSIVE"}
+        rows = rows.unionByName(spark.read.schema(schema).options(**options).csv(files).select(*[
             (to_price(t) if to in ("price", "tax_assessed_value") else t.cast(HISTORY_SCHEMA[to].dataType)).alias(to)
             for to, t in text.items()]))
     return rows

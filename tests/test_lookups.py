@@ -165,3 +165,19 @@ def test_addresses_linked_through_an_unsearched_url_form_one_group(spark, tmp_pa
                           f"url string, {fetched}").write.parquet(f"{tmp_path}/property_responses.parquet")
     rows = P.address_variant_groups(spark, str(tmp_path)).collect()
     assert sorted(map(tuple, rows)) == [("A", "A", 2), ("B", "A", 2), ("C", "C", 1)]
+
+
+@pytest.mark.parametrize("body,valid", [
+    ('{"a":1}', True), (' {"a":1}\n', True), ('{"a":1}] junk', False), ('{"a":1},2', False), ('{"a":1} {"b":2}', False),
+    ('{"a":1},', False), ("", False), (" ", False), ("1", True), ("null", True), ('{"a":', False), (None, False)])
+def test_only_whole_bodies_are_json(spark, body, valid):
+    from parcelwise.functions.responses import parse_body
+    table = spark.createDataFrame([(body,)], "body string")
+    assert table.select(parse_body("body").isNotNull()).first()[0] == valid
+
+
+@pytest.mark.parametrize("code,want", [("200", 200), ("200.0", 200), ("200.7", None), ('"200"', None), ("true", None), ("null", None)])
+def test_response_codes_are_whole_numbers(spark, code, want):
+    from parcelwise.functions.responses import parse_body, response_code
+    table = spark.createDataFrame([('{"payload":{"responseCode":%s}}' % code,)], "body string")
+    assert table.select(response_code(parse_body("body"))).first()[0] == want
