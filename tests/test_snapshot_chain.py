@@ -164,7 +164,7 @@ def test_csv_columns_are_found_by_each_files_header(spark, tmp_path):
     (tmp_path / "b.csv").unlink()
     (tmp_path / "a.csv").write_text(f'{HEADER},tax_assessed_value,date\n"",Alton,"NA",02001,"5",6,2025-03-01\n2 Elm,Alton\n')
     assert _rows(H.read_foreign_csv(spark, str(tmp_path))) == [
-        (None, "Alton", None, "02001", 5.0, 6.0, DAY), ("2 Elm", "Alton", None, None, None, None, None)]
+        ("2 Elm", "Alton", None, None, None, None, None), (None, "Alton", None, "02001", 5.0, 6.0, DAY)]
     (tmp_path / "c.csv").write_text(f"{HEADER},date\n")
     with pytest.raises(ValueError, match="tax_assessed_value"):
         H.read_foreign_csv(spark, str(tmp_path))
