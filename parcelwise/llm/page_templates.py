@@ -49,6 +49,8 @@ _SKIPPED_ROLE = re.compile(
     r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|login|menu|modal|nav\w*|"
     r"newsletter|notices?|pagination|popup|promo\w*|related|respond|share|sharing|sidebar|signup|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|\s)", re.IGNORECASE)
+# Furniture however long it is; comments also when each of them is marked up as an article.
+_NAMED_ROLE = re.compile(r"(?:^|\s)(?:(comments?|disqus)|ads?|advert\w*|menu|nav\w*)(?:$|\s)", re.IGNORECASE)
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 _ROLE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
@@ -62,7 +64,8 @@ class Block(NamedTuple):
 class _Open(NamedTuple):
     """An open element; ``doubtful`` numbers the elements around it that may be furniture."""
     name: str
-    label: str
+    # Stands for the containers around the content.
+    place: str
     skipped: bool
     doubtful: tuple[int, ...]
 
@@ -75,9 +78,12 @@ def blocks_of(page: str) -> list[Block]:
     Forms, headers, hidden elements and those that are furniture by their
     class count as text when they hold an ``article`` or ``main``, or most of
     the page's text, and so does a ``header`` inside an ``article`` or ``main``.
+    What is named as menu, advert or comments does not count for its length.
     """
     found: list[tuple[Block, tuple[int, ...]]] = []
     holds_article: list[bool] = []
+    named: list[re.Match | None] = []
+    open_names: Counter[str] = Counter()
     stack: list[_Open] = []
     text: list[str] = []
     place, doubtful = "", ()
@@ -105,35 +111,39 @@ def blocks_of(page: str) -> list[Block]:
         if name not in _INLINE:
             flush()
         if token[1]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i].name == name:
-                    del stack[i:]
+            while open_names[name]:
+                closed = stack.pop().name
+                open_names[closed] -= 1
+                if closed == name:
                     break
         elif name in _RAW:
             closing = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
             at = closing.end() if closing else size
             continue
-        elif name not in _VOID and not token[3].endswith("/"):
+        elif name not in _VOID:  # a slash at the end closes no HTML element
             if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1].name == name:
-                stack.pop()
+                open_names[stack.pop().name] -= 1
             outer = stack[-1] if stack else _Open("", "", False, ())
             roles = " ".join(a or b or c for a, b, c in _ROLE.findall(token[3])) if token[3] else ""
             around = outer.doubtful
             if name in ("article", "main"):
                 for i in around:
-                    holds_article[i] = True
+                    holds_article[i] = not (named[i] and named[i][1])
             elif name != "body" and (
                     name in _DOUBTFUL and not (name == "header" and any(s.name in ("article", "main") for s in stack))
                     or "hidden" in token[3].lower().split() or _SKIPPED_ROLE.search(roles)):
                 around = (*around, len(holds_article))
                 holds_article.append(False)
+                named.append(_NAMED_ROLE.search(roles))
             label = re.sub(r"[\d\s]+", " ", f"{name} {roles}").strip().replace("/", "|")
-            stack.append(_Open(name, label, outer.skipped or name in _SKIPPED, around))
+            within = str(hash_text(f"{outer.place}/{label}")) if name in _CONTAINERS else outer.place
+            open_names[name] += 1
+            stack.append(_Open(name, within, outer.skipped or name in _SKIPPED, around))
         now = stack[-1].doubtful if stack else ()
         if now != doubtful:
             flush()
             doubtful = now
-        place = "/".join(s.label for s in stack if s.name in _CONTAINERS)
+        place = stack[-1].place if stack else ""
     flush()
     if not holds_article:
         return [block for block, _ in found]
@@ -142,7 +152,8 @@ def blocks_of(page: str) -> list[Block]:
         for i in around:
             sizes[i] += len(block.text)
     total = sum(len(block.text) for block, _ in found)
-    return [block for block, around in found if all(holds_article[i] or 2 * sizes[i] > total for i in around)]
+    return [block for block, around in found
+            if all(holds_article[i] or not named[i] and 2 * sizes[i] > total for i in around)]
 
 
 def tokens_of(blocks: list[Block]) -> list[int]:

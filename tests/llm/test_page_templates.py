@@ -71,3 +71,21 @@ def test_odd_rows(spark):
     assert sorted((r["page_id"], r["text"]) for r in found) == [
         (1, ""), (2, ""), (3, "plain text <here>"), (4, "open tags"), (5, long.strip()), (5, long.strip())]
     assert page_templates.extract_pages(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_long_comments_and_adverts_are_no_text():
+    """Made-up remarks that are longer than the article above them."""
+    remark = "<article>A remark that goes on for longer than the article does.</article>" * 3
+    page = (f'<p>Short article.</p><div id="comments" class="comments">{remark}</div>'
+            f'<div class="ad">{"Buy this. " * 20}</div><form action=/search/>Find pages</form><p>Its end.</p>')
+    assert page_templates.main_text(page, None) == "Short article. Its end."
+
+
+def test_unclosed_elements_take_linear_time():
+    import time
+    took = []
+    for size in (2000, 32_000):
+        began = time.process_time()
+        page_templates.main_text("<div>a" * size + "</p>" * size, None)
+        took.append(time.process_time() - began)
+    assert took[1] < 80 * took[0]
