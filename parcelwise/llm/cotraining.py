@@ -192,7 +192,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
     others = (docs.where(F.col(key).isNotNull()).select(key).orderBy(order).limit(max_labelled + max_unlabelled)
               .select(F.col(key).alias("_key")).distinct()
               .join(labels.select(F.col(key).alias("_key")), "_key", "left_anti")
-              .select("_key", F.lit(-1).alias("_label")).limit(max_unlabelled))
+              .select("_key", F.lit(-1).alias("_label"))
+              .orderBy(F.xxhash64(F.lit(23), "_key")).limit(max_unlabelled))
     # Both samples have a fixed size, so they can be sent to every task.
     chosen = docs.select(key, text, *metadata).join(
         F.broadcast(some.unionByName(others)), F.col(key) == F.col("_key"))
@@ -208,8 +209,10 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
                 names=["label", "order", "text", "page"])
 
     rows = (chosen.withColumn("_order", order)
-            .mapInArrow(batches, "label int, order long, text binary, page binary").toArrow()
-            .sort_by([("order", "ascending"), ("label", "ascending"), ("text", "ascending")]))
+            .mapInArrow(batches, "label int, order long, text binary, page binary")
+            # Keys that repeat must not bring more rows to the driver.
+            .orderBy("order", "label", "text", "page").limit(max_labelled + max_unlabelled).toArrow()
+            .sort_by([("order", "ascending"), ("label", "ascending"), ("text", "ascending"), ("page", "ascending")]))
 
     def matrix(which: pa.Table, name: str) -> np.ndarray:
         joined = b"".join(which.column(name).to_pylist())

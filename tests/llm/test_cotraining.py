@@ -47,3 +47,11 @@ def test_odd_rows(spark, rows):
                   cotraining.score_documents(docs, cotraining.train(docs, labels)).collect()]
         assert scores == [0.5] * 54  # nothing is known without labels
     assert cotraining.score_documents(docs.limit(0), cotraining.Model(0.0)).collect() == []
+
+
+def test_order_of_rows_does_not_matter(spark, rows):
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(0, 900, 4)], "doc_id long, quality int")
+    first, second = (cotraining.train(d, labels, max_labelled=150, max_unlabelled=100)
+                     for d in (docs.repartition(2), docs.orderBy("text").repartition(5)))
+    assert (first.text.weights == second.text.weights).all() and (first.page.weights == second.page.weights).all()
