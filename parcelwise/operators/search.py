@@ -120,7 +120,7 @@ def all_pages(results: DataFrame, order_by: str = "listing_id",
     return ranked.withColumn("page_number", (F.floor((F.col("rank") - 1) / size) + 1).cast("int"))
 
 
-def _search_match(s: str, c: str) -> Column:
+def search_match(s: str, c: str) -> Column:
     """Condition tying a saved search (alias ``s``) to a listing (alias ``c``)."""
     def S(name: str) -> Column:
         return F.col(f"{s}.{name}")
@@ -158,7 +158,7 @@ def saved_search_matches(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     s, c = searches.alias("s"), catalog.alias("c")
     on = ((F.col("s.region_id") == F.col("c.region_id"))
           & (F.col("s.region_type") == F.col("c.region_type"))
-          & _search_match("s", "c"))
+          & search_match("s", "c"))
     return c.join(s, on, "inner").select("s.search_id", "s.page_size", "c.*")
 
 

@@ -50,6 +50,13 @@ def latest_known(responses: DataFrame, key: str, order: str, value: str | Column
             .select("key", "at", F.col("_new.value").alias("value")))
 
 
+def values_at(moments: DataFrame, timeline: DataFrame, cuts: list[float]) -> DataFrame:
+    """``moments`` (``key`` and ``at``) with the ``value`` each key has then; keys without a value yet are left out."""
+    states = timeline.select("key", "at", F.struct("at", "value").alias("_state"))
+    return (running_max(moments.select("key", "at").unionByName(states, allowMissingColumns=True), "key", "at", "_state", cuts)
+            .where(F.col("_state").isNull() & F.col("_top").isNotNull()).select("key", "at", F.col("_top.value").alias("value")))
+
+
 def follow(first: DataFrame, second: DataFrame, cuts: list[float]) -> DataFrame:
     """What each key of ``first`` leads to: the value that ``second`` has for its value.
 

@@ -11,12 +11,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.functions.columns import utc_date
+from parcelwise.functions.columns import is_assessed, utc_date
+from parcelwise.operators import lookups as L
 from parcelwise.operators import snapshot as SN
+from parcelwise.operators.previous import RANGES
+from parcelwise.operators.ranges import cut_points
+from parcelwise.operators.timelines import values_at
 from parcelwise.session import saved, work_dir
 from parcelwise.sources import exports as X
 from parcelwise.sources.history import read_history, write_history
-from parcelwise.sources.tables import SNAPSHOTS, read_table
+from parcelwise.sources.tables import HISTORY_COLUMNS, SNAPSHOTS, read_table
 
 
 def _exports(spark: SparkSession, root: str) -> DataFrame:
@@ -163,6 +167,36 @@ def replace_snapshot_day(spark: SparkSession, root: str, as_of: dt.date | None =
     return read_history(spark, f"{base}/history", schema=SNAPSHOTS).drop("loaded_at")
 
 
+def history_as_known(listings: DataFrame, matches: DataFrame, properties: DataFrame, taxes: DataFrame) -> DataFrame:
+    """History rows of ``listings`` with the assessments known at the end of each one's ``fetched_date`` (UTC).
+
+    These are the rows that each day's own run would have written: what was
+    fetched later changes no earlier day.  Listings whose address had no positive
+    assessment by then are left out; repeated listings stay.
+    """
+    end_of_day = F.unix_date(F.col("fetched_date")).cast("long") * 86_400_000_000 + 86_399_999_999
+    keyed = listings.where("full_address IS NOT NULL").withColumn("at", end_of_day)
+    moments = saved(keyed.select(F.col("full_address").alias("key"), "at").distinct(), "listed-days")
+    searches = matches.join(moments.select(F.col("key").alias("full_address")).distinct(), "full_address", "left_semi")
+    periods = saved(L.assessment_history(searches, properties, taxes), "assessment-periods")
+    changes = periods.select(F.col("full_address").alias("key"), F.unix_micros("valid_from").alias("at"),
+                             F.col("tax_assessed_value").alias("value"))
+    cuts = cut_points(moments.select("at").unionByName(changes.select("at")), "at", RANGES)
+    known = saved(values_at(moments, changes, cuts).where(is_assessed("value")), "known-values")
+    return (keyed.join(known.withColumnRenamed("key", "full_address"), ["full_address", "at"])
+            .withColumnsRenamed({"value": "tax_assessed_value", "fetched_date": "date"}).select(*HISTORY_COLUMNS))
+
+
+def rebuild_history_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the history of all search pages, each day with what was known on it, as a table partitioned by date."""
+    listings = saved(X.ingest(_exports(spark, root))[0], "listings")
+    out = work_dir(spark, "history-as-known")
+    write_history(history_as_known(listings, *_responses(spark, root)), out)
+    if not _has_files(spark, out):
+        return spark.createDataFrame([], read_history_schema())
+    return read_history(spark, out)
+
+
 def read_history_schema():
     from parcelwise.sources.history import HISTORY_SCHEMA
     return HISTORY_SCHEMA

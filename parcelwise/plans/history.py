@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions.columns import full_address, is_assessed, nan_to_null, utc_date
 from parcelwise.functions.text import normalized_address, normalized_part
+from parcelwise.operators.history_periods import to_periods
 from parcelwise.operators.medians import exact_medians
 from parcelwise.operators.snapshot import repair_assessments
 from parcelwise.plans.lookups import RESOLVE_ASSESSMENTS_SQL
-from parcelwise.session import work_dir
+from parcelwise.session import saved, work_dir
 from parcelwise.sources.history import (read_history, read_history_csv, write_history,
                                         write_history_csv)
 from parcelwise.sources.tables import SNAPSHOTS, read_table
@@ -89,6 +90,11 @@ def dedupe_history(spark: SparkSession, root: str) -> DataFrame:
     return read_history(spark, out, schema=SNAPSHOTS)
 
 
+def store_history_as_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Write the history as periods in which a listing stayed unchanged; read them back."""
+    return saved(to_periods(_history(spark, root)), "history-periods")
+
+
 def history_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per day (NULL day included): counts of the kinds of dirt in the history."""
     history = _history(spark, root)

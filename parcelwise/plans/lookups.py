@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from parcelwise.functions import responses as R
 from parcelwise.functions.columns import full_address
 from parcelwise.operators import lookups as L
+from parcelwise.operators.address_match import closest_addresses
 from parcelwise.operators.graph import connected_components
 from parcelwise.operators.previous import with_previous
+from parcelwise.operators.snapshot import resolve_for
+from parcelwise.session import saved
 from parcelwise.sources.tables import read_table
 
 
@@ -323,6 +326,14 @@ def assessment_history(spark: SparkSession, root: str) -> DataFrame:
     return L.assessment_history(*(_t(spark, root, t) for t in ("match_responses", "property_responses", "tax_responses")))
 
 
+def assess_typed_addresses(typed: DataFrame, matches: DataFrame, properties: DataFrame, taxes: DataFrame) -> DataFrame:
+    """For each ``typed_address``, the searched address it means and that one's assessment (-1 where lookups failed)."""
+    found = saved(closest_addresses(typed, matches), "matched-addresses")
+    values = resolve_for(found.select(F.col("matched_address").alias("full_address")), matches, properties, taxes)
+    return (found.join(values.withColumnRenamed("full_address", "matched_address"), "matched_address")
+            .select("typed_address", "matched_address", "edits", "tax_assessed_value"))
+
+
 def address_variant_groups(spark: SparkSession, root: str) -> DataFrame:
     """Searched addresses grouped when their lookups lead to the same url or property.
 

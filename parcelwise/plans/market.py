@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelwise.functions.columns import NEW_BUILD_THRESHOLD, is_assessed
+from parcelwise.functions.columns import NEW_BUILD_THRESHOLD, full_address, is_assessed
 from parcelwise.functions.text import normalized_part
+from parcelwise.operators.history_periods import snapshot_days
 from parcelwise.operators.medians import exact_medians
+from parcelwise.operators.price_index import same_home_index
+from parcelwise.plans.history import day_prices
+from parcelwise.session import saved
 from parcelwise.sources.tables import read_table
 
 
@@ -92,6 +96,48 @@ def gap_level_shifts(spark: SparkSession, root: str) -> DataFrame:
             .applyInPandas(_segments, "state string, city string, first_date date, last_date date, days long, gap_level double"))
 
 
+def same_home_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the level of asking prices for the same homes, 100 on the first day."""
+    price = F.col("price")
+    return same_home_index(day_prices(read_table(spark, root, "snapshots").where((price > 0) & (price < float("inf")))))
+
+
+def explain_gap_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's change in the mean gap of price over assessment, by homes that left, changed or are new.
+
+    From one mean to the next, only one thing changes: first the homes that
+    left go, then those that stayed take their new values, then new ones come.
+    """
+    gap = F.col("price") - F.col("tax_assessed_value")
+    used = (read_table(spark, root, "snapshots").where(F.col("date").isNotNull() & is_assessed() & (gap < NEW_BUILD_THRESHOLD))
+            .groupBy(full_address().alias("home"), "date").agg(F.count(F.lit(1)).alias("n"), F.sum(gap).alias("gap")))
+    used = saved(used, "home-days")
+    days = snapshot_days(used)
+    # A home has one row a day here, and all rows without an address together have one.
+    by_day = Window.partitionBy("home").orderBy("day")
+    known = F.col("home").isNotNull()
+    marked = used.join(days, "date").select(
+        "day", "n", "gap", F.coalesce(known & (F.lag("day").over(by_day) == F.col("day") - 1), F.lit(False)).alias("was"),
+        F.coalesce(known & (F.lead("day").over(by_day) == F.col("day") + 1), F.lit(False)).alias("stays"))
+
+    def mean(cond) -> Column:
+        return F.sum(F.when(cond, F.col("gap"))) / F.sum(F.when(cond, F.col("n")))
+
+    def rows(cond) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0))
+
+    was, stays = F.col("was"), F.col("stays")
+    # One row for each day from here on.
+    daily = marked.groupBy("day").agg(mean(F.lit(True)).alias("mean"), mean(was).alias("after"), mean(stays).alias("before"),
+                                      rows(~was).alias("new"), rows(~stays).alias("left")).join(days, "day")
+    last = Window.orderBy("day")
+    return daily.select(
+        "date", F.lag("date").over(last).alias("previous_date"), F.lag("mean").over(last).alias("previous_gap_mean"),
+        F.lag("before").over(last).alias("previous_stayed_gap_mean"), F.col("after").alias("stayed_gap_mean"),
+        F.col("mean").alias("gap_mean"), F.lag("left").over(last).alias("left_rows"), F.col("new").alias("new_rows"),
+    ).where("previous_date IS NOT NULL")
+
+
 _PART_SQL = "nfc_normalize(upper(trim(regexp_replace({}, '\\s+', ' ', 'g'))))"
 
 LISTED_DAYS_SURVIVAL_SQL = f"""
@@ -106,3 +152,18 @@ SELECT state, days AS days_listed, CAST(at_risk AS BIGINT) AS at_risk, gone AS l
        product(1 - gone / at_risk) OVER (PARTITION BY state ORDER BY days) AS share_still_listed
 FROM r WHERE gone > 0
 """
+
+EXPLAIN_GAP_CHANGES_SQL = """
+WITH u AS (SELECT date, address || ', ' || city || ' ' || state AS home, price - tax_assessed_value AS gap FROM snapshots
+           WHERE date IS NOT NULL AND tax_assessed_value > 0 AND NOT isnan(tax_assessed_value) AND NOT isnan(price)
+             AND price - tax_assessed_value < 200000),
+d AS (SELECT date, lag(date) OVER (ORDER BY date) AS before FROM (SELECT DISTINCT date FROM u)),
+h AS (SELECT DISTINCT date, home FROM u WHERE home IS NOT NULL),
+new AS (SELECT d.date, avg(gap) AS mean, avg(gap) FILTER (h.home IS NOT NULL) AS stayed, count(*) FILTER (h.home IS NULL) AS n
+        FROM d JOIN u ON u.date = d.date LEFT JOIN h ON h.date = d.before AND h.home = u.home GROUP BY 1),
+old AS (SELECT d.date, avg(gap) AS mean, avg(gap) FILTER (h.home IS NOT NULL) AS stayed, count(*) FILTER (h.home IS NULL) AS n
+        FROM d JOIN u ON u.date = d.before LEFT JOIN h ON h.date = d.date AND h.home = u.home GROUP BY 1)
+SELECT date, before AS previous_date, old.mean AS previous_gap_mean, old.stayed AS previous_stayed_gap_mean,
+       new.stayed AS stayed_gap_mean, new.mean AS gap_mean, old.n AS left_rows, new.n AS new_rows
+FROM d JOIN old USING (date) JOIN new USING (date)
+"""
