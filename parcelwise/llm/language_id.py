@@ -11,6 +11,7 @@ each distinct word is scored once per batch of work.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelwise.session import saved
+
 UNKNOWN = "und"
 # Labelled documents that each language learns from, at most (about).
 DOCS_PER_LANGUAGE = 400
@@ -29,10 +32,12 @@ UNKNOWN_CHANCE = 1e-7
 SMOOTHING = 0.01
 # Distinct words whose scores a task remembers.
 REMEMBERED = 200_000
-# Characters scored at a time; a longer word is scored in parts of this size,
-# short enough that even a part of unknown characters has a chance above zero.
+# Words up to this length are scored many at a time: short enough that even one
+# of unknown characters has a chance above zero.  Longer ones are scored one by one.
 LONGEST = 32
-# Parts of words scored together, and texts handled at a time.
+# After so many characters of a long word, its chance so far is brought back to 1.
+RESCALED = 8
+# Words scored together, and texts handled at a time.
 TOGETHER = 4096
 ROWS = 256
 _BASE = 0x9E3779B97F4A7C15
@@ -59,25 +64,20 @@ def cuts(word: str, pieces: dict[str, int], longest: int) -> list[list[tuple[int
 
 
 def forward(found: list[list[tuple[int, int]]], chance: dict[int, float]) -> list[float]:
-    """Total chance of all segmentations up to every position."""
-    total = [1.0]
+    """Logarithm of the total chance of all segmentations up to every position."""
+    total = [0.0]
     for ends in found[1:]:
-        here = 0.0
+        last, here = total[-1], 0.0
         for start, number in ends:
-            here += total[start] * chance[number]
-        total.append(here or total[-1] * UNKNOWN_CHANCE)
+            here += math.exp(total[start] - last) * chance[number]
+        total.append(last + math.log(here or UNKNOWN_CHANCE))
     return total
 
 
-def _parts(word: str) -> list[str]:
-    word = "▁" + word
-    return [word[i:i + LONGEST] for i in range(0, len(word), LONGEST)]
-
-
 def learn(words: dict[str, int], pieces: dict[str, int], rounds: int = ROUNDS) -> dict[int, float]:
     """Piece chances of one language from its word counts."""
     longest = max(map(len, pieces), default=1)
-    graphs = [(cuts(part, pieces, longest), n) for word, n in words.items() for part in _parts(word)]
+    graphs = [(cuts("▁" + word, pieces, longest), n) for word, n in words.items()]
     counts: dict[int, float] = {}
     for found, n in graphs:
         for ends in found:
@@ -90,15 +90,16 @@ def learn(words: dict[str, int], pieces: dict[str, int], rounds: int = ROUNDS) -
         for found, n in graphs:
             ahead = forward(found, chance)
             size = len(found) - 1
-            behind = [0.0] * size + [1.0]
+            # The chance that a segmentation has a cut at each position.
+            cut = [0.0] * size + [1.0]
             for end in range(size, 0, -1):
                 if not found[end]:
-                    behind[end - 1] += UNKNOWN_CHANCE * behind[end]
+                    cut[end - 1] += cut[end]
                     continue
                 for start, number in found[end]:
-                    passed = chance[number] * behind[end]
-                    behind[start] += passed
-                    counts[number] += n * ahead[start] * passed / ahead[size]
+                    share = cut[end] * math.exp(ahead[start] - ahead[end]) * chance[number]
+                    cut[start] += share
+                    counts[number] += n * share
     whole = sum(counts.values()) + SMOOTHING * len(pieces)
     return {number: (count + SMOOTHING) / whole for number, count in counts.items()}
 
@@ -112,7 +113,8 @@ def train(labelled: DataFrame, pieces: dict[str, int], text: str = "text", langu
     vocabulary piece seen.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    shares = rows.groupBy(language).agg((F.lit(docs_per_language) / F.count(F.lit(1))).alias("_share"))
+    # Read back from a table, so that Spark knows how few rows it has and sends it to the texts.
+    shares = saved(rows.groupBy(language).agg((F.lit(docs_per_language) / F.count(F.lit(1))).alias("_share")), "language-shares")
     chosen = rows.select(language, text, (F.pmod(F.xxhash64(F.lit(5), key), F.lit(1 << 20)) / (1 << 20)
                                           ).alias("_at")).join(shares, language).where("_at < _share")
     words = (chosen.select(F.col(language).alias("language"),
@@ -131,11 +133,11 @@ def train(labelled: DataFrame, pieces: dict[str, int], text: str = "text", langu
     return dict(sorted(models.items()))
 
 
-def _codes(parts: list[str], sizes: np.ndarray) -> np.ndarray:
-    """Characters of each part as a row, filled up with zeros."""
-    codes = np.zeros((len(parts), int(sizes.max())), np.uint64)
+def _codes(words: list[str], sizes: np.ndarray) -> np.ndarray:
+    """Characters of each word as a row, filled up with zeros."""
+    codes = np.zeros((len(words), int(sizes.max())), np.uint64)
     codes[np.arange(codes.shape[1]) < sizes[:, None]] = np.frombuffer(
-        "".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32)
+        "".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
     return codes
 
 
@@ -165,11 +167,11 @@ class WordScores:
             found.append(found[-1] * self.powers[1] + codes[:, i] + np.uint64(1))
         return found
 
-    def of_parts(self, parts: list[str]) -> np.ndarray:
-        """Log of the total chance of all segmentations, for many parts at once."""
-        sizes = np.array(list(map(len, parts)))
-        prefix = self._hashes(_codes(parts, sizes))
-        total = np.zeros((len(prefix), len(parts), self.table.shape[1]))
+    def of_words(self, words: list[str]) -> np.ndarray:
+        """Log of the total chance of all segmentations, for many words of up to ``LONGEST`` characters at once."""
+        sizes = np.array(list(map(len, words)))
+        prefix = self._hashes(_codes(words, sizes))
+        total = np.zeros((len(prefix), len(words), self.table.shape[1]))
         total[0] = 1
         for end in range(1, len(prefix)):
             for start in range(max(0, end - self.longest), end):
@@ -179,18 +181,45 @@ class WordScores:
                 total[end, hit] += total[start, hit] * self.chances[at[hit]]
             missed = ~total[end].any(axis=1)
             total[end, missed] = total[end - 1, missed] * UNKNOWN_CHANCE
-        return np.log(total[sizes, np.arange(len(parts))])
+        return np.log(total[sizes, np.arange(len(words))])
+
+    def of_long(self, word: str) -> np.ndarray:
+        """The same for one word of any length."""
+        codes = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
+        found = [np.zeros((0, 3), np.int64)]
+        strings = np.zeros(len(codes) + 1, np.uint64)
+        for size in range(1, min(self.longest, len(codes)) + 1):
+            strings = strings[:-1] * self.powers[1] + codes[size - 1:]
+            at = np.minimum(np.searchsorted(self.hashes, strings), len(self.hashes) - 1)
+            start = np.flatnonzero(self.hashes[at] == strings)
+            found.append(np.column_stack([start + size, start, at[start]]))
+        ends, starts, rows = np.concatenate(found).T
+        order = np.argsort(ends, kind="stable")
+        bounds = np.searchsorted(ends[order], np.arange(len(codes) + 2)).tolist()
+        starts, chances = starts[order], self.chances[rows[order]]
+        total, logs = np.ones((len(codes) + 1, self.table.shape[1])), 0.0
+        for end in range(1, len(total)):
+            a, b = bounds[end], bounds[end + 1]
+            total[end] = (total[starts[a:b]] * chances[a:b]).sum(axis=0) if a < b else total[end - 1] * UNKNOWN_CHANCE
+            if end % RESCALED == 0:
+                scale = total[end].copy()
+                total[max(0, end - self.longest):end + 1] /= scale
+                logs = logs + np.log(scale)
+        return np.log(total[-1]) + logs
 
     def learn(self, words: set[str]) -> None:
         """Scores the words not met before."""
         if len(self.rows) > REMEMBERED:
             self.rows, self.table = {}, self.table[:0]
         new = [word for word in words if word not in self.rows]
-        parts = sorted(((part, i) for i, word in enumerate(new) for part in _parts(word)), key=lambda p: len(p[0]))
+        new.sort(key=len)
+        short = sum(len(word) < LONGEST for word in new)
         scores = np.zeros((len(new), self.table.shape[1]))
-        for at in range(0, len(parts), TOGETHER):
-            some, owners = zip(*parts[at:at + TOGETHER])
-            np.add.at(scores, np.array(owners), self.of_parts(list(some)))
+        for at in range(0, short, TOGETHER):
+            upto = min(at + TOGETHER, short)
+            scores[at:upto] = self.of_words(["▁" + word for word in new[at:upto]])
+        for i in range(short, len(new)):
+            scores[i] = self.of_long("▁" + new[i])
         self.rows.update(zip(new, range(len(self.table), len(self.table) + len(new))))
         self.table = np.concatenate([self.table, scores])
 

@@ -25,7 +25,7 @@ def test_forward_sums_over_all_segmentations():
     for word in ("▁a", "▁abab", "▁ababa", "▁cabac"):
         expected = sum(math.prod(chance[PIECES[p]] for p in cut)
                        for cut in all_segmentations(word) if all(p in PIECES for p in cut))
-        assert L.forward(L.cuts(word, PIECES, 3), chance)[-1] == pytest.approx(expected)
+        assert math.exp(L.forward(L.cuts(word, PIECES, 3), chance)[-1]) == pytest.approx(expected)
 
 
 def test_learning_raises_the_likelihood():
@@ -33,7 +33,7 @@ def test_learning_raises_the_likelihood():
 
     def likelihood(rounds):
         chance = L.learn(words, PIECES, rounds)
-        return sum(n * math.log(L.forward(L.cuts("▁" + w, PIECES, 3), chance)[-1]) for w, n in words.items())
+        return sum(n * L.forward(L.cuts("▁" + w, PIECES, 3), chance)[-1] for w, n in words.items())
 
     scores = [likelihood(r) for r in range(5)]
     assert scores == sorted(scores)
@@ -47,10 +47,11 @@ def test_words_together_as_on_their_own():
     seen = {n for m in models.values() for n in m}
     known = {p: n for p, n in PIECES.items() if n in seen}
     rare = L.SMOOTHING / (1000 + L.SMOOTHING * len(PIECES)) / 100
-    for word, found in zip(words, scores.of_parts(words)):
+    long = ["▁" + "".join(rng.choice("abcz") for _ in range(size)) for size in (31, 32, 33, 100, 5000)] + ["▁" + "z" * 300]
+    for word, found in [*zip(words, scores.of_words(words)), *((w, scores.of_long(w)) for w in [*words, *long])]:
         for model, score in zip(models.values(), found):
             chance = {n: model.get(n, rare) for n in seen}
-            assert score == pytest.approx(math.log(L.forward(L.cuts(word, known, 3), chance)[-1]))
+            assert score == pytest.approx(L.forward(L.cuts(word, known, 3), chance)[-1])
 
 
 def test_odd_texts(spark):
