@@ -40,8 +40,7 @@ def byte_ranks() -> str:
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words the training mix takes from every document, and when."""
-    docs = _table(spark, root, "documents").select("doc_id", "text", "source")
-    mix = mixing.schedule_documents(docs)
+    mix = mixing.schedule_documents(_table(spark, root, "documents"), columns=["doc_id"])
     return mix.select("doc_id", "_mix.size", "_mix.source_size", "_mix.target",
                       (F.col("_mix.size") * F.col("_mix.copies")).alias("taken"), "_mix.due")
 
