@@ -16,31 +16,40 @@ from parcelwise.session import saved
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the co-trained classifier does not reject."""
+    """Documents that the co-trained classifier does not reject.
+
+    Null and empty texts are judged like others, by what is known about the page; repeated rows stay or go together.
+    """
     model = cotraining.train(docs, spark.read.parquet(f"{root}/labels.parquet"))
     scored = cotraining.score_documents(docs, model)
     return scored.where(F.col("_quality.score") >= cotraining.MIN_SCORE).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without passages that an earlier document has; those left without a line go."""
+    """Documents without passages that an earlier document has; those left without a line go.
+
+    Texts that were null or empty before stay as they are.  Rows equal in id and text count as one document.
+    """
     cut = line_runs.remove_repeated_runs(docs)
     return (cut.where((F.col("_removed") == 0) | F.col("text").rlike(mixing.WORD))
             .withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])).select(*docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of every group of near copies."""
+    """One document of every group of near copies, repeated rows included; those without a word all stay."""
     return jaccard_join.drop_near_copies(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents in training order, repeated or left out as the source targets ask."""
+    """The documents in training order, repeated or left out as the source targets ask.
+
+    Null and empty texts take no room in the mix and are planned like the documents around them.
+    """
     return mixing.mix_documents(docs, copy="copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents as tokenizer pieces, each copy cut in its own way."""
+    """The documents as tokenizer pieces, each copy cut in its own way; null and empty texts have none."""
     return merge_dropout.encode_documents(docs, piece_model(), key=["doc_id", "copy"]).drop("copy")
 
 
