@@ -54,11 +54,8 @@ def dedupe_line_runs(spark: SparkSession, root: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets per document: counts by kind, a digest of pattern matches, and all spans."""
     found = secret_scan.find_secrets(_table(spark, root, "documents"))
-    count = {name: F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long")
-             for i, name in enumerate(secret_scan.KINDS)}
     patterns = F.filter("spans", lambda s: s["kind"] < 3)
-    return found.select("doc_id", count["assign"].alias("n_assign"), count["access"].alias("n_access"),
-                        count["hex"].alias("n_hex"),
+    return found.select("doc_id", *[secret_scan.count_of(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
                         F.sha2(secret_scan.span_text(patterns).cast("binary"), 256).alias("base_sha256"),
                         secret_scan.span_text(F.col("spans")).alias("spans"))
 

@@ -141,6 +141,12 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return found.select(F.col("key").alias(key), spans.alias("spans"))
 
 
+def count_of(kind: str) -> Column:
+    """How many of a row's ``spans`` are of ``kind``."""
+    # The function for each span takes one argument: a second one would be its place in the array.
+    return F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def span_text(spans: Column) -> Column:
     """``kind:start:end`` of every span, joined by commas."""
     names = F.array(*[F.lit(k) for k in KINDS])

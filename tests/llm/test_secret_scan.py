@@ -6,6 +6,7 @@ import string
 
 from pyspark.sql import functions as F
 
+from parcelwise.llm import queries
 from parcelwise.llm import secret_scan as S
 
 KINDS = {
@@ -71,6 +72,16 @@ def test_no_python_in_the_plan_and_empty_table(spark):
     assert found.collect() == []
 
 
+def test_counts_by_kind_do_not_depend_on_the_order_of_spans(spark, tmp_path):
+    # Keys made up for the test; they open nothing.
+    digest, access, value = "0123456789abcdef", "AKIA" + "QX7Z" * 4, "zzzz-yyyy-xxxx"
+    texts = [f"{digest} then {digest}", f"{access} token={value} {digest}", f"{digest} {access} {access}", "none", None]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    out = {r["doc_id"]: (r["n_assign"], r["n_access"], r["n_hex"]) for r in queries.scan_secrets(spark, str(tmp_path)).collect()}
+    assert out == {0: (0, 0, 2), 1: (1, 1, 1), 2: (0, 2, 1), 3: (0, 0, 0), 4: (0, 0, 0)}
+
+
 def test_span_text(spark):
     row = spark.sql("select array(named_struct('start', 3, 'kind', 0, 'end', 9), "
                     "named_struct('start', 3, 'kind', 2, 'end', 5)) as s")
