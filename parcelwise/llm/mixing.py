@@ -114,22 +114,21 @@ def schedule_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     columns = docs.columns if columns is None else columns
     order = F.xxhash64(F.lit(seed), key, text)
-    sized = (docs.select(F.struct(*columns).alias("_row"), F.col(source).alias("_source"),
+    # In a struct, null sources are equal, so that windows and join deal the rows out by one key, once.
+    sized = (docs.select(F.struct(*columns).alias("_row"), F.struct(F.col(source).alias("source")).alias("_source"),
                          word_count(F.col(text)).alias("_size"), order.alias("_order"))
              .withColumn("_range", F.shiftright("_order", 64 - RANGES_LOG2)))
     ranges = saved(sized.groupBy("_source", "_range").agg(F.sum("_size").alias("words")), "mix-ranges")
-    sizes = ranges.groupBy(F.col("_source").alias("source")).agg(F.sum("words").alias("source_size"))
+    sizes = ranges.groupBy(F.col("_source.source").alias("source")).agg(F.sum("words").alias("source_size"))
     targets = source_targets(sizes, curriculum, total_share, max_repeats)
     earlier = (Window.partitionBy("_source").orderBy("_range")
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = (ranges.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-               .join(targets, F.col("_source").eqNullSafe(F.col("source")))
-               .select(F.col("_source").alias("s"), F.col("_range").alias("r"), "before",
-                       "source_size", "plan", "target"))
+               .join(targets, F.col("_source.source").eqNullSafe(F.col("source")))
+               .select("_source", "_range", "before", "source_size", "plan", "target"))
     queue = (Window.partitionBy("_source", "_range").orderBy("_order", "_size")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = (sized.withColumn("_upto", F.sum("_size").over(queue))
-              .join(offsets, F.col("_source").eqNullSafe(F.col("s")) & (F.col("_range") == F.col("r"))))
+    placed = sized.withColumn("_upto", F.sum("_size").over(queue)).join(offsets, ["_source", "_range"])
     middle = F.col("before") + F.col("_upto") - F.col("_size") / 2
     copies = F.when(F.col("source_size") > 0, F.least(F.lit(max_repeats), F.greatest(F.lit(0), F.ceil(
         (F.col("target") - F.col("_middle")) / F.col("source_size"))))).otherwise(0).cast("int")
@@ -150,15 +149,18 @@ def schedule_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                  copy: str | None = None, **options) -> DataFrame:
+                  copy: str | None = None, plan: str | None = None, **options) -> DataFrame:
     """The mix itself: rows of ``docs`` in training order, repeated as the targets ask.
 
     The columns are those of ``docs``, and the number of the row's copy, from 0,
-    when ``copy`` names a column for it.  Rows are sorted by due time across
-    partitions, each partition holding one stretch of training.
+    when ``copy`` names a column for it.  ``plan`` names one for the row's part
+    in the mix, with the fields of ``_mix`` in :func:`schedule_documents`.  Rows are
+    sorted by due time across partitions, each partition holding one stretch of training.
     """
     planned = schedule_documents(docs, key, text, source, **options)
-    row = F.struct(*[F.col(c) for c in docs.columns if c not in ("_mix", copy)]).alias("_row")
-    return (planned.select(row, F.posexplode("_mix.due").alias("_copy", "_due"))
+    row = F.struct(*[F.col(c) for c in docs.columns if c not in ("_mix", copy, plan)]).alias("_row")
+    part = [F.col("_mix").alias("_plan")] if plan else []
+    return (planned.select(row, *part, F.posexplode("_mix.due").alias("_copy", "_due"))
             .orderBy("_due", F.xxhash64(F.col("_row")[key], F.col("_row")[text]))
-            .select("_row.*", *([F.col("_copy").alias(copy)] if copy else [])))
+            .select("_row.*", *([F.col("_copy").alias(copy)] if copy else []),
+                    *([F.col("_plan").alias(plan)] if plan else [])))

@@ -39,10 +39,22 @@ def byte_ranks() -> str:
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
-    """How many words the training mix takes from every document, and when."""
-    mix = mixing.schedule_documents(_table(spark, root, "documents"), columns=["doc_id"])
-    return mix.select("doc_id", "_mix.size", "_mix.source_size", "_mix.target",
-                      (F.col("_mix.size") * F.col("_mix.copies")).alias("taken"), "_mix.due")
+    """How many words of every document the training mix holds, and when they are due.
+
+    The words are counted in the mix itself, text by text in training order.
+    """
+    docs = _table(spark, root, "documents").select("doc_id", "text", "source")
+    mix = mixing.mix_documents(docs, copy="copy", plan="plan").where("plan.size > 0")
+    # Only one row of a source has its words at a given time, so rows that share an id stay apart.
+    taken = mix.groupBy("doc_id", "source", "plan").agg(
+        F.sum(mixing.word_count(F.col("text"))).alias("taken"),
+        F.sort_array(F.collect_list(F.col("plan.due")[F.col("copy")])).alias("due"))
+    columns = ["doc_id", "plan.size", "plan.source_size", "plan.target", "taken", "due"]
+    # Documents that are left out of the mix, or have no words to bring.
+    others = (mixing.schedule_documents(docs, columns=["doc_id"]).withColumnRenamed("_mix", "plan")
+              .where("plan.size = 0 OR plan.copies = 0")
+              .select(*columns[:4], F.lit(0).cast("long").alias("taken"), "plan.due"))
+    return taken.select(*columns).unionByName(others)
 
 
 def dedupe_line_runs(spark: SparkSession, root: str) -> DataFrame:

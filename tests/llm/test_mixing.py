@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from parcelwise.llm import mixing
+from parcelwise.llm import mixing, queries
 
 
 def made_up_docs(sizes: dict, per_source: int = 200):
@@ -102,3 +102,19 @@ def test_other_columns_may_have_any_name(spark):
     docs = spark.createDataFrame([(1, "a b", "x", 7, 8, 9)], "doc_id long, text string, source string, _copy int, _due int, _row int")
     assert mixing.mix_documents(docs, copy="copy").first().asDict() == {
         "doc_id": 1, "text": "a b", "source": "x", "_copy": 7, "_due": 8, "_row": 9, "copy": 0}
+
+
+def test_taken_words_are_counted_in_the_mix(spark, tmp_path, monkeypatch):
+    rows = [r[:3] for r in made_up_docs({"a": 30, "b": 9, None: 12}, per_source=60)]
+    rows += rows[:5] + [(None, "x y", "a"), (None, "x y", "b"), (None, "z", "a"), (None, None, "a"), (None, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    whole, mixes = mixing.mix_documents, []
+    monkeypatch.setattr(mixing, "mix_documents", lambda *args, **named: mixes.append(whole(*args, **named)) or mixes[-1])
+    out = queries.mix_sources(spark, str(tmp_path))
+    planned = mixing.schedule_documents(docs).select(
+        "doc_id", "_mix.size", "_mix.source_size", "_mix.target", (F.col("_mix.size") * F.col("_mix.copies")).alias("taken"), "_mix.due")
+    assert sorted(map(str, out.collect())) == sorted(map(str, planned.collect()))
+    words = mixes[0].agg(F.sum(mixing.word_count(F.col("text")))).first()[0]
+    assert words == out.agg(F.sum("taken")).first()[0]
+    assert "Sort [_due" in out._jdf.queryExecution().optimizedPlan().toString()
