@@ -99,13 +99,18 @@ def _with_slots(docs: DataFrame) -> DataFrame:
         batches, f"key {dict(docs.dtypes)['key']}, h1 long, h2 long, n long, slots binary")
 
 
-def _split(nodes: DataFrame) -> DataFrame:
-    """Texts of buckets ``node``, dealt to child buckets by the token in one or two slots."""
+def _split(texts: DataFrame) -> DataFrame:
+    """Texts of the buckets ``nodes``, dealt to child buckets by the token in one or two slots.
+
+    ``texts`` has one row per text with all its buckets, so that its slots are read once.
+    """
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             if not len(part):
                 continue
-            node = part.column("node").to_numpy().view(np.uint64)
+            lists = part.column("nodes")
+            text = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
+            node = lists.flatten().to_numpy().view(np.uint64)
             slots = np.frombuffer(b"".join(part.column("slots").to_pylist()), np.uint32).reshape(-1, SLOTS)
             drawn = mix(node)
             one = (drawn % np.uint64(SLOTS)).astype(np.int64)
@@ -113,12 +118,12 @@ def _split(nodes: DataFrame) -> DataFrame:
             second = np.flatnonzero((drawn >> np.uint64(32)) < np.uint64(SECOND_SLOT * 2**32))
             rows = np.concatenate([np.arange(len(node)), second])
             slot = np.concatenate([one, two[second]])
-            token = slots[rows, slot].astype(np.uint64) << np.uint64(8) | slot.astype(np.uint64)
+            token = slots[text[rows], slot].astype(np.uint64) << np.uint64(8) | slot.astype(np.uint64)
             child = mix(mix(node[rows]) + token)
-            yield pa.RecordBatch.from_arrays([pa.array(child.view(np.int64)), part.column("id").take(pa.array(rows))],
+            yield pa.RecordBatch.from_arrays([pa.array(child.view(np.int64)), part.column("id").take(pa.array(text[rows]))],
                                              names=["node", "id"])
 
-    return nodes.select("node", "id", "slots").mapInArrow(batches, "node long, id long")
+    return texts.select("nodes", "id", "slots").mapInArrow(batches, "node long, id long")
 
 
 def _buckets(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -128,9 +133,7 @@ def _buckets(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     common tokens.  They are candidates of each other without a comparison,
     so a large group of near copies costs a link for each, not for each pair.
     """
-    runs = F.array(*[F.lit(i) for i in range(RUNS)])
-    nodes = texts.select("id", "slots", F.explode(runs).alias("run")).select(
-        F.xxhash64("run").alias("node"), "id", "slots")
+    nodes = texts.select("id", "slots", F.array(*[F.xxhash64(F.lit(run)) for run in range(RUNS)]).alias("nodes"))
     final = None
     for depth in range(1, MAX_DEPTH + 1):
         children = saved(_split(nodes), "buckets")
@@ -143,7 +146,8 @@ def _buckets(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         large = kept.where(F.col("size") > SMALL)
         if depth == MAX_DEPTH or large.isEmpty():
             break
-        nodes = large.join(texts.select("id", "slots"), "id").select("node", "id", "slots")
+        # A text of a large group of near copies is in large buckets of all runs.
+        nodes = large.groupBy("id").agg(F.collect_list("node").alias("nodes")).join(texts.select("id", "slots"), "id")
     return final, large.where("id != low").select(F.col("id").alias("src"), F.col("low").alias("dst")).distinct()
 
 

@@ -53,6 +53,16 @@ def test_large_group_of_near_copies(spark):
     assert [tuple(r) for r in found] == [(0, 699)]
 
 
+def test_slots_of_a_large_group_are_read_once_per_split(spark, monkeypatch):
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join([*words, f"own{i}"]), "") for i in range(300)]
+    split, read = jaccard_join._split, []
+    monkeypatch.setattr(jaccard_join, "_split", lambda texts: read.append(texts.count()) or split(texts))
+    found = jaccard_join.join_near_copies(spark.createDataFrame(rows, SCHEMA)).select("_near.*").distinct().collect()
+    assert [tuple(r) for r in found] == [(0, 299)]
+    assert len(read) > 1 and max(read) <= len(rows)
+
+
 def test_odd_rows(spark):
     long = " ".join(f"word{i}" for i in range(30_000))
     rows = [(1, None, "a"), (2, None, "a"), (3, "", "a"), (4, " \n", "a"), (5, "same five words in here", "a"),
