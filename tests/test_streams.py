@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pandas as pd
 import pyarrow as pa
 
 from parcelwise.operators import lookups as L
@@ -74,3 +76,26 @@ def test_rows_are_reduced_before_they_reach_their_home(monkeypatch):
     assert len(found) == 3 and {(r["full_address"], r["date"]): r["price"] for r in found} == want
     monkeypatch.setattr(P, "HELD_ROWS", 2)
     assert sum(b.num_rows for b in P.lowest_per_day(iter(parts))) == 9
+
+
+class KeptState:
+    """What a home's state holds between calls."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_price_changes_of_a_home_with_late_rows():
+    draw = random.Random(4)
+    state, newest, lowest = KeptState(), {}, {}
+    for _ in range(30):
+        rows = [(draw.randrange(40), float(draw.randrange(1, 5))) for _ in range(draw.randrange(1, 6))]
+        for day, price in rows:
+            lowest[day] = min(price, lowest.get(day, price))
+        for out in P.update_home(("home",), iter([pd.DataFrame(rows, columns=["day", "price"])]), state):
+            newest |= {r["day"]: r for r in out.to_dict("records")}
+        days = sorted(lowest)
+        wanted = {b: (lowest[b], a, lowest[a]) for a, b in zip(days, days[1:]) if lowest[a] != lowest[b]}
+        assert wanted == {d: (r["price"], r["previous_day"], r["previous_price"]) for d, r in newest.items() if r["is_change"]}
