@@ -10,7 +10,9 @@ the tables; the tests run them on DuckDB to check the Spark plans.
 from __future__ import annotations
 
 import datetime as dt
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ from parcelwise.sources.history import read_history, write_history
 from parcelwise.sources.tables import SNAPSHOTS, read_table
 
 
+# One-day summaries that are computed at a time; a single day has too few rows to keep a cluster busy.
+DAYS_AT_ONCE = 8
+
+
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "snapshots")
 
@@ -269,12 +275,21 @@ def summarize_one_day(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def append_each_day(spark: SparkSession, history: DataFrame, out: str) -> None:
-    """Run the daily append once per day of ``history``, in ascending order."""
+    """Run the daily append once per day of ``history``, in ascending order.
+
+    Each day is summarized by a job of its own.  Several of them run at a time,
+    and their rows, one per day, are appended one after the other.
+    """
     staged, _ = stage_history(spark, history, "history")
     days = [r[0] for r in staged.select("date").where(F.col("date").isNotNull())
             .distinct().orderBy("date").collect()]
-    for day in days:
-        summarize_day(staged, out, day)
+
+    def summarized(day: dt.date) -> list:
+        return S.single_day_summary(staged, day).collect()
+
+    with ThreadPool(DAYS_AT_ONCE) as pool:
+        for rows in pool.imap(inheritable_thread_target(spark)(summarized), days):
+            summary_store.append_summary(spark.createDataFrame(rows, S.SUMMARY_DDL), out)
 
 
 def append_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,6 +112,23 @@ def test_daily_appends_match_rebuild(spark):
     assert len(check) == 3 and all(r["equal"] for r in check)
 
 
+def test_daily_appends_summarize_days_at_the_same_time(spark, monkeypatch):
+    from parcelwise.session import work_dir
+
+    # No day ends before another one has begun.
+    begun, two, summary = [], threading.Event(), S.single_day_summary
+
+    def summarized(*args):
+        begun.append(args)
+        if len(begun) > 1:
+            two.set()
+        assert two.wait(30)
+        return summary(*args)
+
+    monkeypatch.setattr(S, "single_day_summary", summarized)
+    daily.append_each_day(spark, tiny_history(spark), work_dir(spark, "summary"))
+
+
 def test_one_day_rerun_appends_again(spark, sf001):
     from parcelwise.session import work_dir
     from parcelwise.sources import summary_store
