@@ -8,6 +8,10 @@ joins small days and splits one that holds a third of all rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,6 +88,20 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     return _read_csv(spark, path, HISTORY_SCHEMA)
 
 
+def first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of each ``file``, where the rows of a file follow one another.
+
+    This holds one batch at a time, while a grouping by file would sort all lines.
+    """
+    last = None
+    for batch in batches:
+        if batch.num_rows:
+            file = batch["file"]
+            before = pa.concat_arrays([pa.array([last], file.type), file[:-1]])
+            yield batch.filter(pc.fill_null(pc.not_equal(file, before), True))
+            last = file[-1].as_py()
+
+
 def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
     """History rows of a folder of CSV files whose columns differ in order and number.
 
@@ -94,8 +112,8 @@ def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
     equal headers are read together.
     """
     lines = (spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
-             .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at")))
-    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+             .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("header")))
+    first = lines.mapInArrow(first_lines, lines.schema)
     layouts = (first.groupBy("header").agg(F.collect_list("file").alias("files"))
                .select(split_fields(F.col("header")).alias("names"), "files").collect())
     wanted = dict(zip([*LISTING_NAMES, "tax_assessed_value", "date"],

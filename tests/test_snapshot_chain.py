@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import json
 
+import pyarrow as pa
 import pytest
 
 from parcelwise.operators import lookups as L
@@ -168,3 +169,14 @@ def test_csv_columns_are_found_by_each_files_header(spark, tmp_path):
     (tmp_path / "c.csv").write_text(f"{HEADER},date\n")
     with pytest.raises(ValueError, match="tax_assessed_value"):
         H.read_foreign_csv(spark, str(tmp_path))
+
+
+def test_headers_are_found_batch_by_batch():
+    """Lines of made-up files; grouping them by file would hold all lines at once."""
+    lines = [("a", "h1"), ("a", "1"), ("b", "h2"), ("b", None), ("b", "2"), ("c", None), ("d", "h4")]
+    for size in (1, 2, 3, 7):
+        batches = [pa.RecordBatch.from_pylist([{"file": f, "header": v} for f, v in lines[i:i + size]],
+                                              pa.schema({"file": pa.string(), "header": pa.string()}))
+                   for i in range(0, len(lines), size)]
+        found = [tuple(r.values()) for b in H.first_lines(iter(batches)) for r in b.to_pylist()]
+        assert found == [("a", "h1"), ("b", "h2"), ("c", None), ("d", "h4")]
