@@ -14,7 +14,7 @@ What two tokens join into is looked up in a hash table, for all rows at once.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, islice
 
@@ -234,6 +234,12 @@ def _shared_encoder(lines: tuple[bytes, ...], split: str) -> Encoder:
     return Encoder(Vocabulary.read(lines), split)
 
 
+def _slices(parts: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """A few rows at a time, so that neither the texts of a large batch nor its results are held at once."""
+    for part in parts:
+        yield from (part.slice(at, ROWS) for at in range(0, len(part), ROWS))
+
+
 def tokenizer(spark: SparkSession, path: str, split: str = SPLIT):
     """Functions of a column that encode texts by the rank file at ``path``, and decode them.
 
@@ -253,15 +259,13 @@ def tokenizer(spark: SparkSession, path: str, split: str = SPLIT):
     @F.arrow_udf("binary")
     def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _shared_encoder(lines.value, split)
-        for part in parts:
-            # Slices keep the texts of a large batch from being held as Python strings at once.
-            yield pa.array(chain.from_iterable(encoder.encode(part.slice(at, ROWS).to_pylist())
-                                               for at in range(0, len(part), ROWS)), pa.binary())
+        for part in _slices(parts):
+            yield pa.array(encoder.encode(part.to_pylist()), pa.binary())
 
     @F.arrow_udf("binary")
     def decode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _shared_encoder(lines.value, split)
-        for part in parts:
+        for part in _slices(parts):
             yield pa.array((encoder.decode(ids.as_py() or b"") for ids in part), pa.binary())
 
     return encode, decode

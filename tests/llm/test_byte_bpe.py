@@ -5,6 +5,7 @@ import random
 import unicodedata
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +74,14 @@ def test_columns(spark, ranks, plain):
         assert np.frombuffer(row["tokens"], "<u4").tolist() == plain.encode_ordinary(text or "")
         assert row["back"] == (text or "").encode()
     assert table.where(F.lit(False)).select(encode("text")).collect() == []
+
+
+def test_large_batches_are_answered_in_small_parts(spark, ranks):
+    """A worker holds the results of few rows at a time."""
+    texts = pa.array(["one two", None, "x"] * B.ROWS)
+    encode, decode = B.tokenizer(spark, ranks)
+    tokens = list(encode.func(iter([texts])))
+    assert max(map(len, tokens)) <= B.ROWS
+    back = list(decode.func(iter([pa.concat_arrays(tokens)])))
+    assert max(map(len, back)) <= B.ROWS
+    assert pa.concat_arrays(back).to_pylist() == [b"one two", b"", b"x"] * B.ROWS
