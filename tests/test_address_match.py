@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 
+from parcelwise.operators import address_match as M
 from parcelwise.operators.address_match import closest_addresses
 
 
@@ -43,3 +45,15 @@ def test_equals_comparing_all_pairs(spark):
                               spark.createDataFrame([(k,) for k in [*known, None]], "full_address string")).collect()
     assert len(found) == len(want) > 150
     assert {r["typed_address"]: (r["matched_address"], r["edits"]) for r in found} == want
+
+
+def test_house_numbers_are_not_looked_up_as_pieces(spark, monkeypatch):
+    """All addresses of a number would share such a piece, and be compared with each other."""
+    counted = []
+    monkeypatch.setattr(M, "_piece_counts", lambda texts, count=M._piece_counts: counted.append(count(texts)) or counted[0])
+    known = spark.createDataFrame([("1234 Oak St, Alton DC",), ("1234 Elm Rd, Belton DC",)], "full_address string")
+    typed = spark.createDataFrame([("1234 Ok St, Alton DC",), ("1234 Em R, Belton DC",)], "typed_address string")
+    found = M.closest_addresses(typed, known).orderBy("edits").collect()
+    assert [tuple(r) for r in found] == [("1234 Ok St, Alton DC", "1234 Oak St, Alton DC", 1),
+                                         ("1234 Em R, Belton DC", "1234 Elm Rd, Belton DC", 2)]
+    assert [counted[0][zlib.crc32(p) % M.SLOTS] for p in (b"123", b"234", b" DC")] == [0, 0, 2]
