@@ -108,7 +108,10 @@ def tax_value_or_failure(status: str | Column, parsed: str | Column) -> Column:
     -1 for a non-200 status, an invalid body, an empty or absent list, or no
     record with a year.  NULL when the latest record lacks a field others have.
     """
-    recs = tax_records(parsed)
-    usable = (readable(status, parsed) & (F.size(recs) > 0)
-              & F.exists(recs, lambda r: r["rollYear"].isNotNull()))
-    return F.when(F.coalesce(usable, F.lit(False)), assessed_value(recs)).otherwise(F.lit(-1.0))
+    def value(recs: Column) -> Column:
+        usable = (readable(status, parsed) & (F.size(recs) > 0)
+                  & F.exists(recs, lambda r: r["rollYear"].isNotNull()))
+        return F.when(F.coalesce(usable, F.lit(False)), assessed_value(recs)).otherwise(F.lit(-1.0))
+
+    # As a lambda's argument the records are read from the body once, not at each use.
+    return F.element_at(F.transform(F.array(tax_records(parsed)), value), 1)

@@ -142,8 +142,8 @@ def _property_hop(properties: DataFrame) -> DataFrame:
 def _tax_hop(taxes: DataFrame) -> DataFrame:
     latest = latest_per_key(taxes.select("property_id", "fetch_seq", "status_code", "body"),
                             "property_id")
-    recs = R.tax_records("_v")
-    return latest.withColumn("_v", R.parse_body("body")).select(
+    recs = F.col("_r")
+    return latest.withColumn("_v", R.parse_body("body")).withColumn("_r", R.tax_records("_v")).select(
         "property_id",
         F.lit(True).alias("t_found"),
         F.col("status_code").alias("t_status"),

@@ -31,6 +31,12 @@ def test_matches_sql(spark, request, which, query, sql):
     compare_with_sql(query(spark, root), sql, root)
 
 
+def test_tax_records_are_read_once_per_response(spark):
+    taxes = spark.createDataFrame([(1, 1, 200, "{}")], "property_id long, fetch_seq long, status_code int, body string")
+    plan = L.tax_values(taxes)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("allTaxInfo") == 1
+
+
 def _frames(spark, homes):
     """Stored responses for hand-made homes; bodies are invented for the test."""
     matches, props, taxes = [], [], []

@@ -7,6 +7,7 @@ import random
 
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from parcelwise.operators import lookups as L
 from parcelwise.sources import tables as T
@@ -66,6 +67,20 @@ def test_assessments_follow_every_kind_of_response(spark, tmp_path):
     assert arrive(taxes=[(7, 6, NOON, 200, _taxes(2, 2))]) == {a: 4.0, b: -1.0}
 
 
+def test_responses_of_one_file_are_read_by_several_tasks(spark, tmp_path):
+    """Invented bodies without tax records, each filled up with text that hardly compresses."""
+    filler = F.concat(*[F.sha2(F.concat_ws("-", "id", F.lit(i)), 512) for i in range(20)])
+    (spark.range(4000).select(F.col("id").alias("property_id"), F.col("id").alias("fetch_seq"), F.lit(NOON).alias("fetched_at"),
+                              F.lit(200).alias("status_code"), F.concat(F.lit('{"text": "'), filler, F.lit('"}')).alias("body"))
+     .coalesce(1).write.parquet(f"{tmp_path}/t"))
+    _add(spark, f"{tmp_path}/m", T.MATCH_RESPONSES)
+    _add(spark, f"{tmp_path}/p", T.PROPERTY_RESPONSES)
+    A.latest_assessments_stream(spark, *(f"{tmp_path}/{n}" for n in "mpt"), f"{tmp_path}/store", f"{tmp_path}/out",
+                                f"{tmp_path}/checkpoint").awaitTermination()
+    stored = spark.read.parquet(f"{tmp_path}/store").groupBy(F.input_file_name()).count().collect()
+    assert len(stored) > 1 and sum(r["count"] for r in stored) == 4000
+
+
 def test_rows_are_reduced_before_they_reach_their_home(monkeypatch):
     day = dt.date(2025, 3, 1)
     rows = [("tower", day + dt.timedelta(days=i % 3), float(100 - i)) for i in range(60)]
