days_on_market_by_city: a home's days travel as one row per spelling

Symptom: The report shuffled 384 MB to summarize 0.03 GB of history, and read 15.6 million rows where the history has 2.6 million.
Evidence: The medians read their input three times, and each time the homes were worked out anew from the history. That took three shuffles of every home and day with its full address text.
Fix: Days are gathered per spelling of an address before the first shuffle, and the homes that left are stored once for the medians.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 834 -> 303 s, shuffle 4.70 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.11 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 539 -> 68 MB; at 6 GB of input CPU 3468 -> 921 s, shuffle 31.93 -> 1.14 GB, spill 0.00 -> 0.98 GB, read 2.45 -> 0.65 GB, longest task 10 -> 23 s, peak JVM execution memory of a task 537 -> 71 MB; with hot keys, at 1 GB of input CPU 706 -> 332 s, shuffle 4.04 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.11 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 505 -> 68 MB.

@@ -239,16 +239,18 @@ def days_on_market(history: DataFrame) -> DataFrame:
     that differ only in case and white space are one home.
     """
     parts = ["address", "city", "state"]
-    days = history.select(*parts, "date").dropna().distinct()
-    # The texts are normalized once per spelling, not once per day.
-    homes = days.select(*parts).distinct().select(*parts, *[normalized_part(p).alias(f"home_{p}") for p in parts])
-    listed = (days.join(homes, parts).select("home_address", "home_city", "home_state", "date").distinct()
+    # One row per spelling carries all its days, so its texts travel once and are normalized once.
+    spellings = history.select(*parts, "date").dropna().groupBy(*parts).agg(F.collect_set("date").alias("dates"))
+    homes = spellings.select(*[normalized_part(p).alias(f"home_{p}") for p in parts], "dates")
+    listed = (homes.select("home_address", "home_city", "home_state", F.explode("dates").alias("date"))
               .groupBy("home_address", "home_city", "home_state")
-              .agg(F.max("date").alias("last"), F.count(F.lit(1)).alias("days")))
+              .agg(F.max("date").alias("last"), F.size(F.collect_set("date")).alias("days")))
     end = history.agg(F.max("date").alias("end"))
     left = listed.join(F.broadcast(end), F.col("last") < F.col("end")).select(
         F.col("home_state").alias("state"), F.col("home_city").alias("city"),
         F.date_trunc("week", "last").cast("date").alias("week_start"), "days")
+    # The medians read their input several times.
+    left = saved(left, "left-homes")
     stats = exact_medians(left, ["state", "city", "week_start"], {"days": F.col("days")})
     return stats.select("state", "city", "week_start", F.col("days_rows").alias("homes"),
                         F.col("days_median").alias("median_days_listed"))

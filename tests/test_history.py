@@ -35,6 +35,23 @@ def test_matches_sql(spark, request, which, query, sql):
     compare_with_sql(query(spark, root), sql, root)
 
 
+def test_days_on_market_counts_homes_and_leaves_the_history(spark, tmp_path):
+    """Spellings of a home count together; repeated rows and incomplete ones don't count."""
+    rows = [("1 Elm St", "Troy", "NY", "2025-01-06"), ("1 Elm St", "Troy", "NY", "2025-01-06"),
+            (" 1  elm st", "TROY", "ny", "2025-01-06"), (" 1  elm st", "TROY", "ny", "2025-01-08"),
+            ("2 Elm St", "Troy", "NY", "2025-01-07"), ("2 Elm St", None, "NY", "2025-01-08"),
+            ("3 Elm St", "Troy", "NY", None), ("4 Elm St", "Troy", "NY", "2025-01-14"), (None, "Troy", "NY", "2025-01-15")]
+    path = str(tmp_path / "history")
+    spark.createDataFrame(rows, "address string, city string, state string, date string").selectExpr(
+        "address", "city", "state", "CAST(date AS DATE) AS date").write.parquet(path)
+    report = H.days_on_market(spark.read.parquet(path))
+    # The steps after the homes are known don't go back to the history.
+    assert not [f for f in report.inputFiles() if path in f]
+    assert sorted((r["state"], r["city"], str(r["week_start"]), r["homes"], r["median_days_listed"]) for r in report.collect()) == [
+        ("NY", "TROY", "2025-01-06", 2, 1.5), ("NY", "TROY", "2025-01-13", 1, 1.0)]
+    assert H.days_on_market(spark.read.parquet(path).limit(0)).collect() == []
+
+
 def test_latest_snapshot_per_address(spark, odd):
     got = {r["full_address"]: r for r in H.latest_snapshot_per_address(spark, odd).collect()}
     con = duck(odd)
