assessment_history: only busy keys are cut into time ranges

Symptom: The periods of 0.05 GB of responses took 812 MB of shuffles and 11.0 million rows read, where the tables have 0.78 million.
Evidence: Every key was cut into 512 time ranges, though most have a few rows. Each step computed its input twice and joined the halves on key and range.
Fix: Keys that hold many rows are found first and only theirs are cut into ranges. Responses that repeat the known value are left out early, and one pass tells what a key led to.
Effect: at 1 GB of input CPU 1326 -> 700 s, shuffle 8.74 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.98 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 236 -> 109 MB; at 6 GB of input CPU 4894 -> 2140 s, shuffle 52.11 -> 8.46 GB, spill 0.00 -> 0.00 GB, read 19.47 -> 11.70 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 403 -> 269 MB; with hot keys, at 1 GB of input CPU 1289 -> 694 s, shuffle 8.74 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.98 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 236 -> 109 MB.

@@ -59,6 +59,17 @@ def with_ranges(df: DataFrame, column: str, ranges: int, out: str = "_range",
     return range_index(df, column, cuts, out)
 
 
+def busy_keys(df: DataFrame, key: str, ranges: int) -> list[int]:
+    """Hashes of the keys that hold many of all rows; few tables have any.
+
+    With the rows in order of their keys' hashes, only such a key reaches from one
+    quantile to the next.  Any other key holds less than ``2 / ranges`` of the rows.
+    """
+    fractions = [i / ranges for i in range(ranges + 1)]
+    hashes = df.agg(F.percentile_approx(F.hash(key), fractions, CUT_ACCURACY)).first()[0] or []
+    return sorted({here for here, following in zip(hashes, hashes[1:]) if here == following})
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join on ``on`` where NULL keys match each other, as grouping treats them."""
     renamed = right.select(*[F.col(c).alias(f"_right_{c}") for c in on],

@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelwise.operators import lookups as L
 from parcelwise.operators import timelines as T
@@ -90,3 +91,33 @@ def test_follow_an_empty_timeline(spark):
     first = spark.createDataFrame([("a", 1, "x"), ("a", 5, None)], "key string, at long, value string")
     second = spark.createDataFrame([], "key string, at long, value long")
     assert sorted(map(tuple, T.follow(first, second, []).collect())) == [("a", 1, None), ("a", 5, None)]
+
+
+@pytest.mark.parametrize("busy,calm", [(None, "a"), ("a", None)])
+def test_null_keys_and_repeated_rows(spark, busy, calm):
+    """Every response comes twice; one key holds most rows, and its time is cut into ranges."""
+    import random
+    rng = random.Random(5)
+    rows = [(rng.choice([busy] * 8 + [calm, "b"]), order, rng.randrange(40), rng.choice(["x", "y", None])) for order in range(200)]
+    responses = spark.createDataFrame(rows * 2, "key string, order long, at long, value string")
+    cuts = [9.5, 19.5, 29.5]
+    of_busy = responses.where(F.col("key").eqNullSafe(F.lit(busy)))
+    assert T.busy_keys(responses, "key", 4) == [of_busy.select(F.hash("key")).first()[0]]
+
+    want = defaultdict(list)
+    for moment in range(40):
+        for key, value in known_at(rows, moment).items():
+            if not want[key] or want[key][-1][1] != value:
+                want[key].append((moment, value))
+    timeline = T.latest_known(responses, "key", "order", "value", cuts).persist()
+    assert sorted(map(tuple, timeline.collect()), key=str) == sorted(((k, at, v) for k, steps in want.items() for at, v in steps), key=str)
+    spans = T.periods(timeline, cuts).select("key", F.unix_micros("valid_from"), F.unix_micros("valid_to"), "value").collect()
+    assert sorted(map(tuple, spans), key=str) == sorted(((k, at, end, v) for k, steps in want.items() for (at, v), (end, _) in zip(
+        steps, [*steps[1:], (None, None)])), key=str)
+
+
+def test_rows_are_read_once_unless_a_key_is_busy(spark, tmp_path):
+    spark.range(900).selectExpr("id % 300 AS key", "id AS order", "id AS at", "id AS value").write.parquet(str(tmp_path / "r"))
+    timeline = T.latest_known(spark.read.parquet(str(tmp_path / "r")), "key", "order", "value", [300.0, 600.0])
+    assert timeline._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert timeline.count() == 900
